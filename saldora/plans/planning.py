@@ -62,3 +62,80 @@ def average_to_rule(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF
     averages = category_average(spark, base, as_of, months)
     new_rules = planning.average_to_rule(averages, rules, D.as_date(as_of), months)
     return _append_rules(spark, rules, new_rules, out_dir, "average-rules")
+
+
+# DuckDB statements of the same results (independent test oracles).
+
+_REGISTERED = """u AS (SELECT DISTINCT * FROM bookings),
+reg AS (SELECT * FROM u WHERE iban IN (SELECT "IBAN" FROM accounts))"""
+
+CATEGORY_VOTES_SQL = f"""
+WITH {_REGISTERED},
+c AS (SELECT applicant, "group", category, count(*) AS votes FROM reg
+      WHERE applicant IS NOT NULL AND "group" IS NOT NULL AND category IS NOT NULL GROUP BY ALL)
+SELECT applicant, "group", category, votes
+FROM (SELECT *, row_number() OVER (PARTITION BY applicant ORDER BY votes DESC, "group", category) AS rn FROM c)
+WHERE rn = 1
+"""
+
+CATEGORY_AVERAGE_SQL = f"""
+WITH {_REGISTERED},
+s AS (SELECT "group", category, CAST(sum(amount) * 100 AS BIGINT) AS cents FROM reg
+      WHERE date >= DATE '2026-01-01' AND amount IS NOT NULL GROUP BY ALL)
+SELECT c."group", c.category,
+       CAST(CAST(sign(coalesce(s.cents, 0)) * ((abs(coalesce(s.cents, 0)) + 3) // 6) AS DECIMAL(20,0)) / 100
+            AS DECIMAL(18,2)) AS average
+FROM categories c LEFT JOIN s USING ("group", category)
+"""
+
+_DETECTED = f"""{_REGISTERED},
+r AS (SELECT applicant, iban, amount, date, "group", category, CASE WHEN amount >= 0 THEN 1 ELSE -1 END AS sign
+      FROM reg WHERE date >= DATE '2025-06-15' AND applicant IS NOT NULL AND amount IS NOT NULL),
+g AS (SELECT applicant, iban, sign, count(*) AS n, max(date) AS last_seen,
+             stddev_samp(CAST(amount AS DOUBLE)) AS sd, median(CAST(amount * 100 AS BIGINT)) AS med_cents
+      FROM r GROUP BY ALL HAVING count(*) >= 3),
+gaps AS (SELECT applicant, iban, sign,
+                date_diff('day', lag(date) OVER (PARTITION BY applicant, iban, sign ORDER BY date), date) AS gap
+         FROM r),
+gm AS (SELECT applicant, iban, sign, median(gap) AS mg FROM gaps WHERE gap IS NOT NULL GROUP BY ALL),
+mode_g AS (SELECT applicant, iban, sign, "group" FROM (
+         SELECT applicant, iban, sign, "group",
+                row_number() OVER (PARTITION BY applicant, iban, sign ORDER BY count(*) DESC, "group") AS rn
+         FROM r WHERE "group" IS NOT NULL GROUP BY applicant, iban, sign, "group") WHERE rn = 1),
+mode_c AS (SELECT applicant, iban, sign, category FROM (
+         SELECT applicant, iban, sign, category,
+                row_number() OVER (PARTITION BY applicant, iban, sign ORDER BY count(*) DESC, category) AS rn
+         FROM r WHERE category IS NOT NULL GROUP BY applicant, iban, sign, category) WHERE rn = 1),
+typed AS (SELECT g.*, gm.mg,
+            CASE WHEN mg BETWEEN 25 AND 35 THEN 'monatlich' WHEN mg BETWEEN 6 AND 8 THEN 'wöchentlich'
+                 WHEN mg BETWEEN 13 AND 16 THEN 'wöchentlich' WHEN mg BETWEEN 85 AND 95 THEN 'quartalsweise'
+                 WHEN mg BETWEEN 175 AND 190 THEN 'halbjährlich' WHEN mg BETWEEN 355 AND 380 THEN 'jährlich'
+            END AS interval_type,
+            CASE WHEN mg BETWEEN 13 AND 16 AND NOT mg BETWEEN 6 AND 8 AND NOT mg BETWEEN 25 AND 35 THEN 2
+                 ELSE 1 END AS interval_num
+          FROM g JOIN gm USING (applicant, iban, sign)),
+detected AS (
+  SELECT t.applicant, t.iban, t.sign,
+         CAST(CAST(sign(t.med_cents) * floor(abs(t.med_cents) + 0.5) AS DECIMAL(20,0)) / 100 AS DECIMAL(18,2))
+           AS amount,
+         mode_g."group", mode_c.category, t.interval_type, t.interval_num, CAST(t.n AS INTEGER) AS occurrences,
+         round(least(CASE WHEN t.med_cents = 0 THEN 0.0
+                          ELSE abs(coalesce(t.sd, 0.0) / (t.med_cents / 100.0)) * 100 END, 100.0), 1)
+           AS variability_pct,
+         t.last_seen
+  FROM typed t LEFT JOIN mode_g USING (applicant, iban, sign) LEFT JOIN mode_c USING (applicant, iban, sign)
+  WHERE t.interval_type IS NOT NULL)"""
+
+DETECT_RECURRING_SQL = f"""
+WITH {_DETECTED}
+SELECT * FROM detected
+"""
+
+NEW_SUGGESTIONS_SQL = f"""
+WITH {_DETECTED}
+SELECT * FROM detected d
+WHERE NOT EXISTS (SELECT 1 FROM recurring x
+                  WHERE coalesce(x.applicant, '') = coalesce(d.applicant, '')
+                    AND coalesce(x.iban, '') = coalesce(d.iban, '')
+                    AND CASE WHEN x.amount >= 0 THEN 1 ELSE -1 END = d.sign)
+"""
