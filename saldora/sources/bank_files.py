@@ -24,6 +24,7 @@ STATEMENT_HEADER = {
     "Saldo": "saldo",
     "Betrag": "amount",
 }
+STATEMENT_FIELDS = ["booking_date", "entry_date", "applicant_name", "posting_text", "purpose", "saldo", "amount"]
 HEADER_PREFIX = "Buchung;"
 #: Most columns a statement record may have; later ones are ignored.
 MAX_FIELDS = 24
@@ -45,11 +46,11 @@ def decode_text(content: Column) -> Column:
     utf8 = F.regexp_replace(F.decode(content, "UTF-8"), r"^\uFEFF", "")
     return F.when(F.is_valid_utf8(content), utf8).otherwise(F.decode(content, "ISO-8859-1"))
 
+
 #: White space as Python's str.strip sees it: ASCII, separators and Unicode spaces (Java regex).
 WHITESPACE = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
-
 def _lstrip(col: Column) -> Column:
     return F.regexp_replace(col, "^" + WHITESPACE + "+", "")
 
@@ -115,14 +116,8 @@ def parse_bank_statements(files: DataFrame) -> DataFrame:
         value = F.when(pos > 0, F.get(F.col("_v"), (pos - 1).cast("int")))
         return F.when(value != "", value)
 
-    out = body.select(
-        "file_id", "line_no", "iban",
-        _german_date(field("Buchung")).alias("booking_date"),
-        _german_date(field("Wertstellungsdatum")).alias("entry_date"),
-        field("Auftraggeber/Empfänger").alias("applicant_name"),
-        field("Buchungstext").alias("posting_text"),
-        field("Verwendungszweck").alias("purpose"),
-        german_number(field("Saldo")).alias("saldo"),
-        german_number(field("Betrag")).alias("amount"),
-    )
+    parse = {"booking_date": _german_date, "entry_date": _german_date, "saldo": german_number,
+             "amount": german_number}
+    cols = {target: parse.get(target, lambda c: c)(field(name)) for name, target in STATEMENT_HEADER.items()}
+    out = body.select("file_id", "line_no", "iban", *[cols[c].alias(c) for c in STATEMENT_FIELDS])
     return out.where(F.col("booking_date").isNotNull() & F.col("amount").isNotNull())
