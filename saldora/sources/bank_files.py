@@ -107,9 +107,13 @@ def parse_bank_statements(files: DataFrame) -> DataFrame:
     records = statement_records(files.select("file_id", "iban", "content"))
     headers = statement_headers(records)
     body = records.join(headers, "file_id").where(F.col("line_no") > F.col("header_line"))
-    fields = F.from_csv(F.col("text"), _RECORD_SCHEMA, _CSV_OPTIONS)
-    values = F.array(*[fields[f"c{i}"] for i in range(MAX_FIELDS)])
-    body = body.withColumn("_v", values)
+    # `inline` of a one-element array turns the parsed struct into columns in a
+    # generator, so each record is parsed once; a plain projection would be
+    # inlined into every conditional field lookup below and parse the record
+    # again for each.
+    body = body.select("file_id", "line_no", "iban", "header",
+                       F.inline(F.array(F.from_csv(F.col("text"), _RECORD_SCHEMA, _CSV_OPTIONS))))
+    body = body.withColumn("_v", F.array(*[F.col(f"c{i}") for i in range(MAX_FIELDS)]))
 
     def field(name: str) -> Column:
         pos = F.array_position(F.col("header"), F.lit(name))

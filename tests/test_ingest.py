@@ -70,7 +70,7 @@ def test_second_upload_of_a_file_is_all_duplicates(spark):
 
 def test_missing_value_date_and_quoted_line_break(spark):
     text = SAMPLE.replace("01.03.2024;01.03.2024;Beispiel GmbH;Gehalt;März",
-                          '01.03.2024;;Beispiel GmbH;Gehalt;"März\r\nBonus"')
+                          '01.03.2024;;Beispiel GmbH;Gehalt;"März\nBonus"')
     parsed = bank_files.parse_bank_statements(_files(spark, [text.replace("\n", "\r\n").encode("utf-8")]))
     rows = {r.line_no: r for r in parsed.collect()}
     assert rows[5].entry_date is None and rows[5].purpose == "März\nBonus"
