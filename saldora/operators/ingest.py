@@ -99,8 +99,13 @@ def flag_content_duplicates(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     the earliest date of the row's file, so the ledger side is a plain semi-join on the key.
     """
     r = rows.withColumn("_k_purpose", F.coalesce(F.col("purpose"), F.lit("")))
-    hist = ledger.select("iban", "date", "amount", F.coalesce(F.col("purpose"), F.lit("")).alias("_k_purpose"))
-    hist = hist.where(F.col("amount").isNotNull()).distinct().withColumn("_in_ledger", F.lit(True))
+    # Only ledger rows of the files' accounts dated on or after the account's
+    # earliest parsed date can match; that small per-account bound prunes the
+    # ledger before its keys are shuffled.
+    lows = r.groupBy("iban").agg(F.min("date").alias("_lo"))
+    hist = ledger.join(lows, "iban").where((F.col("date") >= F.col("_lo")) & F.col("amount").isNotNull())
+    hist = hist.select("iban", "date", "amount", F.coalesce(F.col("purpose"), F.lit("")).alias("_k_purpose"))
+    hist = hist.distinct().withColumn("_in_ledger", F.lit(True))
     first = r.groupBy("iban", *CONTENT_KEY).agg(F.min(F.struct("uploaded_at", "file_id")).alias("_first"))
     out = r.join(hist, ["iban", *CONTENT_KEY], "left").join(first, ["iban", *CONTENT_KEY], "left")
     earlier = F.col("_first") < F.struct("uploaded_at", "file_id")

@@ -30,6 +30,10 @@ CADENCES = [
 
 PATTERN_KEY = ["applicant", "iban", "sign"]
 
+def voting() -> Column:
+    """Rows that take part in category votes: payee, group and category all present."""
+    return F.col("applicant").isNotNull() & F.col("group").isNotNull() & F.col("category").isNotNull()
+
 
 def months_before(as_of: dt.date, months: int) -> dt.date:
     """Same day ``months`` earlier, clamped to the month's last day."""
@@ -59,8 +63,7 @@ def detect_recurring(rows: DataFrame, as_of: str | dt.date, lookback_months: int
 
     stats = tx.groupBy(*PATTERN_KEY).agg(
         F.count(F.lit(1)).alias("occurrences"), F.max("date").alias("last_seen"),
-        F.stddev_samp(F.col("amount").cast("double")).alias("_std"),
-        F.count_distinct("date").alias("_days"))
+        F.stddev_samp(F.col("amount").cast("double")).alias("_std"))
     stats = stats.where(F.col("occurrences") >= min_occurrences)
 
     # Day gaps: consecutive distinct days (weight 1) plus one zero gap per same-day repeat.
@@ -119,7 +122,7 @@ def category_votes(rows: DataFrame) -> DataFrame:
     Two aggregates (pair counts, then the minimum of (-count, group,
     category) per applicant) replace a sort of each applicant's rows.
     """
-    voters = rows.where(F.col("applicant").isNotNull() & F.col("group").isNotNull() & F.col("category").isNotNull())
+    voters = rows.where(voting())
     counts = voters.groupBy("applicant", "group", "category").agg(F.count(F.lit(1)).alias("votes"))
     best = counts.groupBy("applicant").agg(
         F.min(F.struct((-F.col("votes")).alias("neg_votes"), "group", "category")).alias("_w"))

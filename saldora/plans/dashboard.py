@@ -18,7 +18,7 @@ from saldora.functions import dates as D
 from saldora.operators import balances, filters, reports
 from saldora.plans.common import AS_OF
 from saldora.session import ensure_checkpoint_dir
-from saldora.sources.tables import only_registered, read_table
+from saldora.sources.tables import only_registered, read_table, unique_rows
 
 REPORT_COLUMNS = ["date", "amount", "applicant", "group", "category", "context", "relation", "new_entry", "special"]
 
@@ -45,12 +45,11 @@ def dashboard_report(spark: SparkSession, base: str, as_of: str | dt.date = AS_O
     ensure_checkpoint_dir(spark)
     accounts = read_table(spark, base, "accounts")
     ledger = read_table(spark, base, "bookings")
-    loaded = filters.report_selection(ledger.select("iban", "row_id", *REPORT_COLUMNS).dropDuplicates(
-        ["iban", "row_id"]), accounts)
+    loaded = filters.report_selection(ledger.select("iban", "row_id", *REPORT_COLUMNS), accounts)
     view = filters.report_view(loaded, as_of)
     if drill:
         view = filters.drill_filter(view.withColumn("year_month", D.year_month("date")), **drill).drop("year_month")
-    view = view.checkpoint(eager=True)
+    view = unique_rows(view).checkpoint(eager=True)
 
     first, last = filters.report_range(loaded, as_of)
     spine = reports.month_spine(spark, first, last)

@@ -67,7 +67,8 @@ def dedup_by_reference(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _votes(spark: SparkSession, base: str) -> DataFrame:
-    return recurrence.category_votes(ledger_scan(spark, base, ["applicant", "group", "category"]))
+    return recurrence.category_votes(ledger_scan(spark, base, ["applicant", "group", "category"],
+                                                 where=recurrence.voting()))
 
 
 def auto_categorize(spark: SparkSession, base: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saldora.functions import dates as D
 from saldora.operators import planning, recurrence
@@ -17,7 +18,10 @@ from saldora.sources.tables import ledger_scan, read_table
 def detect_recurring(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, lookback_months: int = 12,
                      min_occurrences: int = 3) -> DataFrame:
     """Periodic payments of registered accounts in the lookback, as candidate rules."""
-    rows = ledger_scan(spark, base, ["date", "amount", "applicant", "group", "category"])
+    since = recurrence.months_before(D.as_date(as_of), lookback_months)
+    rows = ledger_scan(spark, base, ["date", "amount", "applicant", "group", "category"],
+                       where=(F.col("date") >= F.lit(since)) & F.col("applicant").isNotNull()
+                       & F.col("amount").isNotNull())
     return recurrence.detect_recurring(rows, D.as_date(as_of), lookback_months, min_occurrences)
 
 
@@ -46,12 +50,15 @@ def recurring_suggestions(spark: SparkSession, base: str, as_of: str | dt.date =
 
 def category_votes(spark: SparkSession, base: str) -> DataFrame:
     """Per payee the group and category pair it was most often booked under."""
-    return recurrence.category_votes(ledger_scan(spark, base, ["applicant", "group", "category"]))
+    return recurrence.category_votes(ledger_scan(spark, base, ["applicant", "group", "category"],
+                                                 where=recurrence.voting()))
 
 
 def category_average(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, months: int = 6) -> DataFrame:
     """Average monthly signed amount per taxonomy pair over the last months."""
-    rows = ledger_scan(spark, base, ["date", "amount", "group", "category"])
+    since = D.add_months(D.month_start(as_of), -(months - 1))
+    rows = ledger_scan(spark, base, ["date", "amount", "group", "category"],
+                       where=(F.col("date") >= F.lit(since)) & F.col("amount").isNotNull())
     return recurrence.category_average(rows, read_table(spark, base, "categories"), as_of, months)
 
 

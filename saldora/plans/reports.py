@@ -2,13 +2,15 @@
 
 Every job takes ``(spark, base)`` where ``base`` is the folder holding the
 tables, plus keyword parameters with the defaults of the analysis page.
+Row filters are applied to the stored rows before copies are removed, so
+they reach the Parquet scan and shrink the dedup shuffle.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldora.functions import dates as D
@@ -16,7 +18,7 @@ from saldora.functions.labels import fill_report_labels
 from saldora.operators import filters, reports
 from saldora.plans.common import AS_OF, report_end
 from saldora.sources.schemas import LEDGER_COLUMNS
-from saldora.sources.tables import ledger_scan, read_table
+from saldora.sources.tables import ledger_rows, ledger_scan, read_table, unique_rows
 
 
 def registered_ledger(spark: SparkSession, base: str) -> DataFrame:
@@ -30,8 +32,9 @@ def account_directory(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _loaded(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
-    ledger = ledger_scan(spark, base, columns)
-    return filters.report_selection(ledger, read_table(spark, base, "accounts"))
+    """Rows of registered current accounts with report labels filled (copies not yet removed)."""
+    rows = ledger_rows(spark, base, columns, registered=False)
+    return filters.report_selection(rows, read_table(spark, base, "accounts"))
 
 
 def report_view(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
@@ -39,13 +42,13 @@ def report_view(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) ->
     bookings, without work-related and exceptional ones."""
     cols = ["date", "amount", "applicant", "group", "category", "context", "relation", "new_entry", "special"]
     loaded = _loaded(spark, base, cols)
-    return filters.report_view(loaded, as_of).select("iban", "row_id", *cols)
+    return unique_rows(filters.report_view(loaded, as_of).select("iban", "row_id", *cols))
 
 
 def monthly_cashflow(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
     """Net cash flow per month of the default report range with its three-month trailing mean."""
     loaded = _loaded(spark, base, ["date", "amount", "context", "relation", "special"])
-    view = filters.report_view(loaded, as_of)
+    view = unique_rows(filters.report_view(loaded, as_of).select("iban", "row_id", "date", "amount"))
     first, last = filters.report_range(loaded, as_of)
     spine = reports.month_spine(spark, first, last)
     monthly = reports.rolling_mean(reports.monthly_net(view, spine), "net", 3, "net_avg3")
@@ -53,8 +56,8 @@ def monthly_cashflow(spark: SparkSession, base: str, as_of: str | dt.date = AS_O
 
 
 def _until_report_end(spark: SparkSession, base: str, columns: list[str], as_of, registered=False) -> DataFrame:
-    rows = ledger_scan(spark, base, columns, registered=registered)
-    return rows.where(F.col("date") <= F.lit(report_end(as_of)))
+    return ledger_scan(spark, base, columns, registered=registered,
+                       where=F.col("date") <= F.lit(report_end(as_of)))
 
 
 def cashflow_kpis(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
@@ -65,58 +68,70 @@ def cashflow_kpis(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF)
 
 def monthly_income_expense(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
     """Income and absolute spending for every month of the ledger's history, gaps as zero."""
-    rows = _until_report_end(spark, base, ["date", "amount"], as_of)
-    first = rows.select(F.trunc(F.min("date"), "month")).scalar()
+    end = F.col("date") <= F.lit(report_end(as_of))
+    first = ledger_rows(spark, base, ["date"], registered=False, where=end).select(
+        F.trunc(F.min("date"), "month")).scalar()
+    rows = ledger_scan(spark, base, ["date", "amount"], registered=False, where=end & F.col("amount").isNotNull())
     spine = reports.month_spine(spark, first, D.month_start(as_of))
-    out = reports.monthly_income_expense(rows.where(F.col("amount").isNotNull()), spine)
+    out = reports.monthly_income_expense(rows, spine)
     return out.select(D.year_month("month").alias("year_month"), "income", "expense_abs")
 
 
-def _filled(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
-    return fill_report_labels(ledger_scan(spark, base, columns, registered=False))
+def _filled(spark: SparkSession, base: str, columns: list[str], where: Column | None = None) -> DataFrame:
+    """Unique rows of all accounts, filtered first, with report labels filled."""
+    return fill_report_labels(ledger_scan(spark, base, columns, registered=False, where=where))
+
+
+def _expense_rows() -> Column:
+    return F.col("amount") < 0
 
 
 def context_relation_net(spark: SparkSession, base: str) -> DataFrame:
     """Net cash flow and count per occurring (context, relation) pair."""
-    return reports.context_relation_net(_filled(spark, base, ["amount", "context", "relation"]))
+    rows = _filled(spark, base, ["amount", "context", "relation"], F.col("amount").isNotNull())
+    return reports.context_relation_net(rows)
 
 
 def expense_hierarchy(spark: SparkSession, base: str) -> DataFrame:
     """Spending by group and category with subtotals and shares of parent and total."""
-    return reports.expense_hierarchy(_filled(spark, base, ["amount", "group", "category"]))
+    return reports.expense_hierarchy(_filled(spark, base, ["amount", "group", "category"], _expense_rows()))
 
 
 def expense_heatmap(spark: SparkSession, base: str) -> DataFrame:
     """Each group's spending spread over the months, as percent of the group's total."""
-    return reports.expense_heatmap(_filled(spark, base, ["date", "amount", "group"]))
+    return reports.expense_heatmap(_filled(spark, base, ["date", "amount", "group"], _expense_rows()))
 
 
 def amount_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Incoming and outgoing bookings per fixed amount band, empty bands kept."""
-    return reports.amount_histogram(ledger_scan(spark, base, ["amount"], registered=False))
+    rows = ledger_scan(spark, base, ["amount"], registered=False,
+                       where=F.col("amount").isNotNull() & (F.col("amount") != 0))
+    return reports.amount_histogram(rows)
 
 
 def yearly_group_expense(spark: SparkSession, base: str) -> DataFrame:
     """Absolute spending per calendar year and group."""
-    return reports.yearly_group_expense(_filled(spark, base, ["date", "amount", "group"]))
+    return reports.yearly_group_expense(_filled(spark, base, ["date", "amount", "group"], _expense_rows()))
 
 
 def review_totals(spark: SparkSession, base: str) -> DataFrame:
     """Signed totals of bookings awaiting review, by group and category ('' for missing labels)."""
-    rows = ledger_scan(spark, base, ["amount", "group", "category", "new_entry"], registered=False)
+    rows = ledger_scan(spark, base, ["amount", "group", "category", "new_entry"], registered=False,
+                       where=F.coalesce(F.col("new_entry"), F.lit(False)) & F.col("amount").isNotNull())
     rows = rows.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in ("group", "category")})
     return reports.review_totals(rows)
 
 
 def top_categories(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The categories with the largest absolute spending, equal names merged across groups."""
-    return reports.top_expense(_filled(spark, base, ["amount", "category"]), "category", k)
+    return reports.top_expense(_filled(spark, base, ["amount", "category"], _expense_rows()), "category", k)
 
 
 def top_payees(spark: SparkSession, base: str, k: int = 12) -> DataFrame:
     """The payees who received the most money; spelling variants stay apart."""
-    rows = ledger_scan(spark, base, ["amount", "applicant"], registered=False)
-    return reports.top_expense(rows.where(F.col("applicant").isNotNull()), "applicant", k)
+    rows = ledger_scan(spark, base, ["amount", "applicant"], registered=False,
+                       where=_expense_rows() & F.col("applicant").isNotNull())
+    return reports.top_expense(rows, "applicant", k)
 
 
 LISTING_COLUMNS = ["iban", "row_id", "date_year", "date_month", "applicant", "location", "amount", "purpose",
@@ -133,33 +148,38 @@ def transaction_listing(spark: SparkSession, base: str) -> DataFrame:
 def text_search(spark: SparkSession, base: str, term_1: str = "korn", term_2: str = "beleg",
                 field_1: str = "applicant", field_2: str = "purpose") -> DataFrame:
     """Bookings whose two text fields contain the two terms (case-insensitive, literal)."""
-    rows = ledger_scan(spark, base, [field_1, field_2], registered=False)
-    return filters.text_search(rows, [(field_1, term_1), (field_2, term_2)]).select(
-        "iban", "row_id", "applicant", "purpose")
+    rows = ledger_rows(spark, base, [field_1, field_2], registered=False)
+    found = filters.text_search(rows, [(field_1, term_1), (field_2, term_2)])
+    return unique_rows(found.select("iban", "row_id", "applicant", "purpose"))
 
 
 def facet_filter(spark: SparkSession, base: str, include=None, exclude=None) -> DataFrame:
     """Bookings passing inclusion and exclusion lists; excluded values never remove unlabelled rows."""
     include = include if include is not None else {"group": ["Lebensmittel", "Mobilität"]}
     exclude = exclude if exclude is not None else {"context": ["Arbeit", "Urlaub"], "special": [True]}
-    rows = ledger_scan(spark, base, ["group", "context", "special", "category", "relation", "new_entry"],
+    rows = ledger_rows(spark, base, ["group", "context", "special", "category", "relation", "new_entry"],
                        registered=False)
-    return filters.facet_filter(rows, include, exclude).select("iban", "row_id", "group", "context", "special")
+    found = filters.facet_filter(rows, include, exclude)
+    return unique_rows(found.select("iban", "row_id", "group", "context", "special"))
 
 
 def drill_down(spark: SparkSession, base: str, group: str = "Lebensmittel", year_month: str = "2026-05",
                category: str = "", applicant: str = "", context: str = "", relation: str = "") -> DataFrame:
     """The bookings behind one chart segment; empty filter values are ignored."""
-    rows = _filled(spark, base, ["date", "amount", "applicant", "group", "category", "context", "relation"])
+    rows = fill_report_labels(ledger_rows(spark, base, ["date", "amount", "applicant", "group", "category",
+                                                        "context", "relation"], registered=False))
     out = filters.drill_filter(rows, group=group, year_month=year_month, category=category,
                                applicant=applicant, context=context, relation=relation)
-    return out.select("iban", "row_id", "date", "amount", "applicant", "category")
+    return unique_rows(out.select("iban", "row_id", "date", "amount", "applicant", "category"))
 
 
 def distinct_field_values(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct label and payee values of registered accounts, in case-insensitive order."""
+    """Distinct label and payee values of registered accounts, in case-insensitive order.
+
+    Distinct values do not depend on copies, so stored rows are read as they are.
+    """
     fields = ["group", "category", "context", "relation", "applicant"]
-    return reports.distinct_field_values(ledger_scan(spark, base, fields), fields)
+    return reports.distinct_field_values(ledger_rows(spark, base, fields), fields)
 
 
 def owner_monthly_cashflow(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
@@ -167,9 +187,7 @@ def owner_monthly_cashflow(spark: SparkSession, base: str, as_of: str | dt.date
     rows = _until_report_end(spark, base, ["date", "amount"], as_of, registered=True)
     owners = read_table(spark, base, "accounts").select(F.col("IBAN").alias("iban"), "Person").dropDuplicates(
         ["iban"])
-    rows = rows.join(owners, "iban")
-    return reports.owner_monthly_cashflow(rows, D.month_start(as_of))
-
+    return reports.owner_monthly_cashflow(rows.join(owners, "iban"), D.month_start(as_of))
 
 
 # DuckDB statements of the same results, used by the tests as independent

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldora.sources import schemas
@@ -29,12 +29,16 @@ def read_ledger(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
 
 
 def unique_rows(ledger: DataFrame) -> DataFrame:
-    """One row per stored booking: rows equal in (iban, row_id) are copies.
-
-    The shuffle is keyed on (iban, row_id), which spreads even a very large
-    account evenly; map-side partial aggregation drops most copies early.
+    """One row per stored booking.
+
+    Rows equal in (iban, row_id) are exact copies, so ``distinct()`` over any
+    projection that keeps ``iban`` and ``row_id`` leaves one row per booking.
+    It plans as a hash aggregate with map-side combine; its shuffle is keyed
+    on all kept columns, which spreads even a very large account evenly.
+    Filter before calling this: copies share every value, so a row filter
+    commutes with the dedup and then reaches the Parquet scan.
     """
-    return ledger.dropDuplicates(["iban", "row_id"])
+    return ledger.distinct()
 
 
 def registered_ibans(accounts: DataFrame) -> DataFrame:
@@ -51,17 +55,27 @@ def only_registered(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     return ledger.join(registered_ibans(accounts), "iban", "left_semi")
 
 
-def ledger_scan(spark: SparkSession, base: str, columns: Iterable[str] | None = None,
-                registered: bool = True) -> DataFrame:
-    """Stored bookings, one row per (iban, row_id), optionally only registered accounts.
+def ledger_rows(spark: SparkSession, base: str, columns: Iterable[str] | None = None, registered: bool = True,
+                where: Column | None = None) -> DataFrame:
+    """Stored ledger rows (copies included), filtered and projected, optionally only registered accounts.
 
-    Projection happens before the dedup so only the needed columns are shuffled.
+    For steps that copies cannot change (existence, minimum date, latest balance).
     """
     ledger = read_table(spark, base, "bookings")
+    if where is not None:
+        ledger = ledger.where(where)
     if columns is not None:
-        cols = list(dict.fromkeys(["iban", "row_id", *columns]))
-        ledger = ledger.select(*cols)
-    ledger = unique_rows(ledger)
+        ledger = ledger.select(*dict.fromkeys(["iban", "row_id", *columns]))
     if registered:
         ledger = only_registered(ledger, read_table(spark, base, "accounts"))
     return ledger
+
+
+def ledger_scan(spark: SparkSession, base: str, columns: Iterable[str] | None = None, registered: bool = True,
+                where: Column | None = None) -> DataFrame:
+    """Stored bookings, one row per (iban, row_id), optionally only registered accounts.
+
+    ``where`` and the projection are applied before the dedup, so filters reach
+    the scan and only the needed columns and rows are shuffled.
+    """
+    return unique_rows(ledger_rows(spark, base, columns, registered, where))
