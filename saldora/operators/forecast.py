@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from saldora.functions import dates as D
 from saldora.functions.labels import NO_LABEL, OTHER, blank_to
 from saldora.operators.balances import balances_of
+from saldora.operators.ordering import ordered_position
 from saldora.operators.schedule import expand_schedule
 from saldora.sources.schemas import MONEY
 from saldora.sources.tables import registered_ibans
@@ -26,6 +27,8 @@ ACTIVE = "aktiv"
 RECURRING_SOURCE = "wiederkehrend"
 ONEOFF_SOURCE = "einmalig"
 DAYS_PER_YEAR = 365.25
+#: Item ids per event-ledger bucket.
+EVENT_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -215,7 +218,12 @@ def forecast_income_sources(events: DataFrame, n_months: int) -> DataFrame:
     """Mean monthly income per payer, smallest first (``ord``)."""
     inc = events.where((F.col("amount") > 0) & F.col("applicant").isNotNull()).groupBy("applicant").agg(
         (F.sum("amount") / F.lit(float(n_months))).alias("monthly_income"))
-    return inc.withColumn("ord", F.row_number().over(Window.orderBy("monthly_income", "applicant")))
+    # Buckets of a quarter power of two: monotone in the income, so bucket
+    # offsets plus a numbering within each bucket give the global rank.
+    inc = inc.withColumn("_b", F.floor(F.log2("monthly_income") * 4))
+    out = ordered_position(inc, bucket_keys=["_b"], bucket_order=[F.col("_b")],
+                           within_order=[F.col("monthly_income"), F.col("applicant")], name="ord")
+    return out.select("applicant", "monthly_income", F.col("ord").cast("int").alias("ord"))
 
 
 def forecast_context_matrix(events: DataFrame, n_months: int) -> DataFrame:
@@ -232,27 +240,33 @@ def forecast_context_matrix(events: DataFrame, n_months: int) -> DataFrame:
 def forecast_event_ledger(events: DataFrame, opening: Column) -> DataFrame:
     """Events in (date, source, item_id) order with running expected, lower and upper balance.
 
-    Positions and running sums are computed per day plus the totals of all
-    earlier days, so no single task sorts all events.
+    Events fall into buckets (date, source, block of item ids), all monotone
+    in the order. Positions and running sums are the totals of all earlier
+    buckets (a running sum over the small bucket table) plus a running sum
+    within the bucket, so no single task sorts all events.
     """
-    counts = events.groupBy("date").agg(
+    bucket = ["date", "source", "_blk"]
+    ev = events.withColumn("_blk", F.floor(F.col("item_id") / EVENT_BLOCK))
+    counts = ev.groupBy(*bucket).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_a"), F.sum("lower").alias("_l"),
         F.sum("upper").alias("_u"))
-    before = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(*bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        F.col("date").alias("_d"),
+        *[F.col(c).alias(f"_o{c}") for c in bucket],
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pn"),
         F.coalesce(F.sum("_a").over(before), F.lit(0.0)).alias("_pa"),
         F.coalesce(F.sum("_l").over(before), F.lit(0.0)).alias("_pl"),
         F.coalesce(F.sum("_u").over(before), F.lit(0.0)).alias("_pu"))
-    within = Window.partitionBy("date").orderBy("source", "item_id")
+    within = Window.partitionBy(*bucket).orderBy("item_id")
     upto = within.rowsBetween(Window.unboundedPreceding, 0)
-    ranked = events.select(
-        "source", "item_id", "date", "amount",
+    ranked = ev.select(
+        "source", "item_id", "date", "amount", "_blk",
         F.row_number().over(within).alias("_rn"),
         F.sum("amount").over(upto).alias("_ra"), F.sum("lower").over(upto).alias("_rl"),
         F.sum("upper").over(upto).alias("_ru"))
-    out = ranked.join(offsets, ranked["date"] == offsets["_d"])
+    cond = ((ranked["date"] == offsets["_odate"]) & (ranked["source"] == offsets["_osource"])
+            & (ranked["_blk"] == offsets["_o_blk"]))
+    out = ranked.join(offsets, cond)
     return out.select(
         (F.col("_pn") + F.col("_rn")).cast("long").alias("position"), "source", "item_id", "date", "amount",
         (opening + F.col("_pa") + F.col("_ra")).alias("balance"),

@@ -23,9 +23,9 @@ def plan_listing(rules: DataFrame, oneoffs: DataFrame) -> DataFrame:
     """
     r = rules.select(F.lit("recurring").alias("kind"), F.col("forecast_id").alias("item_id"), "applicant", "amount",
                      "group", "category", F.col("start_date").alias("date"), "status")
-    r = ordered_position(r, bucket_keys=["group"], bucket_order=[F.col("group").asc_nulls_last()],
-                         within_order=[F.col("category").asc_nulls_last(), F.col("applicant").asc_nulls_last(),
-                                       F.col("item_id")])
+    r = ordered_position(r, bucket_keys=["group", "category"],
+                         bucket_order=[F.col("group").asc_nulls_last(), F.col("category").asc_nulls_last()],
+                         within_order=[F.col("applicant").asc_nulls_last(), F.col("item_id")])
     o = oneoffs.select(F.lit("oneoff").alias("kind"), F.col("oneoff_id").alias("item_id"), "applicant", "amount",
                        "group", "category", F.col("event_date").alias("date"), F.lit(None).cast("string").alias("status"))
     o = ordered_position(o, bucket_keys=["date"], bucket_order=[F.col("date").asc_nulls_last()],
