@@ -177,10 +177,10 @@ def amount_histogram(rows: DataFrame, edges: list[int] | None = None) -> DataFra
                        band.alias("band_low"))
                .where(F.col("band_low").isNotNull())
                .groupBy("direction", "band_low").agg(F.count(F.lit(1)).alias("n")))
-    spark = rows.sparkSession
-    bins = spark.createDataFrame(
-        [(d, edges[i], edges[i + 1]) for d in ("income", "expense") for i in range(len(edges) - 1)],
-        "direction string, band_low int, band_high int")
+    bands = F.array(*[
+        F.struct(F.lit(d).alias("direction"), F.lit(edges[i]).alias("band_low"), F.lit(edges[i + 1]).alias("band_high"))
+        for d in ("income", "expense") for i in range(len(edges) - 1)])
+    bins = rows.sparkSession.range(1).select(F.inline(bands))
     return (F.broadcast(bins).join(counted, ["direction", "band_low"], "left")
             .select("direction", "band_low", "band_high", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
