@@ -1,0 +1,29 @@
+"""Sort keys packed into one 64-bit integer, so "latest" lookups stay hash aggregates.
+
+``max_by(value, struct(date, row_id))`` needs a struct ordering, which Spark
+evaluates with a sort-based aggregate. Packing (date, row_id) into one long
+keeps the same order and lets the aggregate run as a hash aggregate with
+map-side combine.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+#: Bits reserved for the row id; row ids are import sequence numbers per account, below 2**40.
+ROW_ID_BITS = 40
+_EPOCH = "1970-01-01"
+
+
+def booking_order(date: str | Column = "date", row_id: str | Column = "row_id") -> Column:
+    """(date, row_id) as one long in the same order: days since 1970 in the high bits."""
+    d = F.col(date) if isinstance(date, str) else date
+    r = F.col(row_id) if isinstance(row_id, str) else row_id
+    days = F.datediff(d, F.lit(_EPOCH).cast("date")).cast("long")
+    return F.shiftleft(days, ROW_ID_BITS) + r
+
+
+def order_date(key: Column) -> Column:
+    """The date of a :func:`booking_order` key."""
+    return F.date_add(F.lit(_EPOCH).cast("date"), F.shiftright(key, ROW_ID_BITS).cast("int"))

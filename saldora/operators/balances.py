@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldora.functions import dates as D
+from saldora.functions.keys import booking_order, order_date
 from saldora.sources.schemas import MONEY
 from saldora.sources.tables import registered_ibans
 
 
-def _latest(saldo: str = "saldo") -> Column:
-    """Saldo of the row with the greatest (date, row_id); rows without saldo are skipped."""
-    return F.max_by(F.col(saldo), F.when(F.col(saldo).isNotNull(), F.struct("date", "row_id")))
+def _latest_saldo() -> Column:
+    """Saldo of the row with the greatest (date, row_id) (apply to rows with a saldo)."""
+    return F.max_by(F.col("saldo"), booking_order())
 
 
 def latest_balance(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -30,17 +31,16 @@ def latest_balance(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     with_saldo = ledger.where(F.col("saldo").isNotNull())
     last = with_saldo.groupBy(F.col("iban").alias("_iban")).agg(
-        F.max_by(F.struct("saldo", "date"), F.struct("date", "row_id")).alias("_last"))
+        _latest_saldo().alias("_saldo"), F.max(booking_order()).alias("_key"))
     registry = accounts.select("IBAN").dropDuplicates(["IBAN"])
     out = registry.join(last, registry["IBAN"] == last["_iban"], "left")
-    return out.select("IBAN", F.coalesce(F.col("_last.saldo"), F.lit(0).cast(MONEY)).alias("saldo"),
-                      F.col("_last.date").alias("last_date"))
+    return out.select("IBAN", F.coalesce(F.col("_saldo"), F.lit(0).cast(MONEY)).alias("saldo"),
+                      order_date(F.col("_key")).alias("last_date"))
 
 
 def balances_of(ledger: DataFrame, ibans: DataFrame) -> DataFrame:
     """Latest balance of each ``iban`` in ``ibans`` (0 when it has no balance row)."""
-    last = ledger.where(F.col("saldo").isNotNull()).groupBy("iban").agg(
-        F.max_by(F.col("saldo"), F.struct("date", "row_id")).alias("_saldo"))
+    last = ledger.where(F.col("saldo").isNotNull()).groupBy("iban").agg(_latest_saldo().alias("_saldo"))
     return ibans.join(last, "iban", "left").select(
         "iban", F.coalesce(F.col("_saldo"), F.lit(0).cast(MONEY)).alias("balance"))
 
@@ -58,8 +58,7 @@ def month_end_balances(rows: DataFrame, as_of: str | dt.date) -> DataFrame:
     last_month = D.month_start(as_of)
     first = rows.select(F.trunc(F.min("date"), "month")).scalar()
     known = rows.where((F.col("date") <= F.lit(as_of)) & F.col("saldo").isNotNull())
-    per_month = known.groupBy("iban", D.month_of("date").alias("month")).agg(
-        F.max_by("saldo", F.struct("date", "row_id")).alias("value"))
+    per_month = known.groupBy("iban", D.month_of("date").alias("month")).agg(_latest_saldo().alias("value"))
     prev = F.lag("value", 1, 0).over(Window.partitionBy("iban").orderBy("month"))
     changes = per_month.withColumn("change", F.col("value") - prev).groupBy("month").agg(
         F.sum("change").alias("change"))
@@ -81,8 +80,7 @@ def daily_balance(rows: DataFrame, accounts: DataFrame, first_day: str | dt.date
     """
     first_day, last_day = D.as_date(first_day), D.as_date(last_day)
     known = rows.where(F.col("saldo").isNotNull() & (F.col("date") <= F.lit(last_day)))
-    seed = known.where(F.col("date") <= F.lit(first_day)).groupBy("iban").agg(
-        F.max_by("saldo", F.struct("date", "row_id")).alias("balance"))
+    seed = known.where(F.col("date") <= F.lit(first_day)).groupBy("iban").agg(_latest_saldo().alias("balance"))
     start = registered_ibans(accounts).join(seed, "iban", "left").select(
         "iban", F.lit(first_day).alias("day"), F.coalesce(F.col("balance"), F.lit(0).cast(MONEY)).alias("balance"))
     moves = known.where(F.col("date") > F.lit(first_day)).join(registered_ibans(accounts), "iban", "left_semi")

@@ -169,6 +169,17 @@ def opening_balance(rules: DataFrame, oneoffs: DataFrame, ledger: DataFrame, acc
     return per.unionByName(total)
 
 
+def opening_totals(rules: DataFrame, oneoffs: DataFrame, ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row: ``with_oneoffs`` and ``rules_only`` opening totals from a single balance lookup."""
+    named = opening_ibans(rules, oneoffs, include_one=True)
+    by_rules = opening_ibans(rules, oneoffs, include_one=False).withColumn("_rule", F.lit(True))
+    known = ledger.join(registered_ibans(accounts), "iban", "left_semi")
+    per = balances_of(known, named).join(by_rules, "iban", "left")
+    return per.agg(F.coalesce(F.sum("balance"), F.lit(0)).cast("double").alias("with_oneoffs"),
+                   F.coalesce(F.sum(F.when(F.col("_rule"), F.col("balance"))), F.lit(0)).cast("double").alias(
+                       "rules_only"))
+
+
 def opening_total(opening: DataFrame) -> Column:
     """The total row of :func:`opening_balance` as a scalar column (double)."""
     return opening.where(F.col("iban").isNull()).select(F.col("balance").cast("double")).scalar()

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldora.functions import dates as D
+from saldora.session import ensure_checkpoint_dir
 from saldora.sources.schemas import MONEY
 
 #: Median day gap bands (inclusive) and the interval they mean, checked in this order.
@@ -43,14 +44,14 @@ def months_before(as_of: dt.date, months: int) -> dt.date:
                D.month_end(dt.date(y, m, 1)))
 
 
-def _mode(df: DataFrame, col: str) -> DataFrame:
+def _mode(facts: DataFrame, col: str) -> DataFrame:
     """Most frequent non-NULL value per pattern, ties to the smallest value."""
-    counts = df.where(F.col(col).isNotNull()).groupBy(*PATTERN_KEY, col).agg(F.count(F.lit(1)).alias("_n"))
+    counts = facts.where(F.col(col).isNotNull()).groupBy(*PATTERN_KEY, col).agg(F.sum("_c").alias("_n"))
     return counts.groupBy(*PATTERN_KEY).agg(F.min(F.struct((-F.col("_n")).alias("_neg"), F.col(col)))[col].alias(col))
 
 
 def detect_recurring(rows: DataFrame, as_of: str | dt.date, lookback_months: int = 12,
-                     min_occurrences: int = 3) -> DataFrame:
+                     min_occurrences: int = 3, materialize: bool = True) -> DataFrame:
     """Periodic payments per (applicant, iban, sign) in the lookback, described as candidate rules.
 
     Median day gap (same-day repeats give gaps of 0) picks the cadence band;
@@ -60,16 +61,30 @@ def detect_recurring(rows: DataFrame, as_of: str | dt.date, lookback_months: int
     since = months_before(D.as_date(as_of), lookback_months)
     tx = rows.where((F.col("date") >= F.lit(since)) & F.col("applicant").isNotNull() & F.col("amount").isNotNull())
     tx = tx.withColumn("sign", F.when(F.col("amount") >= 0, F.lit(1)).otherwise(F.lit(-1)))
-
-    stats = tx.groupBy(*PATTERN_KEY).agg(
-        F.count(F.lit(1)).alias("occurrences"), F.max("date").alias("last_seen"),
-        F.stddev_samp(F.col("amount").cast("double")).alias("_std"))
+    # One compact fact table feeds every statistic: bookings counted per
+    # (pattern, day, amount, labels). It is checkpointed to the session's
+    # shared checkpoint folder, so the ledger is scanned and shuffled once and
+    # every later aggregate reads the (much smaller) written table.
+    facts = tx.groupBy(*PATTERN_KEY, "date", "amount", "group", "category").agg(F.count(F.lit(1)).alias("_c"))
+    if materialize:
+        ensure_checkpoint_dir(facts.sparkSession)
+        facts = facts.checkpoint(eager=True)
+
+    # Sample variance from exact decimal sums: (n*S2 - S1^2) / (n*(n-1)).
+    amount, c = F.col("amount"), F.col("_c")
+    stats = facts.groupBy(*PATTERN_KEY).agg(
+        F.sum(c).alias("occurrences"), F.max("date").alias("last_seen"),
+        F.sum(amount * c).alias("_s1"), F.sum(amount * amount * c).alias("_s2"))
     stats = stats.where(F.col("occurrences") >= min_occurrences)
+    n = F.col("occurrences")
+    spread = (n * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double")
+    var = spread / (n * (n - 1)).cast("double")
+    stats = stats.withColumn("_std", F.sqrt(F.greatest(var, F.lit(0.0))))
 
     # Day gaps: consecutive distinct days (weight 1) plus one zero gap per same-day repeat.
-    days = tx.groupBy(*PATTERN_KEY, "date").agg(F.count(F.lit(1)).alias("_c"))
+    days = facts.groupBy(*PATTERN_KEY, "date").agg(F.sum(c).alias("_c"))
     prev = F.lag("date").over(Window.partitionBy(*PATTERN_KEY).orderBy("date"))
-    gaps = days.select(*PATTERN_KEY, F.datediff("date", prev).alias("_gap"), F.lit(1).alias("_w")).where(
+    gaps = days.select(*PATTERN_KEY, F.datediff("date", prev).alias("_gap"), F.lit(1).cast("long").alias("_w")).where(
         F.col("_gap").isNotNull())
     zeros = days.where(F.col("_c") > 1).select(*PATTERN_KEY, F.lit(0).alias("_gap"), (F.col("_c") - 1).alias("_w"))
     gap_median = gaps.unionByName(zeros).groupBy(*PATTERN_KEY).agg(
@@ -77,8 +92,7 @@ def detect_recurring(rows: DataFrame, as_of: str | dt.date, lookback_months: int
 
     # Exact amount median from (cents, count) pairs; the midpoint of two cents
     # values is exact in double and then rounded half-up as a decimal.
-    cents = tx.groupBy(*PATTERN_KEY, (F.col("amount") * 100).cast("long").alias("_cents")).agg(
-        F.count(F.lit(1)).alias("_w"))
+    cents = facts.groupBy(*PATTERN_KEY, (amount * 100).cast("long").alias("_cents")).agg(F.sum(c).alias("_w"))
     amount_median = cents.groupBy(*PATTERN_KEY).agg(
         F.percentile(F.col("_cents"), F.lit(0.5), F.col("_w")).alias("_median_cents"))
 
@@ -100,7 +114,7 @@ def detect_recurring(rows: DataFrame, as_of: str | dt.date, lookback_months: int
         "amount": F.round(F.col("_median_cents").cast("decimal(20,1)") / 100, 2).cast(MONEY),
         "variability_pct": F.round(F.least(ratio, F.lit(100.0)), 1),
     })
-    found = found.join(_mode(tx, "group"), PATTERN_KEY, "left").join(_mode(tx, "category"), PATTERN_KEY, "left")
+    found = found.join(_mode(facts, "group"), PATTERN_KEY, "left").join(_mode(facts, "category"), PATTERN_KEY, "left")
     return found.select("applicant", "iban", "sign", "amount", "group", "category", "interval_type",
                         "interval_num", F.col("occurrences").cast("int").alias("occurrences"), "variability_pct",
                         "last_seen")

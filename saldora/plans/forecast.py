@@ -149,8 +149,10 @@ def scenario_comparison(spark: SparkSession, base: str, as_of: str | dt.date = A
     """Monthly balance path with bands for every saved scenario, in one plan."""
     rules, oneoffs, inflation = _plans(spark, base)
     scen = planning.scenario_parameters(read_table(spark, base, "scenarios"))
-    opening_all = FC.opening_total(opening_balance(spark, base, include_one=True))
-    opening_rules = FC.opening_total(opening_balance(spark, base, include_one=False))
+    ledger = read_table(spark, base, "bookings").select("iban", "row_id", "date", "saldo")
+    totals = FC.opening_totals(rules, oneoffs, ledger, read_table(spark, base, "accounts"))
+    opening_all = totals.select("with_oneoffs").scalar()
+    opening_rules = totals.select("rules_only").scalar()
     return FC.scenario_paths(scen, rules, oneoffs, inflation, opening_all, opening_rules, D.as_date(as_of))
 
 
