@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from saldora.operators import maintenance as M
 from saldora.session import work_path
+from saldora.sources.schemas import LEDGER, LEDGER_COLUMNS
 from saldora.sources.sinks import write_snapshot
 from saldora.sources.tables import read_table, unique_rows
 
@@ -127,3 +128,22 @@ def upsert_plan_settings(spark: SparkSession, base: str, inflation_rows: DataFra
     inf_log = _change_log("inflation", inflation, new_inf, "group", "replaced")
     sc_log = _change_log("scenarios", scenarios, new_sc, "name", "replaced")
     return inf_log.unionByName(sc_log).withColumnRenamed("item_id", "key")
+
+
+def compact_ledger(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the ledger once without copies, partitioned by year and clustered by account and date.
+
+    Date filters then prune whole year folders, and each file covers a narrow
+    range of accounts and days, so Parquet statistics skip most row groups.
+    Range partitioning on (year, iban, date, row_id) splits even a very large
+    account across tasks. Returns the compacted ledger read back.
+    """
+    ledger = unique_rows(read_table(spark, base, "bookings"))
+    path = f"{_out(spark, out_dir, 'ledger-compact')}/bookings"
+    (ledger.repartitionByRange("date_year", "iban", "date", "row_id")
+     .sortWithinPartitions("date_year", "iban", "date", "row_id")
+     .write.partitionBy("date_year").parquet(path))
+    return spark.read.schema(LEDGER).parquet(path).select(*LEDGER_COLUMNS)
+
+
+COMPACT_LEDGER_SQL = "SELECT DISTINCT * FROM bookings"
