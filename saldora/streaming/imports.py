@@ -85,7 +85,9 @@ def start_feed_import(spark: SparkSession, landing: str, ledger_paths: str | Ite
         s = batch.sparkSession
         prior = _history(s, out_dir, "records", schemas.FEED_RECORDS, batch_id)
         added = _history(s, out_dir, "additions", schemas.LEDGER, batch_id)
-        current = batch.select(*[f.name for f in schemas.FEED_RECORDS.fields])
+        # A delivery that lands again is skipped: its records were processed already.
+        current = batch.select(*[f.name for f in schemas.FEED_RECORDS.fields]).dropDuplicates(["delivery_id", "seq"])
+        current = current.join(prior.select("delivery_id", "seq"), ["delivery_id", "seq"], "left_anti")
         _write(current, out_dir, "records", batch_id)
         mine = s.read.schema(schemas.FEED_RECORDS).parquet(f"{out_dir}/records/{BATCH}={batch_id}")
         records = prior.withColumn("_prior", F.lit(True)).unionByName(mine.withColumn("_prior", F.lit(False)))
@@ -130,7 +132,11 @@ def start_statement_import(spark: SparkSession, landing: str, ledger_paths: str
         s = batch.sparkSession
         prior = _history(s, out_dir, "records", PARSED, batch_id)
         added = _history(s, out_dir, "additions", schemas.LEDGER, batch_id)
-        files = batch.select(*[f.name for f in schemas.STATEMENT_FILES.fields])
+        # A file that is uploaded again under the same id was processed already.
+        files = batch.select(*[f.name for f in schemas.STATEMENT_FILES.fields]).dropDuplicates(["file_id"])
+        done = _history(s, out_dir, "rejected", REJECTED, batch_id).select("file_id").unionByName(
+            prior.select("file_id"))
+        files = files.join(done, "file_id", "left_anti")
         parsed = bank_files.parse_bank_statements(files).join(files.select("file_id", "uploaded_at"), "file_id")
         _write(parsed.select(*[f.name for f in PARSED.fields]), out_dir, "records", batch_id)
         _write(bank_files.rejected_statement_files(files), out_dir, "rejected", batch_id)
