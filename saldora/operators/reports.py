@@ -9,12 +9,12 @@ generated from a handful of dates, never by crossing two tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldora.functions import dates as D
-from saldora.functions.labels import OTHER
 from saldora.operators.ordering import ordered_position
 from saldora.sources.schemas import MONEY
 
@@ -41,45 +41,52 @@ def month_spine(spark: SparkSession, first: Column | dt.date, last: Column | dt.
     return spark.range(1).select(F.explode(D.month_sequence(first_c, last_c)).alias("month"))
 
 
-def densify_months(agg: DataFrame, spine: DataFrame, value_cols: list[str]) -> DataFrame:
+def group_month_spine(rows: DataFrame, by: Sequence[str], last: dt.date) -> DataFrame:
+    """Per ``by`` group, every month from the group's first month with a row through ``last``."""
+    firsts = rows.groupBy(*by).agg(F.trunc(F.min("date"), "month").alias("_first"))
+    return firsts.select(*by, F.explode(D.month_sequence(F.col("_first"), F.lit(last))).alias("month"))
+
+
+def densify_months(agg: DataFrame, spine: DataFrame, value_cols: list[str], by: Sequence[str] = ()) -> DataFrame:
     """Left-join monthly aggregates onto a complete month spine and fill 0."""
-    out = spine.join(agg, "month", "left")
+    out = spine.join(agg, [*by, "month"], "left")
     return out.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in value_cols})
 
 
-def monthly_net(rows: DataFrame, spine: DataFrame) -> DataFrame:
-    """Signed sum per month, zero-filled over the spine: ``month, net``."""
-    agg = rows.where(F.col("amount").isNotNull()).groupBy(D.month_of("date").alias("month")).agg(
+def monthly_net(rows: DataFrame, spine: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Signed sum per month (and ``by`` group), zero-filled over the spine: ``*by, month, net``."""
+    agg = rows.where(F.col("amount").isNotNull()).groupBy(*by, D.month_of("date").alias("month")).agg(
         F.sum("amount").alias("net"))
-    return densify_months(agg, spine, ["net"]).withColumn("net", _money(F.col("net")))
+    return densify_months(agg, spine, ["net"], by).withColumn("net", _money(F.col("net")))
 
 
-def rolling_mean(monthly: DataFrame, value: str, n: int = 3, name: str | None = None) -> DataFrame:
+def rolling_mean(monthly: DataFrame, value: str, n: int = 3, name: str | None = None,
+                 by: Sequence[str] = ()) -> DataFrame:
     """Trailing mean over the current and up to ``n - 1`` preceding months (shorter at the start).
 
-    Runs on an already aggregated month series, so the single ordered window is tiny.
+    Runs on an already aggregated month series (one short series per ``by`` group).
     """
-    w = Window.orderBy("month").rowsBetween(-(n - 1), 0)
+    w = Window.partitionBy(*by).orderBy("month").rowsBetween(-(n - 1), 0)
     return monthly.withColumn(name or f"{value}_avg{n}", F.avg(F.col(value).cast("double")).over(w))
 
 
-def monthly_income_expense(rows: DataFrame, spine: DataFrame) -> DataFrame:
-    """Income and absolute expense per spine month: ``month, income, expense_abs``."""
+def monthly_income_expense(rows: DataFrame, spine: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Income and absolute expense per spine month: ``*by, month, income, expense_abs``."""
     a = F.col("amount")
-    agg = rows.groupBy(D.month_of("date").alias("month")).agg(
+    agg = rows.groupBy(*by, D.month_of("date").alias("month")).agg(
         _income(a).alias("income"), F.sum(F.when(a < 0, -a)).alias("expense_abs"))
-    out = densify_months(agg, spine, ["income", "expense_abs"])
+    out = densify_months(agg, spine, ["income", "expense_abs"], by)
     return out.withColumns({"income": _money(F.col("income")), "expense_abs": _money(F.col("expense_abs"))})
 
 
-def cashflow_kpis(rows: DataFrame, last_month: dt.date) -> DataFrame:
-    """Headline figures over ``rows`` (already limited to the report's end).
+def cashflow_kpis(rows: DataFrame, last_month: dt.date, by: Sequence[str] = ()) -> DataFrame:
+    """Headline figures over ``rows`` (already limited to the report's end), per ``by`` group.
 
     Monthly means divide by every month from the first month holding a row
     through ``last_month``, empty months included.
     """
     a = F.col("amount")
-    agg = rows.agg(
+    agg = rows.groupBy(*by).agg(
         F.coalesce(_income(a), F.lit(0)).alias("income"),
         F.coalesce(_expense(a), F.lit(0)).alias("expense"),
         F.count_if(a > 0).alias("n_income"),
@@ -92,13 +99,14 @@ def cashflow_kpis(rows: DataFrame, last_month: dt.date) -> DataFrame:
     expense = _money(F.col("expense"))
     net = _money(F.col("income") + F.col("expense"))
     out = agg.select(
-        income.alias("income"), expense.alias("expense"),
+        *by, income.alias("income"), expense.alias("expense"),
         F.col("n_income"), F.col("n_expense"), net.alias("net"),
         F.when(F.col("income") == 0, F.lit(0.0)).otherwise(
             (F.col("income") + F.col("expense")).cast("double") / F.col("income").cast("double") * 100
         ).alias("savings_rate"),
         n_months.alias("n_months"),
     )
+
     def per_month(c: str) -> Column:
         return F.try_divide(F.col(c).cast("double"), F.col("n_months").cast("double"))
 
@@ -106,9 +114,9 @@ def cashflow_kpis(rows: DataFrame, last_month: dt.date) -> DataFrame:
                       per_month("net").alias("avg_net"))
 
 
-def context_relation_net(rows: DataFrame) -> DataFrame:
+def context_relation_net(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Signed sum and count per observed (context, relation) pair."""
-    return rows.where(F.col("amount").isNotNull()).groupBy("context", "relation").agg(
+    return rows.where(F.col("amount").isNotNull()).groupBy(*by, "context", "relation").agg(
         _money(F.sum("amount")).alias("net"), F.count(F.lit(1)).alias("n"))
 
 
@@ -116,53 +124,62 @@ def _expenses(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("amount") < 0).withColumn("expense_abs", -F.col("amount"))
 
 
-def expense_hierarchy(rows: DataFrame, value: str = "expense", scale: Column | None = None) -> DataFrame:
+def expense_hierarchy(rows: DataFrame, value: str = "expense", scale: Column | None = None,
+                      by: Sequence[str] = ()) -> DataFrame:
     """Absolute expense by group then category, with subtotals and shares.
 
-    A ``rollup`` gives category, group and total rows in one aggregate; the
-    parent and total values come from windows over that small result.
+    Category sums come from one aggregate; group and total rows are sums of
+    that small result, and parent and total values come from windows over it.
     """
-    agg = _expenses(rows).rollup("group", "category").agg(
-        F.sum("expense_abs").alias("_v"), F.grouping_id().alias("_gid"))
-    level = F.when(F.col("_gid") == 0, F.lit("category")).when(F.col("_gid") == 1, F.lit("group")).otherwise(
-        F.lit("total"))
-    agg = agg.withColumn("level", level)
-    total = F.max(F.when(F.col("level") == "total", F.col("_v"))).over(Window.partitionBy())
-    group_total = F.max(F.when(F.col("level") == "group", F.col("_v"))).over(Window.partitionBy("group"))
+    cats = _expenses(rows).groupBy(*by, "group", "category").agg(F.sum("expense_abs").alias("_v"))
+    groups = cats.groupBy(*by, "group").agg(F.sum("_v").alias("_v"))
+    totals = cats.groupBy(*by).agg(F.sum("_v").alias("_v"))
+    none = F.lit(None).cast("string")
+    agg = (cats.select(*by, F.lit("category").alias("level"), "group", "category", "_v")
+           .unionByName(groups.select(*by, F.lit("group").alias("level"), "group", none.alias("category"), "_v"))
+           .unionByName(totals.select(*by, F.lit("total").alias("level"), none.alias("group"),
+                                      none.alias("category"), "_v")))
+    total = F.max(F.when(F.col("level") == "total", F.col("_v"))).over(Window.partitionBy(*by))
+    group_total = F.max(F.when(F.col("level") == "group", F.col("_v"))).over(Window.partitionBy(*by, "group"))
     v = F.col("_v").cast("double")
     parent = F.when(F.col("level") == "category", group_total).when(F.col("level") == "group", total)
     out = agg.select(
-        "level", "group", "category", F.col("_v"),
+        *by, "level", "group", "category", F.col("_v"),
         F.when(F.col("level") == "total", F.lit(1.0)).otherwise(v / parent.cast("double")).alias("share_parent"),
         (v / total.cast("double")).alias("share_total"),
     )
     val = _money(F.col("_v")) if scale is None else F.col("_v").cast("double") / scale
-    return out.select("level", "group", "category", val.alias(value), "share_parent", "share_total")
+    return out.select(*by, "level", "group", "category", val.alias(value), "share_parent", "share_total")
 
 
-def expense_heatmap(rows: DataFrame) -> DataFrame:
+def expense_heatmap(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Group x month expense as a share of that group's own total.
 
-    Observed groups are crossed with observed months by exploding the sorted
-    array of observed months (bounded by the calendar, not by the data).
+    Observed groups are crossed with observed months (per ``by`` group) by
+    exploding the sorted array of observed months, which the calendar bounds.
     """
     exp = _expenses(rows).withColumn("year_month", D.year_month("date"))
-    cells = exp.groupBy("group", "year_month").agg(F.sum("expense_abs").alias("expense_abs"))
-    months = exp.select(F.array_sort(F.collect_set("year_month"))).scalar()
-    groups = cells.groupBy("group").agg(F.sum("expense_abs").alias("_total"))
-    grid = groups.select("group", "_total", F.explode(months).alias("year_month"))
-    out = grid.join(cells, ["group", "year_month"], "left")
+    cells = exp.groupBy(*by, "group", "year_month").agg(F.sum("expense_abs").alias("expense_abs"))
+    groups = cells.groupBy(*by, "group").agg(F.sum("expense_abs").alias("_total"))
+    if by:
+        months = exp.groupBy(*by).agg(F.array_sort(F.collect_set("year_month")).alias("_months"))
+        grid = groups.join(months, list(by)).select(*by, "group", "_total",
+                                                    F.explode("_months").alias("year_month"))
+    else:
+        months = exp.select(F.array_sort(F.collect_set("year_month"))).scalar()
+        grid = groups.select("group", "_total", F.explode(months).alias("year_month"))
+    out = grid.join(cells, [*by, "group", "year_month"], "left")
     value = F.coalesce(F.col("expense_abs"), F.lit(0))
     return out.select(
-        "group", "year_month", _money(value).alias("expense_abs"),
+        *by, "group", "year_month", _money(value).alias("expense_abs"),
         (value.cast("double") / F.col("_total").cast("double") * 100).alias("pct"))
 
 
-def amount_histogram(rows: DataFrame, edges: list[int] | None = None) -> DataFrame:
+def amount_histogram(rows: DataFrame, edges: list[int] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Counts of incoming and outgoing bookings per amount band; empty bands kept.
 
     Bands are [low, high) except the last, which includes its upper edge;
-    larger values are not counted.
+    larger values are not counted. With ``by``, every observed group gets all bands.
     """
     edges = edges or HISTOGRAM_EDGES
     value = F.abs(F.col("amount"))
@@ -172,39 +189,49 @@ def amount_histogram(rows: DataFrame, edges: list[int] | None = None) -> DataFra
         last = i == len(edges) - 2
         cond = (value >= lo) & ((value <= hi) if last else (value < hi))
         band = F.when(cond, F.lit(lo)) if band is None else band.when(cond, F.lit(lo))
-    counted = (rows.where(F.col("amount").isNotNull() & (F.col("amount") != 0))
-               .select(F.when(F.col("amount") > 0, F.lit("income")).otherwise(F.lit("expense")).alias("direction"),
-                       band.alias("band_low"))
+    rows = rows.where(F.col("amount").isNotNull() & (F.col("amount") != 0))
+    counted = (rows.select(*by, F.when(F.col("amount") > 0, F.lit("income")).otherwise(F.lit("expense")).alias(
+        "direction"), band.alias("band_low"))
                .where(F.col("band_low").isNotNull())
-               .groupBy("direction", "band_low").agg(F.count(F.lit(1)).alias("n")))
+               .groupBy(*by, "direction", "band_low").agg(F.count(F.lit(1)).alias("n")))
     bands = F.array(*[
         F.struct(F.lit(d).alias("direction"), F.lit(edges[i]).alias("band_low"), F.lit(edges[i + 1]).alias("band_high"))
         for d in ("income", "expense") for i in range(len(edges) - 1)])
-    bins = rows.sparkSession.range(1).select(F.inline(bands))
-    return (F.broadcast(bins).join(counted, ["direction", "band_low"], "left")
-            .select("direction", "band_low", "band_high", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
+    if by:
+        bins = rows.select(*by).distinct().select(*by, F.inline(bands))
+    else:
+        bins = F.broadcast(rows.sparkSession.range(1).select(F.inline(bands)))
+    return (bins.join(counted, [*by, "direction", "band_low"], "left")
+            .select(*by, "direction", "band_low", "band_high",
+                    F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
-def yearly_group_expense(rows: DataFrame) -> DataFrame:
+def yearly_group_expense(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Absolute expense per calendar year and group."""
-    return _expenses(rows).groupBy(F.year("date").alias("year"), "group").agg(
+    return _expenses(rows).groupBy(*by, F.year("date").alias("year"), "group").agg(
         _money(F.sum("expense_abs")).alias("expense_abs"))
 
 
-def review_totals(rows: DataFrame) -> DataFrame:
+def review_totals(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Signed totals of rows awaiting review, per (group, category), with counts."""
     return (rows.where(F.coalesce(F.col("new_entry"), F.lit(False)) & F.col("amount").isNotNull())
-            .groupBy("group", "category").agg(_money(F.sum("amount")).alias("total"), F.count(F.lit(1)).alias("n")))
+            .groupBy(*by, "group", "category").agg(_money(F.sum("amount")).alias("total"),
+                                                   F.count(F.lit(1)).alias("n")))
 
 
-def top_expense(rows: DataFrame, key: str, k: int) -> DataFrame:
-    """The ``k`` keys with the largest absolute expense, ties by key; ``rank, key, expense_abs``.
+def top_expense(rows: DataFrame, key: str, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` keys with the largest absolute expense, ties by key; ``*by, rank, key, expense_abs``.
 
-    ``orderBy().limit()`` plans as a per-partition top-k followed by a merge of
-    ``k`` rows per partition (TakeOrderedAndProject).
+    Without ``by``, ``orderBy().limit()`` plans as a per-partition top-k
+    followed by a merge of ``k`` rows per partition. With ``by``, a ranking
+    window limited to ``k`` rows per group (planned as a group limit).
     """
-    agg = _expenses(rows).groupBy(key).agg(F.sum("expense_abs").alias("expense_abs"))
+    agg = _expenses(rows).groupBy(*by, key).agg(F.sum("expense_abs").alias("expense_abs"))
     order = [F.col("expense_abs").desc(), F.col(key).asc()]
+    if by:
+        ranked = agg.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+        top = ranked.where(F.col("rank") <= k)
+        return top.select(*by, "rank", key, _money(F.col("expense_abs")).alias("expense_abs"))
     top = agg.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), key,
                       _money(F.col("expense_abs")).alias("expense_abs"))

@@ -190,6 +190,18 @@ def owner_monthly_cashflow(spark: SparkSession, base: str, as_of: str | dt.date
     return reports.owner_monthly_cashflow(rows.join(owners, "iban"), D.month_start(as_of))
 
 
+def owner_cashflow_kpis(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """Headline cash-flow figures per account owner across their registered accounts.
+
+    The same figures as ``cashflow_kpis`` with the owner as grouping key; each
+    owner's monthly means count the months from their own first booking.
+    """
+    rows = _until_report_end(spark, base, ["date", "amount"], as_of, registered=True)
+    owners = read_table(spark, base, "accounts").select(F.col("IBAN").alias("iban"), "Person").dropDuplicates(
+        ["iban"])
+    return reports.cashflow_kpis(rows.join(owners, "iban"), D.month_start(as_of), by=["Person"])
+
+
 # DuckDB statements of the same results, used by the tests as independent
 # oracles over the stored tables (registered as views under their names).
 

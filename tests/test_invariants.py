@@ -15,12 +15,12 @@ from saldora.operators import balances, recurrence, reports
 from tests.frames import accounts, ledger
 
 
-def _skewed(spark, n=3000):
+def _skewed(spark, n=3000, others=40):
     rnd = random.Random(7)
     rows = []
     for i in range(n):
         hot = i % 3 == 0
-        iban = "DE00HOT" if hot else f"DE{rnd.randrange(40):02d}"
+        iban = "DE00HOT" if hot else f"DE{rnd.randrange(others):02d}"
         day = dt.date(2025, 1, 1) + dt.timedelta(days=rnd.randrange(540))
         rows.append({"iban": iban, "row_id": i, "date": day, "amount": round(rnd.uniform(-300, 200), 2),
                      "saldo": round(rnd.uniform(0, 9000), 2), "applicant": "grocer" if hot else f"p{rnd.randrange(60)}",
@@ -81,3 +81,31 @@ def test_copies_do_not_change_balances(spark):
     a = _collect(balances.latest_balance(rows, accs))
     b = _collect(balances.latest_balance(rows.distinct(), accs))
     assert a == b
+
+
+@pytest.mark.parametrize("op", ["kpis", "hierarchy", "heatmap", "histogram", "top", "net"])
+def test_by_run_equals_separate_runs(spark, op):
+    rows = fill_report_labels(_skewed(spark, n=600, others=3).distinct())
+    last = dt.date(2026, 6, 1)
+
+    def run(df, by):
+        if op == "kpis":
+            return reports.cashflow_kpis(df, last, by)
+        if op == "hierarchy":
+            return reports.expense_hierarchy(df, by=by)
+        if op == "heatmap":
+            return reports.expense_heatmap(df, by)
+        if op == "histogram":
+            return reports.amount_histogram(df, by=by)
+        if op == "top":
+            return reports.top_expense(df, "applicant", 5, by)
+        spine = reports.group_month_spine(df, by, last) if by else reports.month_spine(
+            spark, df.select(F.trunc(F.min("date"), "month")).scalar(), last)
+        return reports.monthly_net(df, spine, by)
+
+    together = _collect(run(rows, ["iban"]))
+    separate = []
+    for (iban,) in rows.select("iban").distinct().collect():
+        part = run(rows.where(F.col("iban") == iban), [])
+        separate += _collect(part.select(F.lit(iban).alias("iban"), *part.columns))
+    assert together == sorted(separate)
