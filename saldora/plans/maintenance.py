@@ -17,7 +17,7 @@ from saldora.operators import maintenance as M
 from saldora.session import work_path
 from saldora.sources.schemas import LEDGER, LEDGER_COLUMNS
 from saldora.sources.sinks import write_snapshot
-from saldora.sources.tables import read_table, unique_rows
+from saldora.sources.tables import read_table, table_path, unique_rows
 
 #: Rule and one-off columns a plan update may change (ids and kinds stay).
 RULE_UPDATABLE = ["applicant", "amount", "group", "category", "relation", "context", "iban", "interval_type",
@@ -139,7 +139,7 @@ def compact_ledger(spark: SparkSession, base: str, out_dir: str | None = None) -
     account across tasks. Returns the compacted ledger read back.
     """
     ledger = unique_rows(read_table(spark, base, "bookings"))
-    path = f"{_out(spark, out_dir, 'ledger-compact')}/bookings"
+    path = table_path(_out(spark, out_dir, "ledger-compact"), "bookings")
     (ledger.repartitionByRange("date_year", "iban", "date", "row_id")
      .sortWithinPartitions("date_year", "iban", "date", "row_id")
      .write.partitionBy("date_year").parquet(path))
