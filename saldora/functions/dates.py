@@ -56,3 +56,20 @@ def day_sequence(first: Column, last: Column) -> Column:
 
 def lit_date(value: str | dt.date) -> Column:
     return F.lit(as_date(value))
+
+
+def booked_between(first: str | dt.date | None, last: str | dt.date | None) -> Column:
+    """Ledger rows dated in ``[first, last]`` (either bound may be open).
+
+    The same bounds are also stated on ``date_year`` (the year of ``date``), so
+    a ledger partitioned by year skips whole folders; on other layouts the
+    extra predicate is a cheap pushed-down row filter.
+    """
+    cond = F.lit(True)
+    if first is not None:
+        lo = as_date(first)
+        cond = cond & (F.col("date") >= F.lit(lo)) & (F.col("date_year") >= F.lit(lo.year))
+    if last is not None:
+        hi = as_date(last)
+        cond = cond & (F.col("date") <= F.lit(hi)) & (F.col("date_year") <= F.lit(hi.year))
+    return cond

@@ -65,6 +65,8 @@ def month_range_filter(df: DataFrame, first_month: str | dt.date, last_month: st
     """Rows whose date lies in the inclusive month range; a date range, so it pushes down."""
     lo = D.month_start(first_month)
     hi = D.month_end(D.as_date(last_month))
+    if "date_year" in df.columns:
+        return df.where(D.booked_between(lo, hi))
     return df.where(F.col("date").between(F.lit(lo), F.lit(hi)))
 
 

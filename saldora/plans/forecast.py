@@ -135,7 +135,7 @@ def forecast_backtest(spark: SparkSession, base: str, as_of: str | dt.date = AS_
     """Active rules' back-projection for the last months against the booked amounts, per month."""
     rules = read_table(spark, base, "recurring")
     m0 = D.month_start(as_of)
-    window = F.col("date").between(F.lit(D.add_months(m0, -months_back)), F.lit(m0))
+    window = D.booked_between(D.add_months(m0, -months_back), m0)
     ledger = ledger_scan(spark, base, ["date", "amount", "special"], where=window)
     return FC.backtest(rules, ledger, as_of, months_back, exclude_special)
 

@@ -20,7 +20,7 @@ def detect_recurring(spark: SparkSession, base: str, as_of: str | dt.date = AS_O
     """Periodic payments of registered accounts in the lookback, as candidate rules."""
     since = recurrence.months_before(D.as_date(as_of), lookback_months)
     rows = ledger_scan(spark, base, ["date", "amount", "applicant", "group", "category"],
-                       where=(F.col("date") >= F.lit(since)) & F.col("applicant").isNotNull()
+                       where=D.booked_between(since, None) & F.col("applicant").isNotNull()
                        & F.col("amount").isNotNull())
     return recurrence.detect_recurring(rows, D.as_date(as_of), lookback_months, min_occurrences)
 
@@ -58,7 +58,7 @@ def category_average(spark: SparkSession, base: str, as_of: str | dt.date = AS_O
     """Average monthly signed amount per taxonomy pair over the last months."""
     since = D.add_months(D.month_start(as_of), -(months - 1))
     rows = ledger_scan(spark, base, ["date", "amount", "group", "category"],
-                       where=(F.col("date") >= F.lit(since)) & F.col("amount").isNotNull())
+                       where=D.booked_between(since, None) & F.col("amount").isNotNull())
     return recurrence.category_average(rows, read_table(spark, base, "categories"), as_of, months)
 
 

@@ -41,13 +41,13 @@ def report_view(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) ->
     """The default household selection: current accounts, last twelve months, family
     bookings, without work-related and exceptional ones."""
     cols = ["date", "amount", "applicant", "group", "category", "context", "relation", "new_entry", "special"]
-    loaded = _loaded(spark, base, cols)
+    loaded = _loaded(spark, base, [*cols, "date_year"])
     return unique_rows(filters.report_view(loaded, as_of).select("iban", "row_id", *cols))
 
 
 def monthly_cashflow(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
     """Net cash flow per month of the default report range with its three-month trailing mean."""
-    loaded = _loaded(spark, base, ["date", "amount", "context", "relation", "special"])
+    loaded = _loaded(spark, base, ["date", "date_year", "amount", "context", "relation", "special"])
     view = unique_rows(filters.report_view(loaded, as_of).select("iban", "row_id", "date", "amount"))
     first, last = filters.report_range(loaded, as_of)
     spine = reports.month_spine(spark, first, last)
@@ -57,7 +57,7 @@ def monthly_cashflow(spark: SparkSession, base: str, as_of: str | dt.date = AS_O
 
 def _until_report_end(spark: SparkSession, base: str, columns: list[str], as_of, registered=False) -> DataFrame:
     return ledger_scan(spark, base, columns, registered=registered,
-                       where=F.col("date") <= F.lit(report_end(as_of)))
+                       where=D.booked_between(None, report_end(as_of)))
 
 
 def cashflow_kpis(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
@@ -68,7 +68,7 @@ def cashflow_kpis(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF)
 
 def monthly_income_expense(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
     """Income and absolute spending for every month of the ledger's history, gaps as zero."""
-    end = F.col("date") <= F.lit(report_end(as_of))
+    end = D.booked_between(None, report_end(as_of))
     first = ledger_rows(spark, base, ["date"], registered=False, where=end).select(
         F.trunc(F.min("date"), "month")).scalar()
     rows = ledger_scan(spark, base, ["date", "amount"], registered=False, where=end & F.col("amount").isNotNull())
@@ -166,8 +166,8 @@ def facet_filter(spark: SparkSession, base: str, include=None, exclude=None) ->
 def drill_down(spark: SparkSession, base: str, group: str = "Lebensmittel", year_month: str = "2026-05",
                category: str = "", applicant: str = "", context: str = "", relation: str = "") -> DataFrame:
     """The bookings behind one chart segment; empty filter values are ignored."""
-    rows = fill_report_labels(ledger_rows(spark, base, ["date", "amount", "applicant", "group", "category",
-                                                        "context", "relation"], registered=False))
+    cols = ["date", "date_year", "amount", "applicant", "group", "category", "context", "relation"]
+    rows = fill_report_labels(ledger_rows(spark, base, cols, registered=False))
     out = filters.drill_filter(rows, group=group, year_month=year_month, category=category,
                                applicant=applicant, context=context, relation=relation)
     return unique_rows(out.select("iban", "row_id", "date", "amount", "applicant", "category"))

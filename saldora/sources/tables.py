@@ -28,6 +28,11 @@ def read_ledger(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     return spark.read.schema(schemas.LEDGER).parquet(*list(paths))
 
 
+#: Session setting declaring that the ledger holds no copies (for example the
+#: output of ``compact_ledger``); readers then skip the dedup shuffle.
+UNIQUE_LEDGER_CONF = "saldora.ledger.unique"
+
+
 def unique_rows(ledger: DataFrame) -> DataFrame:
     """One row per stored booking.
 
@@ -37,7 +42,12 @@ def unique_rows(ledger: DataFrame) -> DataFrame:
     on all kept columns, which spreads even a very large account evenly.
     Filter before calling this: copies share every value, so a row filter
     commutes with the dedup and then reaches the Parquet scan.
+
+    When the session sets ``saldora.ledger.unique`` to ``true`` the ledger is
+    known to be compacted and the rows are returned as they are.
     """
+    if ledger.sparkSession.conf.get(UNIQUE_LEDGER_CONF, "false").lower() == "true":
+        return ledger
     return ledger.distinct()
 
 
