@@ -118,8 +118,12 @@ def report_range(loaded: DataFrame, as_of: str | dt.date, months: int = 12) -> t
     """
     last = D.month_start(as_of)
     default_first = D.add_months(last, -(months - 1))
-    first_loaded = loaded.select(F.trunc(F.min("date"), "month")).scalar()
-    first = F.greatest(F.lit(default_first), F.coalesce(first_loaded, F.lit(default_first)))
+    # The clip only matters when no loaded row precedes the default range: a
+    # LIMIT 1 lookup stops at the first such row, and the minimum is taken over
+    # the recent rows only, which the date filter prunes at the scan.
+    older = loaded.where(F.col("date") < F.lit(default_first)).select(F.lit(True)).limit(1).scalar()
+    recent = loaded.where(F.col("date") >= F.lit(default_first)).select(F.trunc(F.min("date"), "month")).scalar()
+    first = F.when(older.isNotNull(), F.lit(default_first)).otherwise(F.coalesce(recent, F.lit(default_first)))
     return first, last
 
 

@@ -58,7 +58,9 @@ def dashboard_report(spark: SparkSession, base: str, as_of: str | dt.date = AS_O
     kpi = reports.cashflow_kpis(flows, last)
     raw = only_registered(ledger.select("iban", "row_id", "date", "saldo"), accounts).join(
         filters.giro_ibans(accounts), "iban", "left_semi")
-    month_end = balances.month_end_balances(raw, as_of).where(F.col("year_month") == D.year_month(F.lit(as_of)))
+    giro = filters.giro_ibans(accounts)
+    month_end = balances.balances_of(raw.where(F.col("date") <= F.lit(as_of)), giro).agg(
+        F.coalesce(F.sum("balance"), F.lit(0)).alias("balance"))
     kpis = (
         _long(kpi, "kpi", "income", None, None, F.col("income"))
         .unionByName(_long(kpi, "kpi", "expense", None, None, F.col("expense")))
