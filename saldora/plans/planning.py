@@ -146,3 +146,31 @@ WHERE NOT EXISTS (SELECT 1 FROM recurring x
                     AND coalesce(x.iban, '') = coalesce(d.iban, '')
                     AND CASE WHEN x.amount >= 0 THEN 1 ELSE -1 END = d.sign)
 """
+
+RECURRING_SUGGESTIONS_SQL = f"""
+WITH {_DETECTED},
+fresh AS (SELECT * FROM detected d
+          WHERE NOT EXISTS (SELECT 1 FROM recurring x
+                            WHERE coalesce(x.applicant, '') = coalesce(d.applicant, '')
+                              AND coalesce(x.iban, '') = coalesce(d.iban, '')
+                              AND CASE WHEN x.amount >= 0 THEN 1 ELSE -1 END = d.sign)),
+top AS (SELECT coalesce(max(forecast_id), 0) AS m FROM recurring)
+SELECT CAST(top.m + row_number() OVER (ORDER BY occurrences DESC, amount, applicant, iban, sign) AS BIGINT)
+         AS forecast_id,
+       applicant, amount, nullif("group", '') AS "group", nullif(category, '') AS category, 'Familie' AS relation,
+       'Alltag' AS context, iban, interval_type, interval_num, DATE '2026-06-15' AS start_date,
+       CAST(NULL AS DATE) AS end_date, 'aktiv' AS status, variability_pct AS variability,
+       'Auto-erkannt aus ' || occurrences || ' Buchungen' AS note
+FROM fresh, top
+"""
+
+AVERAGE_TO_RULE_SQL = f"""
+WITH avg AS ({CATEGORY_AVERAGE_SQL}),
+top AS (SELECT coalesce(max(forecast_id), 0) AS m FROM recurring)
+SELECT CAST(top.m + row_number() OVER (ORDER BY "group", category) AS BIGINT) AS forecast_id,
+       'Ø ' || "group" || ' / ' || category AS applicant, average AS amount, "group", category,
+       CAST(NULL AS VARCHAR) AS relation, CAST(NULL AS VARCHAR) AS context, CAST(NULL AS VARCHAR) AS iban,
+       'monatlich' AS interval_type, 1 AS interval_num, DATE '2026-06-15' AS start_date,
+       CAST(NULL AS DATE) AS end_date, 'aktiv' AS status, 20.0 AS variability, 'Ø über 6 Monate' AS note
+FROM avg, top WHERE average <> 0
+"""
