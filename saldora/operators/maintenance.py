@@ -31,7 +31,7 @@ def _blank(col: str) -> Column:
 
 
 def validate_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One verdict per request: ``request_id, iban_clean, valid, reason``.
+    """One decision per request: ``request_id, iban_clean, valid, reason``.
 
     The reason is the first failing check: 'missing' (a required field NULL
     or ''), 'format', 'known' (already registered) or 'repeat' (an earlier
@@ -53,8 +53,8 @@ def validate_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def register_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """The new registry: existing rows (``is_new`` false) plus each valid request."""
-    verdicts = validate_accounts(requests, accounts).where("valid")
-    new = verdicts.select("Person", "Bank", "Konto", F.col("iban_clean").alias("IBAN"),
+    accepted = validate_accounts(requests, accounts).where("valid")
+    new = accepted.select("Person", "Bank", "Konto", F.col("iban_clean").alias("IBAN"),
                           F.coalesce(F.col("Abruf"), F.lit("FinTS")).alias("Abruf"), F.lit(True).alias("is_new"))
     old = accounts.select("Person", "Bank", "Konto", "IBAN", "Abruf", F.lit(False).alias("is_new"))
     return old.unionByName(new)

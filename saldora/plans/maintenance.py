@@ -30,7 +30,7 @@ def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
 
 
 def validate_accounts(spark: SparkSession, base: str) -> DataFrame:
-    """A verdict per account registration request with the first failing check."""
+    """A decision per account registration request with the first failing check."""
     out = M.validate_accounts(read_table(spark, base, "account_requests"), read_table(spark, base, "accounts"))
     return out.select("request_id", "iban_clean", "valid", "reason")
 

@@ -84,7 +84,7 @@ def test_file_without_header_is_rejected_not_fatal(spark):
     assert bank_files.parse_bank_statements(files).where("file_id = 1").count() == 0
 
 
-# A plain-Python statement parser, written independently, as the brute-force reference.
+# A plain-Python statement parser, written independently, as a brute-force check.
 
 def _decode(raw: bytes) -> str:
     try:
