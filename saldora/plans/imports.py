@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saldora.functions import dates as D
 from saldora.operators import ingest, recurrence
-from saldora.session import work_path
+from saldora.session import ensure_checkpoint_dir, work_path
 from saldora.sources import bank_files
 from saldora.sources.sinks import append_ledger as _append
 from saldora.sources.sinks import conform_to_ledger, export_csv, write_snapshot
@@ -92,9 +93,18 @@ class FeedImport:
 
 
 def plan_feed_import(spark: SparkSession, feed: DataFrame, ledger: DataFrame, votes: DataFrame) -> FeedImport:
-    """The feed import as one lazy plan over landed records and a ledger."""
+    """The feed import as one plan over landed records and a ledger.
+
+    The per-account bounds (one row per account) are checkpointed once; their
+    earliest fetch start then bounds the duplicate history as a literal date,
+    so that read is pruned at the scan instead of only after the join.
+    """
+    ensure_checkpoint_dir(spark)
     bounds = ingest.import_bounds(ledger.select("iban", "row_id", "date"), feed.select("iban").distinct())
-    candidates = ingest.feed_candidates(bank_files.parse_bank_feed(feed), ledger, bounds)
+    bounds = bounds.checkpoint(eager=True)
+    since = bounds.agg(F.min("fetch_start")).first()[0]
+    history = ledger.where(D.booked_between(since, None)) if since is not None else ledger
+    candidates = ingest.feed_candidates(bank_files.parse_bank_feed(feed), history, bounds)
     return FeedImport(candidates, bounds, ingest.import_feed_rows(candidates, bounds, votes))
 
 
