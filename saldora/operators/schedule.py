@@ -97,22 +97,35 @@ def _first_visit(m0: Column, s: Column, hit) -> Column:
     return F.array_min(F.filter(js, lambda j: j.isNotNull()))
 
 
+def _materialize(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
+    """Add computed columns through a generator, so later expressions read them as plain values.
+
+    Without this boundary Catalyst inlines the expressions into every use,
+    including each element of the array scans below, and recomputes them
+    there; ``inline`` of a one-element array keeps them computed once per rule.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
+
+
 def _month_steps(r: DataFrame, ws: dt.date) -> DataFrame:
-    s = F.col("_sm")
-    m0 = F.year("_start") * 12 + F.month("_start") - 1
-    day0 = F.dayofmonth("_start")
     mi_ws = F.lit(ws.year * 12 + ws.month - 1)
+    m0_expr = F.year("_start") * 12 + F.month("_start") - 1
     mi_up = F.year("_upper") * 12 + F.month("_upper") - 1
-    lo = F.greatest(F.lit(0), _ceil_div(mi_ws - m0, s))
-    hi = F.least(F.lit(MAX_STEPS), F.floor((mi_up - m0) / s))
-
-    j30 = _first_visit(m0, s, lambda moy: moy.isin(_THIRTY_DAY_MONTHS))
-    jfeb = _first_visit(m0, s, lambda moy: moy == 1)
-    r = r.withColumns({"_m0": m0, "_day0": day0, "_lo": lo, "_hi": hi, "_j30": j30, "_jfeb": jfeb})
+    r = _materialize(r, {
+        "_m0": m0_expr,
+        "_day0": F.dayofmonth("_start"),
+        "_lo": F.greatest(F.lit(0), _ceil_div(mi_ws - m0_expr, F.col("_sm"))),
+        "_hi": F.least(F.lit(MAX_STEPS), F.floor((mi_up - m0_expr) / F.col("_sm"))),
+        "_period": (F.lit(12) / _gcd12(F.col("_sm"))).cast("int"),
+    })
+    s, m0, period = F.col("_sm"), F.col("_m0"), F.col("_period")
+    r = _materialize(r, {
+        "_j30": _first_visit(m0, s, lambda moy: moy.isin(_THIRTY_DAY_MONTHS)),
+        "_jfeb": _first_visit(m0, s, lambda moy: moy == 1),
+    })
     # February visits repeat every `period` steps. Scan them for the first one
     # in a non-leap year; the scan is bounded by the rule's own range (and by
     # 400 visits, enough to reach a non-leap century year).
-    period = (F.lit(12) / _gcd12(s)).cast("int")
     visits = F.least(F.lit(400), F.floor((F.col("_hi") - F.col("_jfeb")) / period)).cast("int")
     ts = F.when(F.col("_jfeb").isNotNull() & (visits >= 0), F.sequence(F.lit(0), visits)).otherwise(
         F.array().cast("array<int>"))
@@ -121,11 +134,10 @@ def _month_steps(r: DataFrame, ws: dt.date) -> DataFrame:
         return F.col("_jfeb") + t * period
 
     def non_leap_visit(t: Column) -> Column:
-        year = F.floor((F.col("_m0") + feb_visit(t) * s) / 12)
+        year = F.floor((m0 + feb_visit(t) * s) / 12)
         return F.when(~_is_leap(year), feb_visit(t))
 
-    j28 = F.array_min(F.filter(F.transform(ts, non_leap_visit), lambda j: j.isNotNull()))
-    r = r.withColumn("_j28", j28)
+    r = _materialize(r, {"_j28": F.array_min(F.filter(F.transform(ts, non_leap_visit), lambda j: j.isNotNull()))})
 
     ks = F.when(F.col("_lo") <= F.col("_hi"), F.sequence(F.col("_lo").cast("int"), F.col("_hi").cast("int"))
                 ).otherwise(F.array().cast("array<int>"))
@@ -139,7 +151,7 @@ def _month_steps(r: DataFrame, ws: dt.date) -> DataFrame:
     mk = F.col("_m0") + k * s
     out = out.withColumn("date", F.make_date(F.floor(mk / 12).cast("int"), (F.pmod(mk, F.lit(12)) + 1).cast("int"),
                                              day.cast("int")))
-    return out.drop("_m0", "_day0", "_lo", "_hi", "_j30", "_jfeb", "_j28")
+    return out.drop("_m0", "_day0", "_lo", "_hi", "_period", "_j30", "_jfeb", "_j28")
 
 
 def _gcd12(s: Column) -> Column:
