@@ -31,6 +31,7 @@ CADENCES = [
 
 PATTERN_KEY = ["applicant", "iban", "sign"]
 
+
 def voting() -> Column:
     """Rows that take part in category votes: payee, group and category all present."""
     return F.col("applicant").isNotNull() & F.col("group").isNotNull() & F.col("category").isNotNull()
@@ -44,10 +45,20 @@ def months_before(as_of: dt.date, months: int) -> dt.date:
                D.month_end(dt.date(y, m, 1)))
 
 
+def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """The first row per key in ``order``.
+
+    A ranking window limited to one row: Spark plans it as a group limit that
+    already keeps one row per key within each partition before the shuffle.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def _mode(facts: DataFrame, col: str) -> DataFrame:
     """Most frequent non-NULL value per pattern, ties to the smallest value."""
     counts = facts.where(F.col(col).isNotNull()).groupBy(*PATTERN_KEY, col).agg(F.sum("_c").alias("_n"))
-    return counts.groupBy(*PATTERN_KEY).agg(F.min(F.struct((-F.col("_n")).alias("_neg"), F.col(col)))[col].alias(col))
+    return first_per_key(counts, PATTERN_KEY, [F.col("_n").desc(), F.col(col)]).select(*PATTERN_KEY, col)
 
 
 def detect_recurring(rows: DataFrame, as_of: str | dt.date, lookback_months: int = 12,
@@ -133,15 +144,13 @@ def new_suggestions(found: DataFrame, rules: DataFrame) -> DataFrame:
 def category_votes(rows: DataFrame) -> DataFrame:
     """Per applicant the most frequent joint (group, category); ties to the smallest pair.
 
-    Two aggregates (pair counts, then the minimum of (-count, group,
-    category) per applicant) replace a sort of each applicant's rows.
+    Pair counts are one aggregate; the winner per applicant is the first row
+    of a one-row ranking window over those counts, never a sort of the bookings.
     """
     voters = rows.where(voting())
     counts = voters.groupBy("applicant", "group", "category").agg(F.count(F.lit(1)).alias("votes"))
-    best = counts.groupBy("applicant").agg(
-        F.min(F.struct((-F.col("votes")).alias("neg_votes"), "group", "category")).alias("_w"))
-    return best.select("applicant", F.col("_w.group").alias("group"), F.col("_w.category").alias("category"),
-                       (-F.col("_w.neg_votes")).alias("votes"))
+    best = first_per_key(counts, ["applicant"], [F.col("votes").desc(), F.col("group"), F.col("category")])
+    return best.select("applicant", "group", "category", "votes")
 
 
 def category_average(rows: DataFrame, categories: DataFrame, as_of: str | dt.date, months: int = 6) -> DataFrame:
