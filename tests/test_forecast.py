@@ -84,3 +84,15 @@ def test_event_ledger_ends_at_final_monthly_balance(spark):
     assert [x.position for x in led] == list(range(1, len(led) + 1))
     assert led[-1].balance == pytest.approx(monthly[-1].saldo)
     assert all(x.balance_lower <= x.balance <= x.balance_upper for x in led)
+
+
+def test_what_if_overrides_exclusions_and_uplift(spark):
+    items = spark.createDataFrame(
+        [("wiederkehrend", 1, -100.0), ("wiederkehrend", 2, -50.0), ("einmalig", 1, 200.0)],
+        "source string, item_id long, amount double")
+    overrides = spark.createDataFrame([("wiederkehrend", 2, 0.0), ("einmalig", 1, 300.0)],
+                                      "source string, item_id long, amount double")
+    excluded = spark.createDataFrame([("wiederkehrend", 1)], "source string, item_id long")
+    out = {(r.source, r.item_id): r.base_amount
+           for r in FC.apply_what_if(items, 10.0, overrides, excluded).collect()}
+    assert out == {("wiederkehrend", 2): 0.0, ("einmalig", 1): pytest.approx(330.0)}
