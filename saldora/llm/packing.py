@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -18,10 +17,7 @@ from saldora.llm.shared import key_range, range_offsets, stored
 from saldora.llm.tokens import LONG_WORD, slices
 
 #: Words kept per worker process; the store starts anew beyond that.
-MAX_KEPT = 600_000
-#: White space that isn't one blank or one line break between two words.
-ODD_SPACE = re.compile(r"\s(?:\s|\Z)|[^\S \n]")
-
+MAX_KEPT = 1_000_000
 
 class Encoder:
     """Token ids of texts as little-endian 32-bit numbers.
@@ -37,20 +33,35 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.blank = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(self.tokenizer.get_vocab_size())])
         self.words: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def learn(self, words: list[str]) -> None:
+        """Encode new words in one go; a token that begins with a blank tells where each word starts."""
+        for lead in ("", "x"):  # a word that begins with a line break stands behind another one
+            some = [word for word in words if (word[:1] == "\n") == bool(lead)]
+            ids = np.frombuffer(self.ids(["".join(f" {lead}{word}" for word in some)])[0], "<u4")
+            edges = np.append(np.flatnonzero(self.blank[ids]), len(ids))
+            if len(edges) != len(some) + 1:
+                raise ValueError("this vocabulary doesn't start a token at every blank")
+            raw, starts = ids.tobytes(), (4 * (edges[:-1] + len(lead))).tolist()
+            self.words.update(zip(some, map(raw.__getitem__, map(slice, starts, (4 * edges[1:]).tolist()))))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text. A stored word stands for itself with a blank before it, or without if it begins with a line break."""
-        whole = [bool(ODD_SPACE.search(text)) or any(token in text for token in self.added) for text in texts]
-        split = [[text] if alone else text.replace("\n", " \n").split(" ") for text, alone in zip(texts, whole)]
+        split = []
+        for text in texts:
+            words = text.replace("\n", " \n").split(" ")
+            plain = text.replace("\n", "").isprintable() and "" not in words and "\n" not in words
+            split.append(words if plain and not any(token in text for token in self.added) else [text])
         starts = self.ids([words[0] for words in split])
         if len(self.words) >= MAX_KEPT:
             self.words.clear()
         new = list(set().union(*(words[1:] for words in split)) - self.words.keys())
-        self.words.update(zip(new, self.ids([word if word[:1] == "\n" else " " + word for word in new])))
+        self.learn(new)
         out = [b"".join([start, *map(self.words.__getitem__, words[1:])]) for start, words in zip(starts, split)]
         for word in new:
             if len(word) > LONG_WORD:
