@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldora.llm.shared import key_range, range_offsets
+from saldora.llm.shared import key_range, range_offsets, stored
 
 #: A word: a run of characters that are neither a space nor an ASCII control space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -38,7 +38,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 
 def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-        whole: bool = False, seed: int = 0) -> DataFrame:
+        whole: bool = False, seed: int = 0, carry: tuple[str, ...] = ("*",)) -> DataFrame:
     """Decide how many words of each document the mix takes.
 
     Documents get hash-random keys and are ordered by them within their source; running
@@ -46,8 +46,8 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
     after as many full passes over the source as the target holds. Sums run over ranges of
     keys, so a source with most of the corpus is spread over many tasks.
 
-    ``documents`` needs ``doc_id``, ``text`` and ``source``. Returns ``doc`` (the whole input
-    row), ``size``, ``source_size``, ``target`` and ``taken``: words the mix takes of the
+    ``documents`` needs ``doc_id``, ``text`` and ``source``. Returns ``doc`` (the input row, or its columns in
+    ``carry``), ``size``, ``source_size``, ``target`` and ``taken``: words the mix takes of the
     document, repeats counted. With ``whole`` the document at the cut is taken entirely
     if at least half of it lies before the cut, else not.
 
@@ -55,13 +55,14 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
     count as separate documents; no rows give no rows. The same rows give the same mix.
     """
     rows = documents.select(
-        F.struct("*").alias("doc"),
+        F.struct(*carry).alias("doc"),
+        F.col("source"),
         F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("grp"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"),
     ).withColumn("span", key_range("key", documents.count()))
-    sums = rows.groupBy("grp", "span").agg(F.sum("size").alias("words"), F.first("doc.source").alias("source"))
-    sources = sums.groupBy("grp").agg(F.first("source").alias("source"), F.sum("words").alias("source_size"))
+    sums = stored(rows.groupBy("grp", "span", "source").agg(F.sum("size").alias("words")), "sums")
+    sources = sums.groupBy("grp", "source").agg(F.sum("words").alias("source_size"))
     cuts = range_offsets(sums, "grp", "span", "words", "earlier").join(source_targets(sources, weights, share, most), "grp")
     order = Window.partitionBy("grp", "span").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, -1)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
@@ -70,7 +71,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
     if whole:
         last = F.when(F.col("rest") - F.col("before") >= F.col("size") / 2, F.col("size")).otherwise(0)
     return (
-        rows.join(cuts.drop("source", "words"), ["grp", "span"])
+        rows.drop("source").join(cuts.drop("source", "words"), ["grp", "span"])
         .withColumn("before", before)
         .withColumn("passes", passes)
         .withColumn("rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long"))

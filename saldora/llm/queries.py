@@ -27,7 +27,7 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
-    taken = mixing.mix(_table(spark, base, "documents").select("doc_id", "text", "source"))
+    taken = mixing.mix(_table(spark, base, "documents"), carry=("doc_id",))
     return taken.select("doc.doc_id", "size", "source_size", "target", "taken")
 
 
