@@ -52,7 +52,7 @@ class Blocks(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append((tuple(name for tag, name, _ in self.open if tag in BLOCKS and tag != "p"), text, self.linked))
+                self.blocks.append((("page", *(name for tag, name, _ in self.open if tag in BLOCKS and tag != "p")), text, self.linked))
             self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

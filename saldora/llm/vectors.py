@@ -186,7 +186,7 @@ def _compare_nodes(classes: DataFrame, threshold: float) -> DataFrame:
         alone = rows["p"][0] == rows["q"][0]
         rows = rows.sort_by([("first", "descending"), ("rep", "ascending")])
         units = matrix(rows["embedding"])
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        units = units / np.linalg.norm(units, axis=1, keepdims=True)
         nodes, copies = rows["rep"].to_numpy(), rows["copies"].to_numpy()
         cut = len(nodes) if alone else int(np.sum(rows["first"].to_numpy()))
         linked = np.zeros((len(nodes), len(nodes)), bool)
