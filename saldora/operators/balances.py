@@ -14,14 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldora.functions import dates as D
-from saldora.functions.keys import booking_order, order_date
 from saldora.sources.schemas import MONEY
 from saldora.sources.tables import registered_ibans
 
 
-def _latest_saldo() -> Column:
-    """Saldo of the row with the greatest (date, row_id) (apply to rows with a saldo)."""
-    return F.max_by(F.col("saldo"), booking_order())
+def latest_saldo(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys`` the saldo of the row with the greatest (date, row_id), and its date.
+
+    First the last row of each day, then the last day: both steps are hash
+    aggregates and work for any row id. Apply it to rows with a saldo.
+    """
+    days = rows.groupBy(*keys, "date").agg(F.max_by("saldo", "row_id").alias("saldo"))
+    return days.groupBy(*keys).agg(F.max_by("saldo", "date").alias("saldo"), F.max("date").alias("last_date"))
 
 
 def latest_balance(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -29,20 +33,17 @@ def latest_balance(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
 
     Copies of a row carry the same values, so no dedup is needed here.
     """
-    with_saldo = ledger.where(F.col("saldo").isNotNull())
-    last = with_saldo.groupBy(F.col("iban").alias("_iban")).agg(
-        _latest_saldo().alias("_saldo"), F.max(booking_order()).alias("_key"))
+    last = latest_saldo(ledger.where(F.col("saldo").isNotNull()), "iban").withColumnRenamed("iban", "_iban")
     registry = accounts.select("IBAN").dropDuplicates(["IBAN"])
     out = registry.join(last, registry["IBAN"] == last["_iban"], "left")
-    return out.select("IBAN", F.coalesce(F.col("_saldo"), F.lit(0).cast(MONEY)).alias("saldo"),
-                      order_date(F.col("_key")).alias("last_date"))
+    return out.select("IBAN", F.coalesce(F.col("saldo"), F.lit(0).cast(MONEY)).alias("saldo"), "last_date")
 
 
 def balances_of(ledger: DataFrame, ibans: DataFrame) -> DataFrame:
     """Latest balance of each ``iban`` in ``ibans`` (0 when it has no balance row)."""
-    last = ledger.where(F.col("saldo").isNotNull()).groupBy("iban").agg(_latest_saldo().alias("_saldo"))
+    last = latest_saldo(ledger.where(F.col("saldo").isNotNull()), "iban")
     return ibans.join(last, "iban", "left").select(
-        "iban", F.coalesce(F.col("_saldo"), F.lit(0).cast(MONEY)).alias("balance"))
+        "iban", F.coalesce(F.col("saldo"), F.lit(0).cast(MONEY)).alias("balance"))
 
 
 def month_end_balances(rows: DataFrame, as_of: str | dt.date) -> DataFrame:
@@ -58,7 +59,7 @@ def month_end_balances(rows: DataFrame, as_of: str | dt.date) -> DataFrame:
     last_month = D.month_start(as_of)
     first = rows.select(F.trunc(F.min("date"), "month")).scalar()
     known = rows.where((F.col("date") <= F.lit(as_of)) & F.col("saldo").isNotNull())
-    per_month = known.groupBy("iban", D.month_of("date").alias("month")).agg(_latest_saldo().alias("value"))
+    per_month = latest_saldo(known.withColumn("month", D.month_of("date")), "iban", "month").withColumnRenamed("saldo", "value")
     prev = F.lag("value", 1, 0).over(Window.partitionBy("iban").orderBy("month"))
     changes = per_month.withColumn("change", F.col("value") - prev).groupBy("month").agg(
         F.sum("change").alias("change"))
@@ -80,7 +81,7 @@ def daily_balance(rows: DataFrame, accounts: DataFrame, first_day: str | dt.date
     """
     first_day, last_day = D.as_date(first_day), D.as_date(last_day)
     known = rows.where(F.col("saldo").isNotNull() & (F.col("date") <= F.lit(last_day)))
-    seed = known.where(F.col("date") <= F.lit(first_day)).groupBy("iban").agg(_latest_saldo().alias("balance"))
+    seed = latest_saldo(known.where(F.col("date") <= F.lit(first_day)), "iban").select("iban", F.col("saldo").alias("balance"))
     start = registered_ibans(accounts).join(seed, "iban", "left").select(
         "iban", F.lit(first_day).alias("day"), F.coalesce(F.col("balance"), F.lit(0).cast(MONEY)).alias("balance"))
     moves = known.where(F.col("date") > F.lit(first_day)).join(registered_ibans(accounts), "iban", "left_semi")

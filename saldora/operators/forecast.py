@@ -343,8 +343,9 @@ def scenario_paths(scenarios: DataFrame, rules: DataFrame, oneoffs: DataFrame, i
         "name", "horizon", "pct_increase", "confidence", "include_one",
         F.add_months(first, F.col("horizon")).alias("_last"),
         F.explode(D.month_sequence(first, F.add_months(first, F.col("horizon")))).alias("month"))
-    j = spine.join(per_month, "month", "left").where(
-        F.col("_day1").isNull() | F.col("_day1") | (F.col("month") < F.col("_last")))
+    # Later events of a scenario's last month count nothing, but the month itself stays.
+    counts = F.col("_day1") | (F.col("month") < F.col("_last"))
+    j = spine.join(per_month, "month", "left").withColumns({c: F.when(counts, F.col(c)) for c in ("_s", "_b", "_o")})
     factor = 1 + F.col("pct_increase") / 100.0
     s = F.coalesce(F.col("_s"), F.lit(0.0)) + F.when(F.col("include_one"), F.coalesce(F.col("_o"), F.lit(0.0))
                                                      ).otherwise(F.lit(0.0))

@@ -80,9 +80,9 @@ def taxonomy_search(categories: DataFrame, group_re: str = "", category_re: str
     """Taxonomy rows whose group and category match case-insensitive regular expressions (search)."""
     out = categories
     if group_re:
-        out = out.where(F.col("group").rlike("(?i)" + group_re))
+        out = out.where(F.col("group").rlike("(?iu)" + group_re))
     if category_re:
-        out = out.where(F.col("category").rlike("(?i)" + category_re))
+        out = out.where(F.col("category").rlike("(?iu)" + category_re))
     return out.withColumn("ord", F.row_number().over(Window.orderBy("group", "category")))
 
 
@@ -157,8 +157,16 @@ def apply_plan_changes(table: DataFrame, changes: DataFrame, key: str, updatable
 
 
 def upsert_by_key(table: DataFrame, rows: DataFrame, key: str, deletes: DataFrame | None = None,
-                  stamp: tuple[str, dt.datetime] | None = None) -> DataFrame:
-    """Insert-or-replace ``rows`` by ``key`` and drop ``deletes``; optionally stamp a timestamp column."""
+                  stamp: tuple[str, dt.datetime] | None = None, order: str | None = None) -> DataFrame:
+    """Insert-or-replace ``rows`` by ``key`` and drop ``deletes``; optionally stamp a timestamp column.
+
+    Of rows that repeat a key, the one with the greatest ``order`` is stored, without ``order`` any one.
+    """
+    if order:
+        last = Window.partitionBy(key).orderBy(F.col(order).desc())
+        rows = rows.withColumn("_nth", F.row_number().over(last)).where("_nth = 1").drop("_nth")
+    else:
+        rows = rows.dropDuplicates([key])
     gone = rows.select(key)
     if deletes is not None:
         gone = gone.unionByName(deletes.select(key))

@@ -12,7 +12,7 @@ from saldora.operators import ingest, recurrence
 from saldora.session import ensure_checkpoint_dir, work_path
 from saldora.sources import bank_files
 from saldora.sources.sinks import append_ledger as _append
-from saldora.sources.sinks import conform_to_ledger, export_csv, write_snapshot
+from saldora.sources.sinks import conform_to_ledger, export_csv, location_exists, single_writer, write_snapshot
 from saldora.sources.tables import ledger_scan, read_ledger, read_table, table_path
 
 
@@ -43,7 +43,10 @@ def reconstruct_balance(spark: SparkSession, base: str) -> DataFrame:
     return ingest.reconstruct_balance(feed).select("delivery_id", "seq", "amount", "saldo")
 
 
-def _ledger(spark: SparkSession, base: str) -> DataFrame:
+def _ledger(spark: SparkSession, base: str, parts: str | None = None) -> DataFrame:
+    """The stored ledger, with what earlier imports appended to ``parts``."""
+    if parts and location_exists(spark, parts):
+        return read_table(spark, base, "bookings").unionByName(read_ledger(spark, parts))
     return read_table(spark, base, "bookings")
 
 
@@ -108,22 +111,30 @@ def plan_feed_import(spark: SparkSession, feed: DataFrame, ledger: DataFrame, vo
     return FeedImport(candidates, bounds, ingest.import_feed_rows(candidates, bounds, votes))
 
 
-def _feed_import(spark: SparkSession, base: str) -> FeedImport:
-    return plan_feed_import(spark, read_table(spark, base, "feed_records"), _ledger(spark, base),
+def _feed_import(spark: SparkSession, base: str, parts: str | None = None) -> FeedImport:
+    return plan_feed_import(spark, read_table(spark, base, "feed_records"), _ledger(spark, base, parts),
                             _votes(spark, base))
 
 
-def _persist_and_append(spark: SparkSession, rows: DataFrame, ledger_path: str | None, job: str) -> DataFrame:
-    """Write the new rows once, then append them to the ledger location; returns the written rows."""
-    folder = work_path(spark, job)
-    written = write_snapshot(conform_to_ledger(rows), f"{folder}/batch")
-    _append(written, ledger_path or f"{folder}/ledger-additions")
+def _persist_and_append(run: FeedImport | StatementImport, folder: str, ledger_path: str) -> DataFrame:
+    """Write the new rows and the run's report once, then append the rows to the ledger location; returns the written rows."""
+    written = write_snapshot(conform_to_ledger(run.rows), f"{folder}/batch")
+    write_snapshot(run.summary(), f"{folder}/summary")
+    _append(written, ledger_path)
     return written
 
 
-def import_feed_batch(spark: SparkSession, base: str, ledger_path: str | None = None) -> DataFrame:
-    """New ledger rows from all landed feed deliveries, appended to ``ledger_path``."""
-    return _persist_and_append(spark, _feed_import(spark, base).rows, ledger_path, "feed-import")
+def import_feed_batch(spark: SparkSession, base: str, ledger_path: str | None = None, report_dir: str | None = None) -> DataFrame:
+    """New ledger rows from all landed feed deliveries, appended to ``ledger_path``.
+
+    Rows that earlier runs appended there count as stored, so a repeated run adds
+    nothing. ``report_dir`` gets the new rows (``batch``) and, per delivery, the rows read,
+    set aside, dropped and added (``summary``).
+    """
+    folder = report_dir or work_path(spark, "feed-import")
+    ledger_path = ledger_path or f"{folder}/ledger-additions"
+    with single_writer(spark, ledger_path):
+        return _persist_and_append(_feed_import(spark, base, ledger_path), folder, ledger_path)
 
 
 def export_import_preview(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -191,11 +202,17 @@ def plan_statement_import(spark: SparkSession, files: DataFrame, ledger: DataFra
     return StatementImport(files, candidates, ingest.import_statement_rows(candidates, bounds, votes))
 
 
-def import_csv_statements(spark: SparkSession, base: str, ledger_path: str | None = None) -> DataFrame:
-    """New ledger rows from all uploaded statement files, appended to ``ledger_path``."""
-    run = plan_statement_import(spark, read_table(spark, base, "statement_files"), _ledger(spark, base),
-                                _votes(spark, base))
-    return _persist_and_append(spark, run.rows, ledger_path, "statement-import")
+def import_csv_statements(spark: SparkSession, base: str, ledger_path: str | None = None, report_dir: str | None = None) -> DataFrame:
+    """New ledger rows from all uploaded statement files, appended to ``ledger_path``.
+
+    Works as :func:`import_feed_batch`; ``report_dir`` also lists files without a header (``rejected``).
+    """
+    folder = report_dir or work_path(spark, "statement-import")
+    ledger_path = ledger_path or f"{folder}/ledger-additions"
+    with single_writer(spark, ledger_path):
+        run = plan_statement_import(spark, read_table(spark, base, "statement_files"), _ledger(spark, base, ledger_path), _votes(spark, base))
+        write_snapshot(run.rejected(), f"{folder}/rejected")
+        return _persist_and_append(run, folder, ledger_path)
 
 
 def import_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Bank inputs: landed feed records and uploaded statement files.
 
-Statement files are stored whole, one row per file. Parsing stays in Spark:
-decode (UTF-8 when valid, else Latin-1), split into physical lines, rejoin
-lines into records by running quote parity (a quoted field may hold a line
-break), find the ``Buchung;`` header, map columns by header name and parse
-each record with ``from_csv``. Parallelism is across files and lines.
+Statement files are stored whole, one row per file, and parsed within that row
+by built-in functions: decode (UTF-8 when valid, else Latin-1), split into
+lines, find the ``Buchung;`` header line, cut the lines below it into records
+(a quoted field may hold a line break) and map fields by header name. Only the
+finished records become rows, so no step shuffles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldora.functions.money import feed_amount, german_number
@@ -26,10 +26,12 @@ STATEMENT_HEADER = {
 }
 STATEMENT_FIELDS = ["booking_date", "entry_date", "applicant_name", "posting_text", "purpose", "saldo", "amount"]
 HEADER_PREFIX = "Buchung;"
-#: Most columns a statement record may have; later ones are ignored.
-MAX_FIELDS = 24
-_CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_RECORD_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
+#: A quoted part, and a field: quotes count only at its start, and an unclosed one is plain text.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}[^;\n]*+|[^;\n]*+)'
+#: Stands between a line's number and its text while records are cut.
+_MARK = "\x01"
+_RECORD = rf'(?:^|(?<=\n))\d++{_MARK}{_FIELD}(?:;{_FIELD})*+'
 
 FEED_COLUMNS = ["delivery_id", "seq", "iban", "fetched_at", "date", "entry_date", "guessed_entry_date", "amount",
                 "applicant_name", "applicant_iban", "bank_reference", "end_to_end_reference", "purpose",
@@ -55,42 +57,42 @@ def _lstrip(col: Column) -> Column:
     return F.regexp_replace(col, "^" + WHITESPACE + "+", "")
 
 
+def _fields(record: Column) -> Column:
+    """Fields of one record, unquoted."""
+    def plain(field: Column) -> Column:
+        inner = F.replace(F.regexp_extract(field, rf'^"((?:[^"]++|"")*+)"', 1), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(f"^{_QUOTED}"), F.concat(inner, F.regexp_replace(field, f"^{_QUOTED}", ""))).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(f";({_FIELD})"), F.lit(1)), plain)
+
+
+def statement_lines(files: DataFrame) -> DataFrame:
+    """Each file with its ``lines`` and the place of its header line, ``header_line`` (0 without one)."""
+    lines = files.withColumn("lines", F.split(decode_text(F.col("content")), "\r?\n", -1)).drop("content")
+    is_header = F.transform("lines", lambda line: _lstrip(line).startswith(HEADER_PREFIX))
+    return lines.withColumn("header_line", F.coalesce(F.array_position(is_header, True), F.lit(0)).cast("int"))
+
+
 def statement_records(files: DataFrame) -> DataFrame:
-    """Logical records of each file: ``file_id, iban, line_no, text``.
+    """Records below each file's header: ``file_id, iban, header, line_no, fields``.
 
-    ``line_no`` is the 1-based physical line where the record starts. A
-    record continues while its double quotes are unbalanced; continuation
+    ``line_no`` is the 1-based line where the record starts; its continuation
     lines are joined with LF.
     """
-    lines = files.select("file_id", "iban", F.posexplode(F.split(decode_text(F.col("content")), "\r?\n")).alias(
-        "_pos", "line"))
-    lines = lines.withColumn("line_no", (F.col("_pos") + 1).cast("int")).drop("_pos")
-    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    by_file = Window.partitionBy("file_id").orderBy("line_no")
-    before = F.coalesce(F.sum(quotes).over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    lines = lines.withColumn("_starts", before % 2 == 0)
-    lines = lines.withColumn("_record", F.max(F.when(F.col("_starts"), F.col("line_no"))).over(
-        by_file.rowsBetween(Window.unboundedPreceding, 0)))
-    records = lines.groupBy("file_id", "iban", "_record").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
-    return records.select("file_id", "iban", F.col("_record").alias("line_no"),
-                          F.array_join(F.transform("_lines", lambda x: x["line"]), "\n").alias("text"))
-
-
-def statement_headers(records: DataFrame) -> DataFrame:
-    """Each file's header record: ``file_id, header_line, header`` (array of names)."""
-    heads = records.where(_lstrip(F.col("text")).startswith(HEADER_PREFIX))
-    first = heads.groupBy("file_id").agg(F.min_by(F.struct("line_no", "text"), "line_no").alias("_h"))
-    parsed = F.from_csv(_lstrip(F.col("_h.text")), _RECORD_SCHEMA, _CSV_OPTIONS)
-    names = F.array(*[F.trim(parsed[f"c{i}"]) for i in range(MAX_FIELDS)])
-    return first.select("file_id", F.col("_h.line_no").alias("header_line"), names.alias("header"))
+    known = statement_lines(files).where("header_line > 0")
+    numbered = F.transform("lines", lambda line, i: F.concat((i + 1).cast("string"), F.lit(_MARK), line))
+    body = F.array_join(F.slice(numbered, F.col("header_line") + 1, F.size("lines")), "\n")
+    header = F.transform(_fields(_lstrip(F.element_at("lines", F.col("header_line")))), F.trim)
+    records = known.select("file_id", "iban", header.alias("header"), F.explode(F.regexp_extract_all(body, F.lit(_RECORD), F.lit(0))).alias("record"))
+    text = F.regexp_replace(F.regexp_replace("record", rf"\n\d+{_MARK}", "\n"), rf"^\d+{_MARK}", "")
+    # The generator keeps Spark from splitting the record again for every field that is looked up.
+    return records.select("file_id", "iban", "header", F.substring_index("record", _MARK, 1).cast("int").alias("line_no"),
+                          F.explode(F.array(_fields(text))).alias("fields"))
 
 
 def rejected_statement_files(files: DataFrame) -> DataFrame:
     """Files without a ``Buchung;`` header line: ``file_id, iban, file_name, reason``."""
-    headers = statement_headers(statement_records(files.select("file_id", "iban", "content")))
-    return files.join(headers, "file_id", "left_anti").select(
-        "file_id", "iban", "file_name", F.lit("no header").alias("reason"))
+    return statement_lines(files).where("header_line = 0").select("file_id", "iban", "file_name", F.lit("no header").alias("reason"))
 
 
 def _german_date(col: Column) -> Column:
@@ -104,20 +106,11 @@ def parse_bank_statements(files: DataFrame) -> DataFrame:
     Columns map by header name; footers and rows without a valid booking date
     or amount are dropped. Files without a header yield no rows.
     """
-    records = statement_records(files.select("file_id", "iban", "content"))
-    headers = statement_headers(records)
-    body = records.join(headers, "file_id").where(F.col("line_no") > F.col("header_line"))
-    # `inline` of a one-element array turns the parsed struct into columns in a
-    # generator, so each record is parsed once; a plain projection would be
-    # inlined into every conditional field lookup below and parse the record
-    # again for each.
-    body = body.select("file_id", "line_no", "iban", "header",
-                       F.inline(F.array(F.from_csv(F.col("text"), _RECORD_SCHEMA, _CSV_OPTIONS))))
-    body = body.withColumn("_v", F.array(*[F.col(f"c{i}") for i in range(MAX_FIELDS)]))
+    body = statement_records(files.select("file_id", "iban", "content"))
 
     def field(name: str) -> Column:
         pos = F.array_position(F.col("header"), F.lit(name))
-        value = F.when(pos > 0, F.get(F.col("_v"), (pos - 1).cast("int")))
+        value = F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int")))
         return F.when(value != "", value)
 
     parse = {"booking_date": _german_date, "entry_date": _german_date, "saldo": german_number,
