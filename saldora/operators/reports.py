@@ -79,11 +79,11 @@ def monthly_income_expense(rows: DataFrame, spine: DataFrame, by: Sequence[str]
     return out.withColumns({"income": _money(F.col("income")), "expense_abs": _money(F.col("expense_abs"))})
 
 
-def cashflow_kpis(rows: DataFrame, last_month: dt.date, by: Sequence[str] = ()) -> DataFrame:
+def cashflow_kpis(rows: DataFrame, last_month: dt.date, by: Sequence[str] = (), first_month: Column | None = None) -> DataFrame:
     """Headline figures over ``rows`` (already limited to the report's end), per ``by`` group.
 
-    Monthly means divide by every month from the first month holding a row
-    through ``last_month``, empty months included.
+    Monthly means divide by every month from ``first_month``, or else the first
+    month holding a row, through ``last_month``, empty months included.
     """
     a = F.col("amount")
     agg = rows.groupBy(*by).agg(
@@ -94,7 +94,7 @@ def cashflow_kpis(rows: DataFrame, last_month: dt.date, by: Sequence[str] = ())
         F.min("date").alias("_first"),
     )
     n_months = F.coalesce(
-        (F.months_between(F.lit(last_month), F.trunc("_first", "month")) + 1).cast("int"), F.lit(0))
+        (F.months_between(F.lit(last_month), F.trunc("_first", "month") if first_month is None else first_month) + 1).cast("int"), F.lit(0))
     income = _money(F.col("income"))
     expense = _money(F.col("expense"))
     net = _money(F.col("income") + F.col("expense"))

@@ -33,6 +33,22 @@ def _long(df: DataFrame, section: str, item: Column | str, dim1: Column | None,
         value.cast("double").alias("value"))
 
 
+def _cells(df: DataFrame, cells: list[tuple[Column, Column, str]]) -> DataFrame:
+    """One output row per (section, item, value column) of each row, from a single pass."""
+    none = F.lit(None).cast("string")
+    return df.select(F.inline(F.array(*[
+        F.struct(section.alias("section"), item.alias("item"), none.alias("dim1"), none.alias("dim2"), F.col(value).cast("double").alias("value"))
+        for section, item, value in cells])))
+
+
+def _items(df: DataFrame, section: str, values: dict[str, str]) -> DataFrame:
+    return _cells(df, [(F.lit(section), F.lit(item), value) for item, value in values.items()])
+
+
+def _sections(df: DataFrame, item: Column, values: dict[str, str]) -> DataFrame:
+    return _cells(df, [(F.lit(section), item, value) for section, value in values.items()])
+
+
 def dashboard_report(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF,
                      drill: dict[str, str] | None = None) -> DataFrame:
     """All KPIs and chart tables of the report page for one selection.
@@ -55,31 +71,22 @@ def dashboard_report(spark: SparkSession, base: str, as_of: str | dt.date = AS_O
     spine = reports.month_spine(spark, first, last)
     flows = view.where(F.col("amount").isNotNull())
 
-    kpi = reports.cashflow_kpis(flows, last)
+    kpi = reports.cashflow_kpis(flows, last, first_month=first)
     raw = only_registered(ledger.select("iban", "row_id", "date", "saldo"), accounts).join(
         filters.giro_ibans(accounts), "iban", "left_semi")
     giro = filters.giro_ibans(accounts)
     month_end = balances.balances_of(raw.where(F.col("date") <= F.lit(as_of)), giro).agg(
         F.coalesce(F.sum("balance"), F.lit(0)).alias("balance"))
-    kpis = (
-        _long(kpi, "kpi", "income", None, None, F.col("income"))
-        .unionByName(_long(kpi, "kpi", "expense", None, None, F.col("expense")))
-        .unionByName(_long(kpi, "kpi", "net", None, None, F.col("net")))
-        .unionByName(_long(kpi, "kpi", "savings_rate", None, None, F.col("savings_rate")))
-        .unionByName(_long(kpi, "kpi", "avg_income", None, None, F.col("avg_income")))
-        .unionByName(_long(kpi, "kpi", "avg_expense", None, None, F.col("avg_expense")))
-        .unionByName(_long(month_end, "kpi", "balance", None, None, F.col("balance"))))
-
-    net = reports.rolling_mean(reports.monthly_net(flows, spine), "net", 3, "net_avg3")
-    ym = D.year_month("month")
-    inc = reports.monthly_income_expense(flows, spine)
+    kpis = _items(kpi, "kpi", {c: c for c in ("income", "expense", "net", "savings_rate", "avg_income", "avg_expense")}).unionByName(
+        _long(month_end, "kpi", "balance", None, None, F.col("balance")))
+
+    months = reports.monthly_income_expense(flows, spine).withColumn("net", F.col("income") - F.col("expense_abs"))
+    months = reports.rolling_mean(months, "net", 3, "net_avg3")
     charts = [
-        _long(net, "monthly_net", ym, None, None, F.col("net")),
-        _long(net, "monthly_net_avg3", ym, None, None, F.col("net_avg3")),
+        _sections(months, D.year_month("month"), {"monthly_net": "net", "monthly_net_avg3": "net_avg3", "monthly_income": "income",
+                                                  "monthly_expense": "expense_abs"}),
         _long(reports.context_relation_net(flows), "context_relation_net", "net", F.col("context"),
               F.col("relation"), F.col("net")),
-        _long(inc, "monthly_income", ym, None, None, F.col("income")),
-        _long(inc, "monthly_expense", ym, None, None, F.col("expense_abs")),
         _long(reports.expense_hierarchy(flows), "expense_hierarchy", F.col("level"), F.col("group"),
               F.col("category"), F.col("expense")),
         _long(reports.top_expense(flows, "category", 10), "top_categories",

@@ -25,3 +25,10 @@ def test_drill_down_narrows_every_section(spark, sf_dir):
     assert _kpi(full, "expense") <= _kpi(drilled, "expense")
     groups = drilled.where(F.col("section") == "expense_hierarchy").where(F.col("item") == "group")
     assert {r.dim1 for r in groups.collect()} <= {"Lebensmittel"}
+
+
+def test_means_divide_by_all_months_of_the_range(spark, sf_dir):
+    one_month = dashboard.dashboard_report(spark, sf_dir, drill={"year_month": "2026-05"})
+    months = one_month.where("section = 'monthly_net'").count()
+    assert months > 1
+    assert abs(_kpi(one_month, "avg_income") * months - _kpi(one_month, "income")) < 0.01
