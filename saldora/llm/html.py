@@ -145,6 +145,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     host = split_url(F.col("url"))[0]
     votes = pages.select(host.alias("host"), vote("html").alias("path")).groupBy("host", "path").agg(F.count("*").alias("n"))
-    winners = votes.filter("path is not null").groupBy("host").agg(F.max(F.struct("n", "path"))["path"].alias("path"))
+    # A filter on the path would run the parser a second time below the count.
+    winners = votes.groupBy("host").agg(F.max(F.when(F.col("path").isNotNull(), F.struct("n", "path")))["path"].alias("path"))
     rows = pages.select("page_id", "url", "html", host.alias("host")).join(stored(winners, "paths"), "host", "left")
     return rows.select("page_id", "url", read("html", "path").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
