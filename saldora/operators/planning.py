@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,3 +84,28 @@ def average_to_rule(averages: DataFrame, rules: DataFrame, as_of: str | dt.date,
         F.lit(float(variability)).alias("variability"), F.lit(f"Ø über {months} Monate").alias("note"))
     out = _next_ids(out, max_id, ["group", "category"])
     return out.select(*RECURRING_COLUMNS)
+
+
+def budget_check(rules: DataFrame, rows: DataFrame, months: int) -> DataFrame:
+    """Each rule's planned amount beside the monthly average booked under its labels.
+
+    A rule restricts its group and whichever of category, relation, context and
+    account it names. Bookings are summed once per label combination and then
+    for every subset of those columns, so each rule finds its total by one equi-join,
+    however many bookings match it.
+    """
+    optional = ["category", "relation", "context", "iban"]
+    subsets = [["group", *kept] for n in range(len(optional) + 1) for kept in combinations(optional, n)]
+    sums = rows.groupBy("group", *optional).agg(F.sum("amount").alias("total"))
+    totals = sums.groupingSets([[F.col(c) for c in kept] for kept in subsets], *[F.col(c) for c in ("group", *optional)]).agg(
+        F.grouping_id().alias("open"), F.sum("total").alias("total"))
+    blank = {c: F.col(c).isNull() | (F.col(c) == "") for c in optional}
+    named = rules.select(
+        "forecast_id", F.col("amount").alias("planned"), F.col("group").alias("_group"),
+        sum((F.when(blank[c], 2 ** (3 - k)).otherwise(0) for k, c in enumerate(optional)), F.lit(0)).cast("long").alias("_open"),
+        *[F.when(~blank[c], F.col(c)).alias(f"_{c}") for c in optional])
+    match = (F.col("group") == F.col("_group")) & (F.col("open") == F.col("_open"))
+    for c in optional:
+        match = match & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    average = F.coalesce(F.round(F.col("total") / months, 2), F.lit(0)).cast(MONEY)
+    return named.join(totals, match, "left").select("forecast_id", "planned", average.alias("average"), (average - F.col("planned")).cast(MONEY).alias("difference"))

@@ -138,6 +138,30 @@ WITH {_DETECTED}
 SELECT * FROM detected
 """
 
+def monthly_budget_check(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, months: int = 6) -> DataFrame:
+    """Planned amounts of active monthly rules against the last months' bookings, to find outdated budgets."""
+    rules = read_table(spark, base, "recurring").where(
+        "status = 'aktiv' AND interval_type = 'monatlich' AND interval_num = 1 AND `group` <> ''")
+    since = D.add_months(D.month_start(as_of), 1 - months)
+    rows = ledger_scan(spark, base, ["date", "amount", "group", "category", "relation", "context"],
+                       where=D.booked_between(since, None) & (~F.col("special")) & F.col("group").isNotNull() & F.col("amount").isNotNull())
+    return planning.budget_check(rules, rows, months)
+
+
+MONTHLY_BUDGET_CHECK_SQL = """
+WITH rows AS (SELECT DISTINCT iban, row_id, amount, "group", category, relation, context FROM bookings
+              WHERE iban IN (SELECT IBAN FROM accounts) AND date >= DATE '2026-01-01' AND special = false)
+SELECT r.forecast_id, r.amount AS planned,
+       CAST(round(coalesce(sum(b.amount), 0) / 6.0, 2) AS DECIMAL(18,2)) AS average,
+       CAST(round(coalesce(sum(b.amount), 0) / 6.0, 2) AS DECIMAL(18,2)) - r.amount AS difference
+FROM recurring r LEFT JOIN rows b ON b."group" = r."group"
+  AND (coalesce(r.category, '') = '' OR b.category = r.category) AND (coalesce(r.relation, '') = '' OR b.relation = r.relation)
+  AND (coalesce(r.context, '') = '' OR b.context = r.context) AND (coalesce(r.iban, '') = '' OR b.iban = r.iban)
+WHERE r.status = 'aktiv' AND r.interval_type = 'monatlich' AND r.interval_num = 1 AND r."group" <> ''
+GROUP BY r.forecast_id, r.amount
+"""
+
+
 NEW_SUGGESTIONS_SQL = f"""
 WITH {_DETECTED}
 SELECT * FROM detected d
