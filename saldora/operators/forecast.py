@@ -1,10 +1,10 @@
 """Balance forecast: what-if pricing, events, monthly path, KPIs, scenarios, backtest.
 
-The forecast is a table job: rules are expanded into dated occurrences
-(:mod:`saldora.operators.schedule`), priced with uplift, inflation and an
-uncertainty band, unioned with one-off plans, and summed per month. Running
-balances are sums over the short month series, or, for the per-event ledger,
-per-day offsets plus a running sum within each day.
+The forecast is a table job: rules are priced, expanded into dated occurrences
+(:mod:`saldora.operators.schedule`) with inflation and an uncertainty band,
+unioned with one-off plans, and summed per month. Running balances are sums
+over the short month series, or, for the per-event ledger, over sorted ranges
+of events.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from saldora.functions import dates as D
 from saldora.functions.labels import NO_LABEL, OTHER, blank_to
 from saldora.operators.balances import balances_of
-from saldora.operators.ordering import ordered_position
+from saldora.operators.ordering import numbered
 from saldora.operators.schedule import expand_schedule
 from saldora.sources.schemas import MONEY
 from saldora.sources.tables import registered_ibans
@@ -27,8 +27,6 @@ ACTIVE = "aktiv"
 RECURRING_SOURCE = "wiederkehrend"
 ONEOFF_SOURCE = "einmalig"
 DAYS_PER_YEAR = 365.25
-#: Item ids per event-ledger bucket.
-EVENT_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -98,6 +96,18 @@ def _labels(df: DataFrame, keep_relation: bool) -> DataFrame:
     return df.withColumns(cols)
 
 
+def with_rates(rules: DataFrame, inflation: DataFrame) -> DataFrame:
+    """Adds the annual inflation rate of each rule's raw group as ``annual_pct`` (NULL without one)."""
+    rates = inflation.select(F.col("group").alias("_g"), "annual_pct")
+    return rules.join(rates, rules["group"] == rates["_g"], "left").drop("_g")
+
+
+def price_factor(as_of: dt.date) -> Column:
+    """What inflation multiplies an amount by from ``as_of`` until ``date``; earlier dates keep the amount."""
+    years = F.greatest(F.lit(0.0), F.datediff(F.col("date"), F.lit(as_of)) / F.lit(DAYS_PER_YEAR))
+    return F.pow(1 + F.coalesce(F.col("annual_pct"), F.lit(0.0)) / 100.0, years)
+
+
 EVENT_COLUMNS = ["source", "item_id", "date", "amount", "lower", "upper", "applicant", "group", "category",
                  "relation", "context", "iban", "year_month"]
 
@@ -110,20 +120,13 @@ def rule_events(rules: DataFrame, inflation: DataFrame, params: ForecastParams,
     rate looked up by the rule's raw group (0 without a row); the band is
     ``amount +/- |amount| * variability/100 * confidence``.
     """
-    active = rules.where(F.col("status") == ACTIVE)
-    items = active.select(F.lit(RECURRING_SOURCE).alias("source"), F.col("forecast_id").alias("item_id"), "amount")
-    priced = apply_what_if(items, params.pct_increase, overrides, excluded).select(
-        "item_id", "base_amount")
-    sched = expand_schedule(active.drop("amount"), params.first_month, params.last_month)
-    ev = sched.join(priced, sched["forecast_id"] == priced["item_id"], "inner")
-    rates = inflation.select(F.col("group").alias("_g"), F.col("annual_pct"))
-    ev = ev.join(rates, ev["group"] == rates["_g"], "left")
-    years = F.greatest(F.lit(0.0), F.datediff(F.col("date"), F.lit(params.as_of)) / F.lit(DAYS_PER_YEAR))
-    amount = F.col("base_amount") * F.pow(1 + F.coalesce(F.col("annual_pct"), F.lit(0.0)) / 100.0, years)
-    ev = ev.withColumn("amount", amount)
+    active = rules.where(F.col("status") == ACTIVE).withColumns(
+        {"source": F.lit(RECURRING_SOURCE), "item_id": F.col("forecast_id")})
+    priced = with_rates(apply_what_if(active, params.pct_increase, overrides, excluded), inflation)
+    ev = expand_schedule(priced, params.first_month, params.last_month)
+    ev = ev.withColumn("amount", F.col("base_amount") * price_factor(params.as_of))
     spread = F.abs(F.col("amount")) * F.col("variability") / 100.0 * F.lit(float(params.confidence))
-    ev = ev.withColumns({"lower": F.col("amount") - spread, "upper": F.col("amount") + spread,
-                         "source": F.lit(RECURRING_SOURCE)})
+    ev = ev.withColumns({"lower": F.col("amount") - spread, "upper": F.col("amount") + spread})
     return _labels(ev, keep_relation=True).withColumn("year_month", D.year_month("date")).select(*EVENT_COLUMNS)
 
 
@@ -131,13 +134,9 @@ def oneoff_events(oneoffs: DataFrame, params: ForecastParams, overrides: DataFra
                   excluded: DataFrame | None = None) -> DataFrame:
     """One-offs dated inside the window: uplift and overrides apply, no inflation, no band."""
     inside = oneoffs.where(F.col("event_date").between(F.lit(params.first_month), F.lit(params.last_month)))
-    items = inside.select(F.lit(ONEOFF_SOURCE).alias("source"), F.col("oneoff_id").alias("item_id"), "amount")
-    priced = apply_what_if(items, params.pct_increase, overrides, excluded).select("item_id", "base_amount")
-    ev = inside.join(priced, inside["oneoff_id"] == priced["item_id"], "inner")
-    ev = ev.select("item_id", F.col("event_date").alias("date"), F.col("base_amount").alias("amount"),
-                   F.col("base_amount").alias("lower"), F.col("base_amount").alias("upper"),
-                   "applicant", "group", "category", "relation", "context", "iban",
-                   F.lit(ONEOFF_SOURCE).alias("source"))
+    inside = inside.withColumns({"source": F.lit(ONEOFF_SOURCE), "item_id": F.col("oneoff_id"), "date": F.col("event_date")})
+    ev = apply_what_if(inside, params.pct_increase, overrides, excluded).withColumns(
+        {c: F.col("base_amount") for c in ("amount", "lower", "upper")})
     return _labels(ev, keep_relation=False).withColumn("year_month", D.year_month("date")).select(*EVENT_COLUMNS)
 
 
@@ -185,23 +184,53 @@ def opening_total(opening: DataFrame) -> Column:
     return opening.where(F.col("iban").isNull()).select(F.col("balance").cast("double")).scalar()
 
 
-def forecast_monthly(events: DataFrame, opening: Column, params: ForecastParams) -> DataFrame:
-    """Per month of the window: income, expense, net with band, and the balance paths."""
+MONTH_SUMS = ["income", "expense", "net", "net_lower", "net_upper"]
+
+
+def month_sums(events: DataFrame, *by: str) -> DataFrame:
+    """Income, expense and net with its band per ``by`` columns and month with events."""
     a = F.col("amount")
-    agg = events.groupBy(F.trunc("date", "month").alias("month")).agg(
+    return events.groupBy(*by, F.trunc("date", "month").alias("month")).agg(
         F.sum(F.when(a > 0, a)).alias("income"), F.sum(F.when(a < 0, a)).alias("expense"),
         F.sum(a).alias("net"), F.sum("lower").alias("net_lower"), F.sum("upper").alias("net_upper"))
+
+
+def forecast_monthly(events: DataFrame, opening: Column, params: ForecastParams) -> DataFrame:
+    """Per month of the window: income, expense, net with band, and the balance paths."""
     spine = events.sparkSession.range(1).select(F.explode(D.month_sequence(
         F.lit(params.first_month), F.lit(params.last_month))).alias("month"))
-    vals = ["income", "expense", "net", "net_lower", "net_upper"]
-    m = spine.join(agg, "month", "left").withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in vals})
+    m = spine.join(month_sums(events), "month", "left").withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in MONTH_SUMS})
     upto = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     m = m.withColumns({
         "saldo": opening + F.sum("net").over(upto),
         "saldo_lower": opening + F.sum("net_lower").over(upto),
         "saldo_upper": opening + F.sum("net_upper").over(upto),
     })
-    return m.select(D.year_month("month").alias("year_month"), *vals, "saldo", "saldo_lower", "saldo_upper")
+    return m.select(D.year_month("month").alias("year_month"), *MONTH_SUMS, "saldo", "saldo_lower", "saldo_upper")
+
+
+def owner_forecast(events: DataFrame, rules: DataFrame, oneoffs: DataFrame, balances: DataFrame, accounts: DataFrame,
+                   params: ForecastParams) -> DataFrame:
+    """The monthly forecast of every account owner (``Person``) with a plan, from the plans on their accounts.
+
+    Plans without a registered account belong to the owner NULL, who starts at 0. ``balances`` has
+    ``iban, balance``. Opening balances enter as a value of the first month, so one running sum per
+    owner over the short month series gives the paths.
+    """
+    owners = accounts.select(F.col("IBAN").alias("iban"), "Person").dropDuplicates(["iban"])
+    named = rules.where(F.col("status") == ACTIVE).select("iban").unionByName(oneoffs.select("iban")).distinct()
+    openings = named.join(owners, "iban", "left").join(balances, "iban", "left").groupBy("Person").agg(
+        F.coalesce(F.sum("balance"), F.lit(0)).cast("double").alias("_opening"))
+    zeros = openings.select("Person", "_opening", F.explode(D.month_sequence(
+        F.lit(params.first_month), F.lit(params.last_month))).alias("month"))
+    zeros = zeros.select("Person", "month", *[F.lit(0.0).alias(c) for c in MONTH_SUMS],
+                         F.when(F.col("month") == F.lit(params.first_month), F.col("_opening")).otherwise(0.0).alias("_opening"))
+    sums = month_sums(events.join(owners, "iban", "left"), "Person").withColumn("_opening", F.lit(0.0))
+    monthly = zeros.unionByName(sums).groupBy("Person", "month").agg(*[F.sum(c).alias(c) for c in (*MONTH_SUMS, "_opening")])
+    upto = Window.partitionBy("Person").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.select("Person", D.year_month("month").alias("year_month"), "income", "expense", "net", *[
+        F.sum(F.col("_opening") + F.col(net)).over(upto).alias(saldo)
+        for net, saldo in (("net", "saldo"), ("net_lower", "saldo_lower"), ("net_upper", "saldo_upper"))])
 
 
 def forecast_kpis(monthly: DataFrame, opening: Column) -> DataFrame:
@@ -229,11 +258,7 @@ def forecast_income_sources(events: DataFrame, n_months: int) -> DataFrame:
     """Mean monthly income per payer, smallest first (``ord``)."""
     inc = events.where((F.col("amount") > 0) & F.col("applicant").isNotNull()).groupBy("applicant").agg(
         (F.sum("amount") / F.lit(float(n_months))).alias("monthly_income"))
-    # Buckets of a quarter power of two: monotone in the income, so bucket
-    # offsets plus a numbering within each bucket give the global rank.
-    inc = inc.withColumn("_b", F.floor(F.log2("monthly_income") * 4))
-    out = ordered_position(inc, bucket_keys=["_b"], bucket_order=[F.col("_b")],
-                           within_order=[F.col("monthly_income"), F.col("applicant")], name="ord")
+    out = numbered(inc, ["monthly_income", "applicant"], name="ord")
     return out.select("applicant", "monthly_income", F.col("ord").cast("int").alias("ord"))
 
 
@@ -249,40 +274,11 @@ def forecast_context_matrix(events: DataFrame, n_months: int) -> DataFrame:
 
 
 def forecast_event_ledger(events: DataFrame, opening: Column) -> DataFrame:
-    """Events in (date, source, item_id) order with running expected, lower and upper balance.
-
-    Events fall into buckets (date, source, block of item ids), all monotone
-    in the order. Positions and running sums are the totals of all earlier
-    buckets (a running sum over the small bucket table) plus a running sum
-    within the bucket, so no single task sorts all events.
-    """
-    bucket = ["date", "source", "_blk"]
-    ev = events.withColumn("_blk", F.floor(F.col("item_id") / EVENT_BLOCK))
-    counts = ev.groupBy(*bucket).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_a"), F.sum("lower").alias("_l"),
-        F.sum("upper").alias("_u"))
-    before = Window.orderBy(*bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *[F.col(c).alias(f"_o{c}") for c in bucket],
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pn"),
-        F.coalesce(F.sum("_a").over(before), F.lit(0.0)).alias("_pa"),
-        F.coalesce(F.sum("_l").over(before), F.lit(0.0)).alias("_pl"),
-        F.coalesce(F.sum("_u").over(before), F.lit(0.0)).alias("_pu"))
-    within = Window.partitionBy(*bucket).orderBy("item_id")
-    upto = within.rowsBetween(Window.unboundedPreceding, 0)
-    ranked = ev.select(
-        "source", "item_id", "date", "amount", "_blk",
-        F.row_number().over(within).alias("_rn"),
-        F.sum("amount").over(upto).alias("_ra"), F.sum("lower").over(upto).alias("_rl"),
-        F.sum("upper").over(upto).alias("_ru"))
-    cond = ((ranked["date"] == offsets["_odate"]) & (ranked["source"] == offsets["_osource"])
-            & (ranked["_blk"] == offsets["_o_blk"]))
-    out = ranked.join(offsets, cond)
-    return out.select(
-        (F.col("_pn") + F.col("_rn")).cast("long").alias("position"), "source", "item_id", "date", "amount",
-        (opening + F.col("_pa") + F.col("_ra")).alias("balance"),
-        (opening + F.col("_pl") + F.col("_rl")).alias("balance_lower"),
-        (opening + F.col("_pu") + F.col("_ru")).alias("balance_upper"))
+    """Events in (date, source, item_id) order with running expected, lower and upper balance."""
+    running = {"amount": "balance", "lower": "balance_lower", "upper": "balance_upper"}
+    out = numbered(events.select("source", "item_id", "date", *running), ["date", "source", "item_id"], totals=running)
+    return out.select("position", "source", "item_id", "date", "amount",
+                      *[(opening + F.col(c)).alias(c) for c in running.values()])
 
 
 def backtest(rules: DataFrame, ledger: DataFrame, as_of: str | dt.date, months_back: int = 6,
@@ -365,4 +361,4 @@ def scenario_paths(scenarios: DataFrame, rules: DataFrame, oneoffs: DataFrame, i
 __all__ = ["ForecastParams", "apply_what_if", "backtest", "backtest_totals", "forecast_context_matrix",
            "forecast_event_ledger", "forecast_events", "forecast_group_expense", "forecast_income_sources",
            "forecast_kpis", "forecast_monthly", "inflation_by_group", "liquidity_warnings", "oneoff_events",
-           "opening_balance", "opening_total", "plan_items", "rule_events", "scenario_paths"]
+           "opening_balance", "opening_total", "owner_forecast", "plan_items", "rule_events", "scenario_paths"]

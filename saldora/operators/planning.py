@@ -3,34 +3,33 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldora.functions.labels import DEFAULT_CONTEXT, DEFAULT_RELATION
-from saldora.operators.ordering import ordered_position
+from saldora.operators.ordering import numbered
 from saldora.sources.schemas import MONEY, RECURRING_COLUMNS, SCENARIO_PARAMS
 
 #: Scenario parameter defaults for keys a saved scenario leaves out.
 SCENARIO_DEFAULTS = {"horizon": 24, "pct_increase": 0.0, "confidence": 1.0, "include_one": True}
 
 
-def plan_listing(rules: DataFrame, oneoffs: DataFrame) -> DataFrame:
+def plan_listing(rules: DataFrame, oneoffs: DataFrame, active_only: bool = False) -> DataFrame:
     """Rules by group, category, applicant (NULLs last, then id) and one-offs by date, each numbered.
 
-    Numbering runs per kind with per-bucket offsets (bucket = group for rules,
-    date for one-offs), so no single task sorts a whole plan table.
+    With ``active_only`` finished and paused rules are left out.
     """
+    if active_only:
+        rules = rules.where(F.col("status") == "aktiv")
     r = rules.select(F.lit("recurring").alias("kind"), F.col("forecast_id").alias("item_id"), "applicant", "amount",
                      "group", "category", F.col("start_date").alias("date"), "status")
-    r = ordered_position(r, bucket_keys=["group", "category"],
-                         bucket_order=[F.col("group").asc_nulls_last(), F.col("category").asc_nulls_last()],
-                         within_order=[F.col("applicant").asc_nulls_last(), F.col("item_id")])
+    r = numbered(r, [*[F.col(c).asc_nulls_last() for c in ("group", "category", "applicant")], "item_id"])
     o = oneoffs.select(F.lit("oneoff").alias("kind"), F.col("oneoff_id").alias("item_id"), "applicant", "amount",
                        "group", "category", F.col("event_date").alias("date"), F.lit(None).cast("string").alias("status"))
-    o = ordered_position(o, bucket_keys=["date"], bucket_order=[F.col("date").asc_nulls_last()],
-                         within_order=[F.col("item_id")])
+    o = numbered(o, [F.col("date").asc_nulls_last(), "item_id"])
     cols = ["kind", "item_id", "position", "applicant", "amount", "group", "category", "date", "status"]
     return r.select(*cols).unionByName(o.select(*cols))
 
@@ -44,9 +43,11 @@ def scenario_parameters(scenarios: DataFrame) -> DataFrame:
         "created_at")
 
 
-def _next_ids(df: DataFrame, existing_max, order) -> DataFrame:
-    w = Window.orderBy(*order)
-    return df.withColumn("forecast_id", (F.coalesce(existing_max, F.lit(0)) + F.row_number().over(w)).cast("long"))
+def with_next_ids(df: DataFrame, key: str, existing: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Rows with ids in ``key`` that continue after the greatest one of ``existing``, in ``order``."""
+    out = numbered(df, order, name="_nth")
+    last = existing.select(F.max(key)).scalar()
+    return out.withColumn(key, (F.coalesce(last, F.lit(0)) + F.col("_nth")).cast("long")).drop("_nth")
 
 
 def suggestions_to_rules(found: DataFrame, rules: DataFrame, as_of: str | dt.date) -> DataFrame:
@@ -55,7 +56,6 @@ def suggestions_to_rules(found: DataFrame, rules: DataFrame, as_of: str | dt.dat
     New ids continue after the largest existing ``forecast_id`` in the order
     occurrences desc, amount, applicant, iban, sign.
     """
-    max_id = rules.select(F.max("forecast_id")).scalar()
     out = found.select(
         "applicant", "amount",
         F.when(F.col("group") == "", F.lit(None)).otherwise(F.col("group")).alias("group"),
@@ -66,14 +66,13 @@ def suggestions_to_rules(found: DataFrame, rules: DataFrame, as_of: str | dt.dat
         F.col("variability_pct").alias("variability"),
         F.concat(F.lit("Auto-erkannt aus "), F.col("occurrences").cast("string"), F.lit(" Buchungen")).alias("note"),
         "occurrences", "sign")
-    out = _next_ids(out, max_id, [F.col("occurrences").desc(), "amount", "applicant", "iban", "sign"])
+    out = with_next_ids(out, "forecast_id", rules, [F.col("occurrences").desc(), "amount", "applicant", "iban", "sign"])
     return out.select(*RECURRING_COLUMNS)
 
 
 def average_to_rule(averages: DataFrame, rules: DataFrame, as_of: str | dt.date, months: int,
                     variability: float = 20.0) -> DataFrame:
     """A monthly budget rule per taxonomy pair with a non-zero average, ids ordered by group, category."""
-    max_id = rules.select(F.max("forecast_id")).scalar()
     out = averages.where(F.col("average") != 0).select(
         F.concat(F.lit("Ø "), F.col("group"), F.lit(" / "), F.col("category")).alias("applicant"),
         F.col("average").cast(MONEY).alias("amount"), "group", "category",
@@ -82,7 +81,7 @@ def average_to_rule(averages: DataFrame, rules: DataFrame, as_of: str | dt.date,
         F.lit(1).alias("interval_num"), F.lit(as_of).cast("date").alias("start_date"),
         F.lit(None).cast("date").alias("end_date"), F.lit("aktiv").alias("status"),
         F.lit(float(variability)).alias("variability"), F.lit(f"Ø über {months} Monate").alias("note"))
-    out = _next_ids(out, max_id, ["group", "category"])
+    out = with_next_ids(out, "forecast_id", rules, ["group", "category"])
     return out.select(*RECURRING_COLUMNS)
 
 

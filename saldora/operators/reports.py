@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldora.functions import dates as D
-from saldora.operators.ordering import ordered_position
+from saldora.operators.ordering import numbered
 from saldora.sources.schemas import MONEY
 
 #: Amount band edges of the histogram; the last band also holds its upper edge.
@@ -237,37 +237,18 @@ def top_expense(rows: DataFrame, key: str, k: int, by: Sequence[str] = ()) -> Da
                       _money(F.col("expense_abs")).alias("expense_abs"))
 
 
-#: Row ids per listing bucket: buckets are (date, row_id // ROW_ID_BLOCK).
-ROW_ID_BLOCK = 64
-
-
 def transaction_listing(rows: DataFrame) -> DataFrame:
-    """Booking list newest first with a unique position (date desc, row_id desc, iban).
-
-    Buckets are (date, block of row ids); both keys are monotone in the order,
-    so bucket offsets plus a numbering within each bucket give the global position.
-    """
-    rows = rows.withColumn("_blk", F.floor(F.col("row_id") / ROW_ID_BLOCK))
-    out = ordered_position(
-        rows, bucket_keys=["date", "_blk"], bucket_order=[F.col("date").desc(), F.col("_blk").desc()],
-        within_order=[F.col("row_id").desc(), F.col("iban").asc()])
-    return out.drop("_blk")
+    """Booking list newest first with a unique position (date desc, row_id desc, iban)."""
+    return numbered(rows, [F.col("date").desc(), F.col("row_id").desc(), "iban"])
 
 
 def distinct_field_values(rows: DataFrame, fields: list[str]) -> DataFrame:
-    """Distinct non-empty values per field with their case-insensitive position ``ord``.
-
-    Values are numbered per field in buckets of their lowercase two-letter
-    prefix; a prefix never sorts after the string it starts, so the bucket
-    order agrees with the value order.
-    """
+    """Distinct non-empty values per field with their case-insensitive position ``ord``."""
     stacked = rows.select(F.explode(F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields])).alias("s"))
     values = stacked.select("s.field", "s.value").where(
         F.col("value").isNotNull() & (F.col("value") != "")).distinct()
-    values = values.withColumn("_prefix", F.substring(F.lower("value"), 1, 2))
-    out = ordered_position(values, bucket_keys=["_prefix"], bucket_order=[F.col("_prefix")],
-                           within_order=[F.lower("value"), F.col("value")], partition_by=["field"], name="ord")
+    out = numbered(values, [F.lower("value"), "value"], by=["field"], name="ord")
     return out.select("field", "value", F.col("ord").cast("int").alias("ord"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from saldora.functions import dates as D
 from saldora.operators import forecast as FC
-from saldora.operators import planning, reports
+from saldora.operators import planning, reports, variants
 from saldora.operators.schedule import expand_schedule as _expand
 from saldora.plans.common import AS_OF
 from saldora.session import work_path
@@ -17,9 +17,8 @@ from saldora.sources.sinks import export_csv
 from saldora.sources.tables import ledger_scan, read_table
 
 
-def _params(as_of, horizon=24, pct_increase=0.0, confidence=1.0, include_one=True) -> FC.ForecastParams:
-    return FC.ForecastParams(as_of=D.as_date(as_of), horizon=horizon, pct_increase=pct_increase,
-                             confidence=confidence, include_one=include_one)
+def _params(as_of, horizon=24, **settings) -> FC.ForecastParams:
+    return FC.ForecastParams(as_of=D.as_date(as_of), horizon=horizon, **settings)
 
 
 def _plans(spark: SparkSession, base: str):
@@ -27,10 +26,10 @@ def _plans(spark: SparkSession, base: str):
             read_table(spark, base, "inflation"))
 
 
-def plan_listing(spark: SparkSession, base: str) -> DataFrame:
+def plan_listing(spark: SparkSession, base: str, active_only: bool = False) -> DataFrame:
     """Recurring rules by group, category and payee and one-off plans by date, numbered per kind."""
     rules, oneoffs, _ = _plans(spark, base)
-    return planning.plan_listing(rules, oneoffs)
+    return planning.plan_listing(rules, oneoffs, active_only)
 
 
 def inflation_by_group(spark: SparkSession, base: str) -> DataFrame:
@@ -59,11 +58,12 @@ def expand_schedule(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF
 
 
 def forecast_events(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, horizon: int = 24,
-                    pct_increase: float = 0.0, confidence: float = 1.0, include_one: bool = True) -> DataFrame:
-    """Priced forecast events of active rules and one-offs over the horizon."""
-    rules, oneoffs, inflation = _plans(spark, base)
-    return FC.forecast_events(rules, oneoffs, inflation, _params(as_of, horizon, pct_increase, confidence,
-                                                                 include_one))
+                    overrides: DataFrame | None = None, excluded: DataFrame | None = None, **settings) -> DataFrame:
+    """Priced forecast events of active rules and one-offs over the horizon.
+
+    ``settings`` are those of :class:`ForecastParams`; ``overrides`` and ``excluded`` those of :func:`apply_what_if`.
+    """
+    return FC.forecast_events(*_plans(spark, base), _params(as_of, horizon, **settings), overrides, excluded)
 
 
 def opening_balance(spark: SparkSession, base: str, include_one: bool = True) -> DataFrame:
@@ -73,28 +73,56 @@ def opening_balance(spark: SparkSession, base: str, include_one: bool = True) ->
     return FC.opening_balance(rules, oneoffs, ledger, read_table(spark, base, "accounts"), include_one)
 
 
-def _monthly(spark: SparkSession, base: str, params: FC.ForecastParams):
-    rules, oneoffs, inflation = _plans(spark, base)
-    events = FC.forecast_events(rules, oneoffs, inflation, params)
+def _monthly(spark: SparkSession, base: str, params: FC.ForecastParams, overrides: DataFrame | None = None,
+             excluded: DataFrame | None = None):
+    events = FC.forecast_events(*_plans(spark, base), params, overrides, excluded)
     opening = FC.opening_total(opening_balance(spark, base, params.include_one))
     return events, opening, FC.forecast_monthly(events, opening, params)
 
 
-def balance_forecast(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, horizon: int = 24) -> DataFrame:
-    """Monthly forecast: income, spending, net with band and the projected balance paths."""
-    return _monthly(spark, base, _params(as_of, horizon))[2]
+def balance_forecast(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, horizon: int = 24,
+                     overrides: DataFrame | None = None, excluded: DataFrame | None = None, **settings) -> DataFrame:
+    """Monthly forecast: income, spending, net with band and the projected balance paths.
+
+    Takes the settings of :func:`forecast_events`.
+    """
+    return _monthly(spark, base, _params(as_of, horizon, **settings), overrides, excluded)[2]
 
 
-def forecast_kpis(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+def forecast_kpis(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, horizon: int = 24,
+                  overrides: DataFrame | None = None, excluded: DataFrame | None = None, **settings) -> DataFrame:
     """Opening and final balance, total net, lowest pessimistic balance and monthly means."""
-    _, opening, monthly = _monthly(spark, base, _params(as_of))
+    _, opening, monthly = _monthly(spark, base, _params(as_of, horizon, **settings), overrides, excluded)
     return FC.forecast_kpis(monthly, opening)
 
 
-def liquidity_warnings(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF,
-                       threshold: float = 1000.0) -> DataFrame:
+def liquidity_warnings(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, threshold: float = 1000.0,
+                       **settings) -> DataFrame:
     """Forecast months whose pessimistic balance falls below the threshold."""
-    return FC.liquidity_warnings(_monthly(spark, base, _params(as_of))[2], threshold)
+    return FC.liquidity_warnings(balance_forecast(spark, base, as_of, **settings), threshold)
+
+
+def owner_balance_forecast(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, horizon: int = 24) -> DataFrame:
+    """The monthly forecast of every account owner, from the plans on their own accounts."""
+    rules, oneoffs, inflation = _plans(spark, base)
+    params = _params(as_of, horizon)
+    events = FC.forecast_events(rules, oneoffs, inflation, params)
+    balances = opening_balance(spark, base).where("iban is not null")
+    return FC.owner_forecast(events, rules, oneoffs, balances, read_table(spark, base, "accounts"), params)
+
+
+def _opening_totals(spark: SparkSession, base: str, rules: DataFrame, oneoffs: DataFrame):
+    """Opening balance with and without the accounts that only one-offs name, as scalar columns."""
+    ledger = read_table(spark, base, "bookings").select("iban", "row_id", "date", "saldo")
+    totals = FC.opening_totals(rules, oneoffs, ledger, read_table(spark, base, "accounts"))
+    return totals.select("with_oneoffs").scalar(), totals.select("rules_only").scalar()
+
+
+def forecast_what_if_sweep(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
+    """The monthly forecast of every stored what-if variant, with its settings, left-out items and other amounts."""
+    rules, oneoffs, inflation = _plans(spark, base)
+    return variants.variant_paths(read_table(spark, base, "what_if_variants"), read_table(spark, base, "what_if_items"),
+                                  rules, oneoffs, inflation, *_opening_totals(spark, base, rules, oneoffs), D.as_date(as_of))
 
 
 def forecast_group_expense(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF) -> DataFrame:
@@ -149,11 +177,7 @@ def scenario_comparison(spark: SparkSession, base: str, as_of: str | dt.date = A
     """Monthly balance path with bands for every saved scenario, in one plan."""
     rules, oneoffs, inflation = _plans(spark, base)
     scen = planning.scenario_parameters(read_table(spark, base, "scenarios"))
-    ledger = read_table(spark, base, "bookings").select("iban", "row_id", "date", "saldo")
-    totals = FC.opening_totals(rules, oneoffs, ledger, read_table(spark, base, "accounts"))
-    opening_all = totals.select("with_oneoffs").scalar()
-    opening_rules = totals.select("rules_only").scalar()
-    return FC.scenario_paths(scen, rules, oneoffs, inflation, opening_all, opening_rules, D.as_date(as_of))
+    return FC.scenario_paths(scen, rules, oneoffs, inflation, *_opening_totals(spark, base, rules, oneoffs), D.as_date(as_of))
 
 
 def export_forecast_csv(spark: SparkSession, base: str, out_dir: str | None = None,

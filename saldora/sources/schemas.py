@@ -160,6 +160,46 @@ BOOKING_EDITS = T.StructType([
 #: Ledger columns a review may change; booking fields stay read-only.
 EDITABLE_COLUMNS = ["group", "category", "context", "relation", "note", "new_entry", "special"]
 
+PLAN_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("changed_at", T.TimestampNTZType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("op", T.StringType()),
+    T.StructField("forecast_id", T.LongType()),
+    T.StructField("oneoff_id", T.LongType()),
+    T.StructField("set_columns", T.ArrayType(T.StringType())),
+    *[f for f in RECURRING.fields if f.name != "forecast_id"],
+    ONEOFF["event_date"],
+])
+
+SETTING_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("changed_at", T.TimestampNTZType()),
+    T.StructField("op", T.StringType()),
+    T.StructField("group", T.StringType()),
+    T.StructField("annual_pct", T.DoubleType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("params_json", T.StringType()),
+])
+
+WHAT_IF_VARIANTS = T.StructType([
+    T.StructField("variant", T.StringType()),
+    T.StructField("forecast_start", T.DateType()),
+    T.StructField("horizon", T.IntegerType()),
+    T.StructField("pct_increase", T.DoubleType()),
+    T.StructField("confidence", T.DoubleType()),
+    T.StructField("include_one", T.BooleanType()),
+])
+
+WHAT_IF_ITEMS = T.StructType([
+    T.StructField("adjustment_id", T.LongType()),
+    T.StructField("variant", T.StringType()),
+    T.StructField("forecast_id", T.LongType()),
+    T.StructField("oneoff_id", T.LongType()),
+    T.StructField("active", T.BooleanType()),
+    T.StructField("alternative", MONEY),
+])
+
 TABLES = {
     "bookings": LEDGER,
     "accounts": ACCOUNTS,
@@ -172,4 +212,8 @@ TABLES = {
     "feed_records": FEED_RECORDS,
     "statement_files": STATEMENT_FILES,
     "booking_edits": BOOKING_EDITS,
+    "plan_changes": PLAN_CHANGES,
+    "setting_changes": SETTING_CHANGES,
+    "what_if_variants": WHAT_IF_VARIANTS,
+    "what_if_items": WHAT_IF_ITEMS,
 }
