@@ -6,7 +6,6 @@ next snapshot; nothing is edited in place.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
@@ -14,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldora.functions.labels import split_taxonomy_label, taxonomy_label
+from saldora.operators.planning import with_next_ids
+from saldora.operators.recurrence import first_per_key
 from saldora.sources.bank_files import WHITESPACE
 from saldora.sources.schemas import EDITABLE_COLUMNS, LEDGER_COLUMNS
 
@@ -44,8 +45,11 @@ def validate_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
               .when(~F.col("iban_clean").rlike(IBAN_PATTERN), F.lit("format"))
               .when(F.col("_known").isNotNull(), F.lit("known")))
     r = r.withColumn("reason", reason)
-    first = Window.partitionBy("iban_clean", F.col("reason").isNull()).orderBy("requested_at", "request_id")
-    r = r.withColumn("reason", F.when(F.col("reason").isNull() & (F.row_number().over(first) > 1),
+    # Only requests that passed so far compete; the first of each IBAN is one small aggregate.
+    first = r.where(F.col("reason").isNull()).groupBy(F.col("iban_clean").alias("_iban")).agg(
+        F.min(F.struct("requested_at", "request_id"))["request_id"].alias("_first"))
+    r = r.join(first, r["iban_clean"] == first["_iban"], "left")
+    r = r.withColumn("reason", F.when(F.col("reason").isNull() & (F.col("request_id") != F.col("_first")),
                                       F.lit("repeat")).otherwise(F.col("reason")))
     return r.select("request_id", "iban_clean", F.col("reason").isNull().alias("valid"), "reason",
                     "Person", "Bank", "Konto", "Abruf")
@@ -131,49 +135,76 @@ def diff_booking_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     return out.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
-def apply_plan_changes(table: DataFrame, changes: DataFrame, key: str, updatable: Sequence[str],
-                       order: str = "change_seq") -> DataFrame:
+def backlog_labels(ledger: DataFrame, votes: DataFrame) -> DataFrame:
+    """Label pairs for bookings that have neither group nor category and whose payee was voted on.
+
+    A booking with only one of them NULL, or with '' in either, was labelled or cleared on purpose.
+    """
+    open_rows = ledger.where(F.col("group").isNull() & F.col("category").isNull())
+    return open_rows.select("iban", "row_id", "applicant").join(votes.select("applicant", "group", "category"), "applicant").select(
+        "iban", "row_id", "applicant", "group", "category")
+
+
+def label_rows(ledger: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ledger with the group and category of ``labels`` in the rows they name; all else stays."""
+    new = labels.select("iban", "row_id", F.col("group").alias("_g"), F.col("category").alias("_c"), F.lit(True).alias("_new"))
+    out = ledger.join(new, ["iban", "row_id"], "left")
+    return out.withColumns({"group": F.when(F.col("_new"), F.col("_g")).otherwise(F.col("group")),
+                            "category": F.when(F.col("_new"), F.col("_c")).otherwise(F.col("category"))}).select(*LEDGER_COLUMNS)
+
+
+def _missing(columns: Sequence[str]) -> Column:
+    """Whether a new item lacks its payee, a non-zero amount or another required value."""
+    empty = [F.col(c).isNull() for c in columns]
+    return reduce(lambda a, b: a | b, empty, F.coalesce(F.col("applicant") == "", F.lit(True)) | F.coalesce(F.col("amount") == 0, F.lit(True)))
+
+
+def apply_plan_changes(table: DataFrame, changes: DataFrame, key: str, required: Sequence[str]) -> DataFrame:
     """Next snapshot of a plan table after deletes, partial updates and inserts.
 
-    ``changes`` holds ``op`` ('insert', 'update', 'delete'), ``key``, ``order``
-    and the table's columns (NULL = leave unchanged). Delete beats update.
-    Updates touch only ``updatable`` columns; the latest change per key wins.
-    Inserts need a non-empty applicant and a non-zero amount and get ids
-    after the current maximum, in ``order``.
+    ``changes`` holds ``change_id``, ``changed_at``, ``op`` ('insert', 'update', 'delete'), ``key``,
+    ``set_columns`` and the table's columns. Delete beats update, whichever came first. An update
+    sets the columns it names, a NULL clears them; the latest one per column wins. ``required``
+    columns are never cleared. Inserts need a payee and a non-zero amount and get ids after the
+    greatest one, in the order of their time.
     """
-    deletes = changes.where(F.col("op") == "delete").select(key).distinct()
-    kept = table.join(deletes, key, "left_anti")
-    ups = changes.where(F.col("op") == "update")
-    latest = ups.groupBy(key).agg(*[
-        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_u_{c}") for c in updatable])
+    kept = table.join(changes.where(F.col("op") == "delete").select(key).distinct(), key, "left_anti")
+    columns = [c for c in table.columns if c != key]
+    at = F.struct("changed_at", "change_id")
+    sets = {c: F.array_contains("set_columns", c) & (F.col(c).isNotNull() if c in required else F.lit(True)) for c in columns}
+    latest = changes.where(F.col("op") == "update").groupBy(key).agg(
+        *[F.max_by(F.struct(F.col(c).alias("value")), F.when(sets[c], at)).alias(f"_u_{c}") for c in columns])
     kept = kept.join(latest, key, "left").withColumns(
-        {c: F.coalesce(F.col(f"_u_{c}"), F.col(c)) for c in updatable}).select(*table.columns)
-    max_id = table.select(F.max(key)).scalar()
-    ins = changes.where((F.col("op") == "insert") & F.col("applicant").isNotNull() & (F.col("applicant") != "")
-                        & F.col("amount").isNotNull() & (F.col("amount") != 0))
-    ins = ins.withColumn(key, (F.coalesce(max_id, F.lit(0)) + F.row_number().over(Window.orderBy(order))).cast(
-        "long"))
-    return kept.unionByName(ins.select(*table.columns))
+        {c: F.when(F.col(f"_u_{c}").isNotNull(), F.col(f"_u_{c}")["value"]).otherwise(F.col(c)) for c in columns})
+    new = changes.where((F.col("op") == "insert") & ~_missing(required))
+    new = with_next_ids(new, key, table, ["changed_at", "change_id"])
+    return kept.select(*table.columns).unionByName(new.select(*table.columns))
+
+
+def refused_plan_changes(table: DataFrame, changes: DataFrame, key: str, required: Sequence[str]) -> DataFrame:
+    """Changes without effect and why: inserts that lack a value, and changes of items that the plan doesn't have."""
+    inserts = changes.where((F.col("op") == "insert") & _missing(required)).select("change_id", F.lit("missing value").alias("reason"))
+    others = changes.where(F.col("op") != "insert").join(table.select(key), key, "left_anti")
+    return inserts.unionByName(others.select("change_id", F.lit("unknown item").alias("reason")))
+
+
+def latest_settings(changes: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` the latest change, by time and then id; keys that are null or blank are ignored."""
+    named = changes.where(F.trim(key) != "")
+    return first_per_key(named, [key], [F.col("changed_at").desc(), F.col("change_id").desc()])
 
 
 def upsert_by_key(table: DataFrame, rows: DataFrame, key: str, deletes: DataFrame | None = None,
-                  stamp: tuple[str, dt.datetime] | None = None, order: str | None = None) -> DataFrame:
-    """Insert-or-replace ``rows`` by ``key`` and drop ``deletes``; optionally stamp a timestamp column.
+                  order: str | None = None) -> DataFrame:
+    """Insert-or-replace ``rows`` by ``key`` and drop ``deletes``.
 
     Of rows that repeat a key, the one with the greatest ``order`` is stored, without ``order`` any one.
     """
-    if order:
-        last = Window.partitionBy(key).orderBy(F.col(order).desc())
-        rows = rows.withColumn("_nth", F.row_number().over(last)).where("_nth = 1").drop("_nth")
-    else:
-        rows = rows.dropDuplicates([key])
+    rows = first_per_key(rows, [key], [F.col(order).desc()]) if order else rows.dropDuplicates([key])
     gone = rows.select(key)
     if deletes is not None:
         gone = gone.unionByName(deletes.select(key))
-    new = rows
-    if stamp is not None:
-        new = new.withColumn(stamp[0], F.lit(stamp[1]).cast("timestamp_ntz"))
-    return table.join(gone.distinct(), key, "left_anti").unionByName(new.select(*table.columns))
+    return table.join(gone.distinct(), key, "left_anti").unionByName(rows.select(*table.columns))
 
 
 def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

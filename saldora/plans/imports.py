@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from saldora.session import ensure_checkpoint_dir, work_path
 from saldora.sources import bank_files
 from saldora.sources.sinks import append_ledger as _append
 from saldora.sources.sinks import conform_to_ledger, export_csv, location_exists, single_writer, write_snapshot
-from saldora.sources.tables import ledger_scan, read_ledger, read_table, table_path
+from saldora.sources.tables import only_registered, read_ledger, read_table, table_path, unique_rows
 
 
 def parse_bank_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -70,9 +71,10 @@ def dedup_by_reference(spark: SparkSession, base: str) -> DataFrame:
     return flagged.select("delivery_id", "seq", "iban", "duplicate")
 
 
-def _votes(spark: SparkSession, base: str) -> DataFrame:
-    return recurrence.category_votes(ledger_scan(spark, base, ["applicant", "group", "category"],
-                                                 where=recurrence.voting()))
+def _votes(spark: SparkSession, base: str, parts: str | None = None) -> DataFrame:
+    """Category votes of all stored bookings, those that earlier imports appended included."""
+    voters = _ledger(spark, base, parts).where(recurrence.voting()).select("iban", "row_id", "applicant", "group", "category")
+    return recurrence.category_votes(unique_rows(only_registered(voters, read_table(spark, base, "accounts"))))
 
 
 def auto_categorize(spark: SparkSession, base: str) -> DataFrame:
@@ -113,7 +115,7 @@ def plan_feed_import(spark: SparkSession, feed: DataFrame, ledger: DataFrame, vo
 
 def _feed_import(spark: SparkSession, base: str, parts: str | None = None) -> FeedImport:
     return plan_feed_import(spark, read_table(spark, base, "feed_records"), _ledger(spark, base, parts),
-                            _votes(spark, base))
+                            _votes(spark, base, parts))
 
 
 def _persist_and_append(run: FeedImport | StatementImport, folder: str, ledger_path: str) -> DataFrame:
@@ -210,11 +212,40 @@ def import_csv_statements(spark: SparkSession, base: str, ledger_path: str | Non
     folder = report_dir or work_path(spark, "statement-import")
     ledger_path = ledger_path or f"{folder}/ledger-additions"
     with single_writer(spark, ledger_path):
-        run = plan_statement_import(spark, read_table(spark, base, "statement_files"), _ledger(spark, base, ledger_path), _votes(spark, base))
+        run = plan_statement_import(spark, read_table(spark, base, "statement_files"), _ledger(spark, base, ledger_path), _votes(spark, base, ledger_path))
         write_snapshot(run.rejected(), f"{folder}/rejected")
         return _persist_and_append(run, folder, ledger_path)
 
 
+def refresh_ledger(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """The regular import run: first all new feed deliveries, then all new statement files; returns the whole ledger.
+
+    ``location`` keeps what runs add: the appended bookings (``rows``), the deliveries and files
+    already processed, which later runs skip, and each run's reports. Statements are judged on the
+    ledger with the feed's bookings. If a run is lost after appending and before noting its
+    deliveries, the next one finds their bookings stored already.
+    """
+    location = location or work_path(spark, "ledger-refresh")
+    rows = f"{location}/rows"
+    sources = {"feed_records": ("delivery_id", plan_feed_import), "statement_files": ("file_id", plan_statement_import)}
+    with single_writer(spark, location):
+        for table, (key, plan) in sources.items():
+            landed, done = read_table(spark, base, table), f"{location}/processed/{table}"
+            if location_exists(spark, done):
+                landed = landed.join(spark.read.parquet(done), key, "left_anti")
+            keys = landed.select(key).distinct()
+            if keys.isEmpty():
+                continue
+            folder = f"{location}/reports/{table}-{uuid.uuid4().hex[:12]}"
+            keys = write_snapshot(keys, f"{folder}/processed")
+            run = plan(spark, landed.join(keys, key, "left_semi"), _ledger(spark, base, rows), _votes(spark, base, rows))
+            if isinstance(run, StatementImport):
+                write_snapshot(run.rejected(), f"{folder}/rejected")
+            _persist_and_append(run, folder, rows)
+            keys.write.mode("append").parquet(done)
+    return unique_rows(_ledger(spark, base, rows))
+
+
 def import_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per delivery and per statement file: rows read, set aside, duplicates and new rows."""
     feed = _feed_import(spark, base).summary()

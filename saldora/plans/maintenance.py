@@ -7,22 +7,23 @@ read back from the written files.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldora.operators import maintenance as M
+from saldora.operators.recurrence import category_votes
 from saldora.session import work_path
 from saldora.sources.schemas import LEDGER, LEDGER_COLUMNS
 from saldora.sources.sinks import write_snapshot
-from saldora.sources.tables import read_table, table_path, unique_rows
+from saldora.sources.tables import only_registered, read_table, table_path, unique_rows
 
-#: Rule and one-off columns a plan update may change (ids and kinds stay).
-RULE_UPDATABLE = ["applicant", "amount", "group", "category", "relation", "context", "iban", "interval_type",
-                  "interval_num", "start_date", "end_date", "status", "variability", "note"]
-ONEOFF_UPDATABLE = ["applicant", "amount", "group", "category", "relation", "context", "iban", "event_date", "note"]
+#: Per plan table its id and the columns that every item needs.
+PLAN_TABLES = {
+    "recurring": ("forecast_id", ["amount", "interval_type", "interval_num", "start_date", "status", "variability"]),
+    "oneoff": ("oneoff_id", ["amount", "event_date"]),
+}
 
 
 def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
@@ -85,20 +86,35 @@ def changed_row_count(diff: DataFrame) -> DataFrame:
     return diff.select("iban", "row_id").distinct().agg(F.count(F.lit(1)).alias("changed_rows"))
 
 
-def apply_plan_changes(spark: SparkSession, base: str, rule_changes: DataFrame, oneoff_changes: DataFrame,
-                       out_dir: str | None = None) -> DataFrame:
-    """Apply change sets to recurring rules and one-offs, write both snapshots, and list what changed.
+def label_backlog(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Label what is still unlabelled after the review edits with its payee's most frequent pair.
 
-    Returns ``table, item_id, action`` ('inserted', 'updated', 'deleted').
+    Writes the labelled ledger as a new snapshot (``bookings``) and returns the labels given. The
+    bookings stay up for review.
     """
-    out = _out(spark, out_dir, "plans")
-    rules, oneoffs = read_table(spark, base, "recurring"), read_table(spark, base, "oneoff")
-    new_rules = write_snapshot(M.apply_plan_changes(rules, rule_changes, "forecast_id", RULE_UPDATABLE),
-                               f"{out}/recurring")
-    new_oneoffs = write_snapshot(M.apply_plan_changes(oneoffs, oneoff_changes, "oneoff_id", ONEOFF_UPDATABLE),
-                                 f"{out}/oneoff")
-    return _change_log("recurring", rules, new_rules, "forecast_id").unionByName(
-        _change_log("oneoff", oneoffs, new_oneoffs, "oneoff_id"))
+    out = _out(spark, out_dir, "backlog")
+    edited = write_snapshot(M.apply_booking_edits(*_ledger_and_edits(spark, base)), f"{out}/edited")
+    votes = category_votes(only_registered(edited.select("iban", "applicant", "group", "category"), read_table(spark, base, "accounts")))
+    labels = write_snapshot(M.backlog_labels(edited, votes), f"{out}/labels")
+    write_snapshot(M.label_rows(edited, labels), f"{out}/bookings")
+    return labels
+
+
+def apply_plan_changes(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the waiting changes to rules and one-offs, write both snapshots, and list what changed.
+
+    Returns ``table, item_id, action`` ('inserted', 'updated', 'deleted'); changes without effect are
+    written with their reason to ``refused``.
+    """
+    out, logs, refused = _out(spark, out_dir, "plans"), [], []
+    changes = read_table(spark, base, "plan_changes")
+    for name, (key, required) in PLAN_TABLES.items():
+        before, mine = read_table(spark, base, name), changes.where(F.col("kind") == name)
+        after = write_snapshot(M.apply_plan_changes(before, mine, key, required), f"{out}/{name}")
+        logs.append(_change_log(name, before, after, key))
+        refused.append(M.refused_plan_changes(before, mine, key, required))
+    write_snapshot(refused[0].unionByName(refused[1]), f"{out}/refused")
+    return logs[0].unionByName(logs[1])
 
 
 def _change_log(name: str, before: DataFrame, after: DataFrame, key: str, changed_word: str = "updated"
@@ -114,17 +130,20 @@ def _change_log(name: str, before: DataFrame, after: DataFrame, key: str, change
                       action.alias("action"))
 
 
-def upsert_plan_settings(spark: SparkSession, base: str, inflation_rows: DataFrame, scenario_rows: DataFrame,
-                         scenario_deletes: DataFrame, now: dt.datetime, out_dir: str | None = None) -> DataFrame:
-    """Insert or replace inflation rates and scenarios, delete scenarios, write both snapshots.
+def upsert_plan_settings(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the waiting changes to inflation rates and saved scenarios and write both snapshots.
 
-    Upserted scenarios get ``created_at = now``. Returns ``table, key, action``.
+    The latest change per group or name counts; one without a rate or parameters is ignored. A saved
+    scenario's ``created_at`` is the time of the change. Returns ``table, key, action``.
     """
     out = _out(spark, out_dir, "settings")
+    changes = read_table(spark, base, "setting_changes")
     inflation, scenarios = read_table(spark, base, "inflation"), read_table(spark, base, "scenarios")
-    new_inf = write_snapshot(M.upsert_by_key(inflation, inflation_rows, "group"), f"{out}/inflation")
-    new_sc = write_snapshot(M.upsert_by_key(scenarios, scenario_rows.withColumn("created_at", F.lit(None)), "name",
-                                            scenario_deletes, stamp=("created_at", now)), f"{out}/scenarios")
+    rates = M.latest_settings(changes.where("op = 'set_inflation' and annual_pct is not null"), "group")
+    named = M.latest_settings(changes.where("op = 'delete_scenario' or (op = 'save_scenario' and params_json is not null)"), "name")
+    saved = named.where("op = 'save_scenario'").withColumn("created_at", F.col("changed_at"))
+    new_inf = write_snapshot(M.upsert_by_key(inflation, rates, "group"), f"{out}/inflation")
+    new_sc = write_snapshot(M.upsert_by_key(scenarios, saved, "name", named.where("op = 'delete_scenario'")), f"{out}/scenarios")
     inf_log = _change_log("inflation", inflation, new_inf, "group", "replaced")
     sc_log = _change_log("scenarios", scenarios, new_sc, "name", "replaced")
     return inf_log.unionByName(sc_log).withColumnRenamed("item_id", "key")
