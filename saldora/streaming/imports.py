@@ -19,6 +19,7 @@ ledger snapshot is never rewritten.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saldora.operators import ingest, recurrence
 from saldora.sources import bank_files, schemas
-from saldora.sources.sinks import conform_to_ledger
+from saldora.sources.sinks import conform_to_ledger, location_exists
 from saldora.sources.tables import only_registered, read_ledger, unique_rows
 
 BATCH = "batch_id"
@@ -53,10 +54,14 @@ def _write(df: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
 
 
 def _votes(spark: SparkSession, out_dir: str, ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Category votes of the ledger before the stream, written once and reused by every batch."""
-    path = f"{out_dir}/votes"
-    votes = recurrence.category_votes(only_registered(unique_rows(ledger), accounts))
-    votes.write.mode("ignore").parquet(path)
+    """Category votes of the ledger before the stream, written once and reused by every batch.
+
+    A folder without Spark's success mark was left by a start that crashed; the next free one is used then.
+    """
+    paths = (f"{out_dir}/votes-{n}" for n in count())
+    path = next(p for p in paths if location_exists(spark, f"{p}/_SUCCESS") or not location_exists(spark, p))
+    if not location_exists(spark, path):
+        recurrence.category_votes(only_registered(unique_rows(ledger), accounts)).write.parquet(path)
     return spark.read.parquet(path)
 
 
