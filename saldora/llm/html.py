@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -17,17 +18,27 @@ from saldora.llm.urls import split_url
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never main text.
 SKIPPED = frozenset(
-    "head title nav header footer aside form script style noscript template iframe button select textarea svg canvas object audio video dialog menu".split()
+    "head title nav header footer aside script style noscript template iframe button select textarea svg canvas object audio video dialog menu".split()
 )
-#: Words in class, id or role that mark menus, notices, adverts, sidebars and reader comments.
-NOISE = frozenset(
-    "ad ads advert adverts advertisement sponsor sponsored promo promotion banner cookie cookies consent gdpr notice alert popup modal overlay "
-    "newsletter subscribe subscription signup login sidebar widget related recommended recommendations share sharing social breadcrumb breadcrumbs "
-    "menu nav navbar navigation footer header masthead toolbar pagination pager comment comments disqus replies reply reviews complementary "
-    "contentinfo search skip".split()
+#: Names in class, id or role for the frame of a page: menus, sidebars, page heads and feet.
+FRAME = frozenset(
+    "banner popup modal overlay login sidebar widget breadcrumb breadcrumbs menu nav navbar navigation footer header masthead toolbar pagination "
+    "pager complementary contentinfo search skip".split()
 )
+#: Names for text that is not the page's own and can be longer than it: reader comments, notices, adverts, teasers.
+FOREIGN = frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo promotion cookie cookies consent gdpr notice alert newsletter subscribe "
+    "subscription signup related recommended recommendations share sharing social comment comments disqus replies reply reviews".split()
+)
+#: Words that leave the sense of such a name as it is, as in site-footer or comment-list.
+FILLING = frozenset(
+    "site page main global top bottom left right primary secondary area bar box block section panel container wrapper wrap inner outer list item "
+    "items link links body form button buttons icons media posts articles stories slot unit policy law info message text thread".split()
+)
+#: First characters of the names of marked containers, with the share of its text that one counts for beside unmarked ones.
+MARKS = {"!": 0.5, "?": 0.02}
 BLOCKS = frozenset(
-    "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section "
+    "address article blockquote body center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6 hr html li main ol p pre section "
     "summary table tbody td tfoot th thead tr ul".split()
 )
 #: Start tags that end an open element of the same group.
@@ -35,12 +46,23 @@ ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
 NAMES = re.compile(r"[a-z]+")
 
 
+@lru_cache(65536)
+def mark_of(value: str) -> str:
+    """The mark of a class, id or role: some whole name in it must consist of words for a page's frame or foreign text."""
+    marks = set()
+    for name in value.lower().split():
+        words = {w for w in NAMES.findall(name) if len(w) > 1}
+        if words <= FRAME | FOREIGN | FILLING:
+            marks.add("?" if words & FOREIGN else "!" if words & FRAME else "")
+    return max(marks, default="")
+
+
 class Blocks(HTMLParser):
     """The text blocks of a page, each with the containers around it."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, generalised name, skipped
+        self.open: list[tuple[str, str, bool]] = []  # tag, generalised name after its mark, skipped
         self.blocks: list[tuple[tuple[str, ...], str, int]] = []  # containers, text, characters in links
         self.parts: list[str] = []
         self.linked = 0
@@ -52,7 +74,7 @@ class Blocks(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append((("page", *(name for tag, name, _ in self.open if tag in BLOCKS and tag != "p")), text, self.linked))
+                self.blocks.append((("page", *(name for tag, name, _ in self.open if tag in BLOCKS and tag != "p" or name[0] in MARKS)), text, self.linked))
             self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -68,8 +90,9 @@ class Blocks(HTMLParser):
         if tag in VOID:
             return
         names = sorted({w for key, value in attrs if key in ("class", "id", "role") and value for w in NAMES.findall(value.lower())})
-        skipped = bool(self.open and self.open[-1][2]) or tag in SKIPPED or (tag not in ("html", "body", "article", "main") and not NOISE.isdisjoint(names))
-        self.open.append((tag, ".".join([tag, *names[:3]]), skipped))
+        mark = "" if tag in ("html", "body", "article", "main") else max([mark_of(value) for key, value in attrs if key in ("class", "id", "role") and value], default="")
+        skipped = bool(self.open and self.open[-1][2]) or tag in SKIPPED
+        self.open.append((tag, (mark or "!" * (tag == "form")) + ".".join([tag, *names[:3]]), skipped))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -85,20 +108,38 @@ class Blocks(HTMLParser):
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        inline = next((i for i in range(len(self.open), 0, -1) if self.open[i - 1][0] in BLOCKS), 0)
+        if not (self.open and self.open[-1][2]) and not any(name[0] in MARKS for _, name, _ in self.open[inline:]):
             self.parts.append(data)
             if any(tag == "a" for tag, _, _ in self.open):
                 self.linked += len(data)
 
 
+def share(path: str) -> float:
+    """Share of its text that a container counts for: less below a mark, unless an article or main element stands between."""
+    least = 1.0
+    for name in path.split(">"):
+        tag = name.split(".")[0]
+        if tag == "main" or tag == "article" and least > MARKS["?"]:
+            least = 1.0
+        least = min(least, MARKS.get(name[0], 1.0))
+    return least
+
+
 def container_scores(page: Blocks) -> dict[str, float]:
-    """Text each container holds outside links, less for text held further down, more for article-like elements."""
+    """Text each container holds outside links, less for text held further down, more for article-like elements.
+
+    Text in a marked container counts for that one and those in it, not for those around it.
+    """
     scores: dict[str, float] = defaultdict(float)
     for containers, text, linked in page.blocks:
         worth = max(0, len(text) - 2 * linked)
         for up in range(len(containers), 0, -1):
             scores[">".join(containers[:up])] += worth * 0.9 ** (len(containers) - up)
+            if containers[up - 1][0] in MARKS:
+                break
     for path in scores:
+        scores[path] *= share(path)
         if path.rsplit(">", 1)[-1].split(".")[0] in ("article", "main"):
             scores[path] *= 1.5
     return scores
@@ -113,7 +154,7 @@ def text_below(page: Blocks, path: str | None) -> str:
     """Blocks inside the container in page order; inside the page's own best one if it has none of that path."""
     def inside(path: str) -> list[str]:
         depth = path.count(">") + 1
-        return [text for containers, text, _ in page.blocks if ">".join(containers[:depth]) == path]
+        return [text for containers, text, _ in page.blocks if ">".join(containers[:depth]) == path and not any(name[0] in MARKS for name in containers[depth:])]
 
     found = inside(path) if path else []
     if not found and (own := best_path(page)):
@@ -129,8 +170,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     all of them; a page without that container uses its own best one.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``. Returns ``page_id``, ``url``, ``text`` and
-    ``n_chars``, one row per input row. Text is empty for null or empty html and for pages with no text outside
-    menus, adverts and the like. Character references are decoded; white space inside a
+    ``n_chars``, one row per input row. Forms and
+    containers named like menus, adverts or comments are left out, unless the chosen container is one or stands in one.
+    Text is empty for null or empty html and for pages with no text outside elements such as ``nav`` and ``footer``. Character references are decoded; white space inside a
     block becomes one blank; blocks are joined by one blank. Null URLs count as one host.
     """
     @F.pandas_udf("string")

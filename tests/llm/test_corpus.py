@@ -166,6 +166,23 @@ def test_page_text(spark):
     assert got[2] == got[3] == "" and got[4] == "plain text only"
 
 
+@pytest.mark.parametrize("around", [
+    '<div class="content-sidebar-wrap">{}</div>', '<div class="site has-sidebar">{}</div>', '<div class="sidebar">{}</div>', '<form action="/">{}</form>', '<span class="widget">{}</span>',
+])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_marked_containers_keep_the_main_text(around, tag):
+    said = prose(5, 60)
+    page = around.format(f'<div class="main-menu">Start</div><{tag}><p>{said}</p><form>Your name</form></{tag}><div class="cookie-notice">Accept</div>')
+    parsed = html.Blocks(f"<html><body>{page}<div>Imprint</div></body></html>")
+    assert html.text_below(parsed, html.best_path(parsed)) == said
+
+
+def test_long_comments_are_not_the_main_text():
+    said = prose(5, 60)
+    page = html.Blocks(f'<body><div class="post"><p>{said}</p></div><div id="comments"><article class="comment-body"><p>{prose(6, 600)}</p></article></div></body>')
+    assert html.text_below(page, html.best_path(page)) == said
+
+
 def test_pseudonyms(spark):
     texts = ["Call +1 (974) 555-3436.", "card 4111 1111 1111 1111, again 4111111111111111", "4111111111111112 and 12.5 stay", "a.b@mail.example.com", "10.0.200.7",
              "born 1980-02-29, not 1980-02-30", "DE89 3704 0044 0532 0130 00", None, "", "no data"]
