@@ -150,15 +150,36 @@ def best_path(page: Blocks) -> str | None:
     return max(scores, key=lambda path: (scores[path], len(path), path)) if scores else None
 
 
-def text_below(page: Blocks, path: str | None) -> str:
-    """Blocks inside the container in page order; inside the page's own best one if it has none of that path."""
-    def inside(path: str) -> list[str]:
-        depth = path.count(">") + 1
-        return [text for containers, text, _ in page.blocks if ">".join(containers[:depth]) == path and not any(name[0] in MARKS for name in containers[depth:])]
+def main_blocks(page: Blocks, path: str) -> list[str]:
+    """Blocks of the container and of those around it, as long as each adds text outside links and marks.
+
+    Article and main elements are never left. A parent that adds nothing is passed only below one that adds the headline (h1).
+    """
+    core = tuple(path.split(">"))
+
+    def shared(containers: tuple[str, ...]) -> int:
+        return next((i for i, (a, b) in enumerate(zip(containers, core)) if a != b), min(len(containers), len(core)))
+
+    kept = [(at, containers, text, linked) for containers, text, linked in page.blocks
+            if (at := shared(containers)) and not any(name[0] in MARKS for name in containers[at:])]
+    if all(at < len(core) for at, *_ in kept):
+        return []
+    adding = {at for at, _, text, linked in kept if len(text) > 2 * linked}
+    headed = {at for at, containers, _, _ in kept if containers[-1].split(".")[0] == "h1"}
+    top = len(core)
+    while top > 1 and core[top - 1].split(".")[0] not in ("article", "main"):
+        above = next((at for at in range(top - 1, 0, -1) if at in adding or core[at - 1].split(".")[0] in ("article", "main")), 0)
+        if above not in adding or above < top - 1 and above not in headed:
+            break
+        top = above
+    return [text for at, _, text, _ in kept if at >= top]
 
-    found = inside(path) if path else []
+
+def text_below(page: Blocks, path: str | None) -> str:
+    """Main blocks around the container in page order; around the page's own best one if it has none of that path."""
+    found = main_blocks(page, path) if path else []
     if not found and (own := best_path(page)):
-        found = inside(own)
+        found = main_blocks(page, own)
     return " ".join(found)
 
 
@@ -167,7 +188,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Every page names its best container, written as a path of tags with their class words
     and without digits. The pages of a host vote, and the path with most votes is used for
-    all of them; a page without that container uses its own best one.
+    all of them; a page without that container uses its own best one. Headlines and other text
+    beside the container belong to it: see ``main_blocks``.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``. Returns ``page_id``, ``url``, ``text`` and
     ``n_chars``, one row per input row. Forms and

@@ -183,6 +183,19 @@ def test_long_comments_are_not_the_main_text():
     assert html.text_below(page, html.best_path(page)) == said
 
 
+@pytest.mark.parametrize("wrap", ["{}", '<div class="inner">{}</div>'])
+def test_headline_and_lead_beside_the_text_are_kept(spark, wrap):
+    def page(k):
+        head, lead, body = prose(k, 8), prose(k + 10, 40), prose(k + 20, 900)
+        inner = wrap.format(f'<div class="entry-content"><p>{body}</p></div>')
+        return f"{head} {lead} {body}", (f'<body><div class="site"><div class="post"><h1>{head}</h1><p>{lead}</p>{inner}<div class="share">Share this</div></div>'
+                                         '<div class="sidebar">About us</div></div><div>Imprint</div></body>')
+
+    pages = {k: page(k) for k in range(3)}
+    frame = spark.createDataFrame([(k, f"http://a.b/{k}", text) for k, (_, text) in pages.items()], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html.extract_text(frame).collect()} == {k: said for k, (said, _) in pages.items()}
+
+
 def test_pseudonyms(spark):
     texts = ["Call +1 (974) 555-3436.", "card 4111 1111 1111 1111, again 4111111111111111", "4111111111111112 and 12.5 stay", "a.b@mail.example.com", "10.0.200.7",
              "born 1980-02-29, not 1980-02-30", "DE89 3704 0044 0532 0130 00", None, "", "no data"]
