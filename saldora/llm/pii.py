@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +17,22 @@ ALPHABETS = (
     "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ",
 )
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+#: Countries by the length of their account numbers (IBAN).
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+ACCOUNTS = "|".join(rf"(?:{lands.replace(' ', '|')})\d{{2}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") for n, lands in ACCOUNT_LENGTHS.items())
 #: Formats in the order in which they are tried at a place in the text.
 FORMATS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
-    "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
+    "iban": rf"(?<![\p{{L}}\p{{N}}])(?:{ACCOUNTS})(?![\p{{L}}\p{{N}}])",
     "ip": rf"(?<![\p{{L}}\p{{N}}.]){OCTET}(?:\.{OCTET}){{3}}(?![\p{{L}}\p{{N}}]|\.\d)",
     "date": r"(?<![\p{L}\p{N}./-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d\.\d\d\.(?:19|20)\d\d|\d\d/\d\d/(?:19|20)\d\d)(?![\p{L}\p{N}]|[./-]\d)",
     "social": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}]|-\d)",
-    "card": r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
+    "card": r"(?<![\p{L}\p{N}])(?=\d(?:[ -]?\d){12})\d++(?!\p{L})(?:[ -]\d++(?![\p{L}\p{N}]))*+",
     "phone": r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}+])\+\d{1,3}(?:[ .-]?\d){7,12}(?![\p{L}\p{N}])",
 }
 #: Days that dates are permuted within: those of 200 years, in a grid of 17 by 4297.
@@ -92,12 +101,50 @@ def _reformat(like: Column, new: Column, places: str) -> Column:
     return done["text"]
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _mark_cards(found: Column) -> Column:
+    """Put a bar before and behind each card number in a row of digit groups.
+
+    Tries all runs of whole groups with 13 to 19 digits; of overlapping ones with a right checksum the longest counts, then the first.
+    """
+    def longest(groups: Column, at: Column) -> Column:
+        def run(n: Column) -> Column:
+            digits = F.regexp_replace(F.array_join(F.slice(groups, at, n), ""), r"\D", "")
+            return F.when((at + n <= F.size(groups) + 1) & F.length(digits).between(13, 19) & (luhn_sum(digits) % 10 == 0), F.struct(F.length(digits).alias("digits"), n.alias("n")))
+
+        return F.array_max(F.transform(F.sequence(F.lit(1), F.lit(19)), run))
+
+    def mark(groups: Column, runs: Column) -> Column:
+        def step(done: Column, at: Column) -> Column:
+            run = F.get(runs, at - 1)
+            card = run.isNotNull() & ~F.exists(F.slice(runs, at, F.coalesce(run["n"], F.lit(1))), lambda other: F.coalesce(other["digits"] > run["digits"], F.lit(False)))
+            marked = F.concat(done["text"], F.lit("|"), F.array_join(F.slice(groups, at, run["n"]), ""), F.lit("|"))
+            return (F.when(at < done["next"], done).when(card, F.struct(marked.alias("text"), (at + run["n"]).alias("next")))
+                    .otherwise(F.struct(F.concat(done["text"], F.get(groups, at - 1)).alias("text"), (at + 1).alias("next"))))
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), F.struct(F.lit("").alias("text"), F.lit(1).alias("next")), step)["text"]
+
+    return _with(F.regexp_extract_all(found, F.lit(r"\d+[ -]?"), F.lit(0)), lambda groups: _with(
+        F.transform(F.sequence(F.lit(1), F.size(groups)), lambda at: longest(groups, at)), lambda runs: mark(groups, runs)))
+
+
 def _card(found: Column, key: str) -> Column:
-    """Permute all digits but the last, then make the checksum right; numbers with a wrong one stay."""
-    digits = F.regexp_replace(found, r"\D", "")
-    body = permute_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
-    check = F.pmod(10 - luhn_sum(F.concat(body, F.lit("0"))) % 10, F.lit(10)).cast("string")
-    return F.when(luhn_sum(digits) % 10 == 0, _reformat(found, F.concat(body, check), r"\d")).otherwise(found)
+    """Permute all digits of each card number but the last, then make its checksum right.
+
+    Dates, social security and phone numbers between them are replaced too; other numbers stay.
+    """
+    def renew(card: Column) -> Column:
+        digits = F.regexp_replace(card, r"\D", "")
+        body = permute_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
+        check = F.pmod(10 - luhn_sum(F.concat(body, F.lit("0"))) % 10, F.lit(10)).cast("string")
+        return _reformat(card, F.concat(body, check), r"\d")
+
+    others = ("date", "social", "phone")
+    return F.array_join(F.transform(F.split(_mark_cards(found), r"\|"), lambda piece, k: F.when(k % 2 == 1, renew(piece)).otherwise(_replace(piece, others, key))), "")
 
 
 def _mod97(text: Column) -> Column:
@@ -157,21 +204,23 @@ def _email(found: Column, key: str) -> Column:
 MAKERS = {"email": _email, "iban": _iban, "ip": _ip, "date": _date, "social": _social, "card": _card, "phone": _phone}
 
 
-def pseudonymise(text: Column, key: str) -> Column:
-    """Replace everything personal in a text; texts without any stay as they are.
+def _any_of(names: Iterable[str]) -> str:
+    return "|".join(f"(?:{FORMATS[name]})" for name in names)
 
-    The text is cut at all places that one of the formats fits, and each found string is
-    replaced by its permuted form and put back.
-    """
-    any_format = "|".join(f"(?:{pattern})" for pattern in FORMATS.values())
 
-    def replace(found: Column) -> Column:
-        return reduce(lambda rest, name: F.when(found.rlike(f"^(?:{FORMATS[name]})$"), MAKERS[name](found, key)).otherwise(rest), reversed(FORMATS), found)
+def _replace(text: Column, names: tuple[str, ...], key: str) -> Column:
+    """Cut the text at all places that one of the formats fits, and put the permuted form of each found string back."""
+    def new(found: Column) -> Column:
+        return reduce(lambda rest, name: F.when(found.rlike(f"^(?:{FORMATS[name]})$"), MAKERS[name](found, key)).otherwise(rest), reversed(names), found)
+
+    pieces = F.split(text, _any_of(names), -1)
+    found = F.transform(F.regexp_extract_all(text, F.lit(_any_of(names)), F.lit(0)), new)
+    return F.array_join(F.zip_with(pieces, found, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
 
-    pieces = F.split(text, any_format, -1)
-    found = F.transform(F.regexp_extract_all(text, F.lit(any_format), F.lit(0)), replace)
-    joined = F.array_join(F.zip_with(pieces, found, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return F.when(text.rlike("[0-9@]") & text.rlike(any_format), joined).otherwise(text)
+
+def pseudonymise(text: Column, key: str) -> Column:
+    """Replace everything personal in a text; texts without any stay as they are."""
+    return F.when(text.rlike("[0-9@]") & text.rlike(_any_of(FORMATS)), _replace(text, tuple(FORMATS), key)).otherwise(text)
 
 
 def without_personal_data(documents: DataFrame, key: str = "saldora") -> DataFrame:

@@ -209,6 +209,19 @@ def test_pseudonyms(spark):
     assert got[5].endswith("not 1980-02-30") and got[5] != texts[5] and all(int(n) < 256 for n in got[4].split("."))
 
 
+def test_numbers_followed_by_words_and_numbers(spark):
+    # Published sample numbers and made-up ones; the part in brackets is personal.
+    texts = ["[AT61 1904 3002 3457 3201] BIC X", "[BE68 5390 0754 7034] EUR 20", "[4111 1111 1111 1111] 123", "[4111111111111111] 12/27", "no 12345 [4111 1111 1111 1111]",
+             "[4111 1111 1111 1111] [5500-0000-0000-0004] 7", "[4111 1111 1111 1111] [2024-05-17]", "[555-123-4567] [555-123-4568]", "4111 1111 1111 1112 123", "[4111 1111 1111 1111] 12th",
+             "1 " * 5000 + "x"]
+    plain = [re.sub(r"[\[\]]", "", t) for t in texts]
+    got = [r.text for r in pii.without_personal_data(spark.createDataFrame([(t,) for t in plain], "text string"), key="k").collect()]
+    for text, new in zip(texts, got):
+        kept = re.split(r"\[.*?\]", text)
+        found = re.fullmatch("(.+)".join(map(re.escape, kept)), new)
+        assert found and all(a != b and re.sub(r"\w", "x", a) == re.sub(r"\w", "x", b) for a, b in zip(re.findall(r"\[(.*?)\]", text), found.groups())), (text[:80], new[:80])
+
+
 def test_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
 
