@@ -172,15 +172,32 @@ def _ip(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
-    """Move a valid date to another day, written the same way; impossible dates stay."""
-    for_style = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
-    out = found
-    for mark, style in for_style.items():
-        day = F.datediff(F.try_to_timestamp(found, F.lit(style)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        moved = permute(F.array((day / DAY_GRID[1]).cast("int"), day % DAY_GRID[1]), F.array(*map(F.lit, DAY_GRID)), key)
-        new = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), moved[0] * DAY_GRID[1] + moved[1]), style)
-        out = F.when(F.contains(found, F.lit(mark)), F.coalesce(new, found)).otherwise(out)
-    return out
+    """Move a valid date to another day, written the same way; impossible dates stay.
+
+    Dates with slashes are read month first, and day first where that is impossible. The latter
+    move among days after the 12th, so that no pseudonym reads as one of a month-first date.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
+    styles = (("-", "yyyy-MM-dd"), (".", "dd.MM.yyyy"), ("/", "MM/dd/yyyy"), ("/", "dd/MM/yyyy"))
+
+    def read(mark: str, style: str) -> Column:
+        day = F.when(F.contains(found, F.lit(mark)), F.datediff(F.try_to_timestamp(found, F.lit(style)).cast("date"), first))
+        return F.when(day.isNotNull(), F.struct(day.alias("day"), F.lit(style).alias("style"), F.lit(False).alias("done")))
+
+    def move(date: Column, _: Column) -> Column:
+        def end(moved: Column) -> Column:
+            day = moved[0] * DAY_GRID[1] + moved[1]
+            return F.struct(day.alias("day"), date["style"].alias("style"), ((date["style"] != styles[-1][1]) | (F.dayofmonth(F.date_add(first, day)) > 12)).alias("done"))
+
+        grid = F.array((date["day"] / DAY_GRID[1]).cast("int"), date["day"] % DAY_GRID[1])
+        return F.when(date["done"], date).otherwise(_with(permute(grid, F.array(*map(F.lit, DAY_GRID)), key), end))
+
+    def write(date: Column) -> Column:
+        return F.coalesce(*[F.when(date["style"] == style, F.date_format(F.date_add(first, date["day"]), style)) for _, style in styles], found)
+
+    # Moving on from a day after the 12th reaches such a day again; two in five moves miss, so 64 are enough.
+    return _with(F.coalesce(*[read(*style) for style in styles]), lambda date: F.when(date.isNull(), found).otherwise(
+        _with(F.aggregate(F.sequence(F.lit(1), F.lit(64)), date, move), write)))
 
 
 def _phone(found: Column, key: str) -> Column:

@@ -222,6 +222,15 @@ def test_numbers_followed_by_words_and_numbers(spark):
         assert found and all(a != b and re.sub(r"\w", "x", a) == re.sub(r"\w", "x", b) for a, b in zip(re.findall(r"\[(.*?)\]", text), found.groups())), (text[:80], new[:80])
 
 
+def test_dates_with_the_day_first(spark):
+    days = [f"{d:02}/{m:02}/1987" for m in range(1, 13) for d in range(1, 29)]
+    texts = [*days, "31/02/1987", "12/25/1987", "25.12.1987", "1987-12-25"]
+    got = [r.text for r in pii.without_personal_data(spark.createDataFrame([(t,) for t in texts], "text string"), key="k").collect()]
+    assert got[len(days)] == "31/02/1987" and len(set(got)) == len(texts)
+    assert all(a != b and re.sub(r"\d", "0", a) == re.sub(r"\d", "0", b) for k, (a, b) in enumerate(zip(texts, got)) if k != len(days))
+    assert all((int(a[:2]) > 12) == (int(b[:2]) > 12) for a, b in zip(days, got))
+
+
 def test_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
 
