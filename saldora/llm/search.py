@@ -136,18 +136,18 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 20, recall: floa
     Both tables need ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``
     (inner product in double precision), nearest first, ties to the smaller vec_id; never the
     query's own id. Vectors that are null, zero, or hold nulls or numbers that aren't finite take no
-    part. A query visits further parts while those so far hold ``k`` vectors or fewer. No vectors give no rows.
+    part, nor do those of another length than most vectors of ``embeddings`` have. A query visits further parts while those so far hold ``k`` vectors or fewer. No vectors give no rows.
     """
     size = F.size("embedding")
     vectors = embeddings.filter(usable("embedding") & F.col("vec_id").isNotNull()).select("vec_id", "embedding")
     asked = queries.filter(usable("embedding") & F.col("vec_id").isNotNull()).select("vec_id", "embedding")
     schema = "query_id long, rank int, vec_id long, score double"
-    taken = vectors.orderBy(F.xxhash64(F.lit("sample"), "vec_id"), "vec_id").limit(sample_rows).select("embedding").collect()
-    if not taken:
+    common = vectors.groupBy(size.alias("width")).count().orderBy(F.desc("count"), "width").first()
+    if not common:
         return vectors.sparkSession.createDataFrame([], schema)
-    width = len(taken[0][0])
-    vectors, asked = vectors.filter(size == width), asked.filter(size == width)
-    sample = np.array([row[0] for row in taken if len(row[0]) == width], float)
+    vectors, asked = vectors.filter(size == common["width"]), asked.filter(size == common["width"])
+    taken = vectors.orderBy(F.xxhash64(F.lit("sample"), "vec_id"), "vec_id").limit(sample_rows).select("embedding").collect()
+    sample = np.array([row[0] for row in taken], float)
     router = learn_partition(sample, parts, k, recall) if len(sample) > 8 * parts else None
 
     def ranked(rows: pd.Series) -> np.ndarray:

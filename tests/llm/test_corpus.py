@@ -135,6 +135,15 @@ def test_search_finds_most_neighbours(spark):
     assert search.nearest(frame.limit(0), frame, k=3).count() == 0
 
 
+def test_one_short_vector_does_not_set_the_length(spark):
+    from pyspark.sql import functions as F
+
+    short = spark.range(30).orderBy(F.xxhash64(F.lit("sample"), "id")).first()[0]
+    rows = [(k, [1.0, float(k)][: 1 if k == short else 2]) for k in range(30)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert {r.query_id for r in search.nearest(frame, frame, k=3).collect()} == set(range(30)) - {short}
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("example.org", "/en/1", "block"), ("com", "/de/", "block")], "host string, path string, verdict string")
     pages = ["https://A.Example.ORG/en/17?x=/de/", "http://b.com/de/x", "http://b.com/DE/x", "http://com.org", None, "no url", "http://notexample.org/en/1#a"]
