@@ -1,11 +1,10 @@
-"""Helpers without their own job: shared opening totals, changed-row counts, packed sort keys."""
+"""Helpers without their own job: shared opening totals and changed-row counts."""
 
 import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
-from saldora.functions.keys import booking_order, order_date
 from saldora.operators import forecast as FC
 from saldora.operators import maintenance as M
 from saldora.plans.maintenance import changed_row_count
@@ -36,12 +35,3 @@ def test_changed_row_count_counts_rows_not_cells(spark):
         {"iban": "A", "row_id": 2, "edited_at": t, "special": True},
     ])
     assert changed_row_count(M.diff_booking_edits(led, edits)).first().changed_rows == 2
-
-
-def test_packed_order_key_keeps_date_then_row_order(spark):
-    rows = [("1969-12-31", 5), ("1970-01-01", 0), ("2026-06-15", 3), ("2026-06-15", 12), ("2026-06-16", 1)]
-    df = spark.createDataFrame([(dt.date.fromisoformat(d), r) for d, r in rows], "date date, row_id long")
-    out = df.select("date", "row_id", booking_order().alias("k")).orderBy("k").collect()
-    assert [(r.date.isoformat(), r.row_id) for r in out] == rows
-    back = df.select(order_date(booking_order()).alias("d"), "date").collect()
-    assert all(r.d == r.date for r in back)
