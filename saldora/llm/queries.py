@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldora.llm import html, mixing, near_text, packing, pii, quality, search, tokens, urls, vectors
+from saldora.llm import html, mixing, near_text, packing, passages, pii, quality, search, tokens, urls, vectors, whitening
 
 #: Host, path and verdict of the rules that pages are judged by.
 URL_RULES = [
@@ -78,3 +78,15 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Which pages the URL rules allow or block."""
     return urls.judge_urls(_table(spark, base, "pages"), spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each document earlier ones have already, in runs of 13 words, and a digest of the rest."""
+    left = passages.without_repeats(_table(spark, base, "documents"), window=13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Coordinates of all embeddings along their four main directions, with unit variance."""
+    found = whitening.whitened(_table(spark, base, "embeddings"), count=4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
