@@ -70,18 +70,27 @@ def _reference_key(df: DataFrame) -> DataFrame:
 REFERENCE_KEY = ["_k_bank_reference", "_k_applicant_iban", "_k_purpose"]
 
 
-def flag_reference_duplicates(feed: DataFrame, ledger: DataFrame, bounds: DataFrame) -> DataFrame:
+def _first_units(rows: DataFrame, earlier: DataFrame | None, key: list[str], unit: list[str]) -> DataFrame:
+    """Per key the first unit (delivery or file, in the order of ``unit``) that held it, as ``_first``."""
+    rows = rows.select(*key, *unit)
+    if earlier is not None:
+        rows = rows.unionByName(earlier.select(*key, *unit))
+    return rows.groupBy(*key).agg(F.min(F.struct(*unit)).alias("_first"))
+
+
+def flag_reference_duplicates(feed: DataFrame, ledger: DataFrame, bounds: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Adds ``duplicate``: the (bank_reference, applicant_iban, purpose) key, NULL as '', is
     already in the account's ledger on or after its fetch start, or arrived in an earlier
     delivery (by fetched_at, delivery_id) of the same account.
 
-    ``feed`` needs ``iban, delivery_id, fetched_at`` and the key columns.
+    ``feed`` needs ``iban, delivery_id, fetched_at`` and the key columns; ``earlier`` holds the same
+    of records that were processed before, and isn't judged again.
     """
     f = _reference_key(feed)
     hist = _reference_key(ledger.join(bounds.select("iban", "fetch_start"), "iban"))
     hist = hist.where(F.col("date") >= F.col("fetch_start")).select("iban", *REFERENCE_KEY).distinct()
     hist = hist.withColumn("_in_ledger", F.lit(True))
-    first = f.groupBy("iban", *REFERENCE_KEY).agg(F.min(F.struct("fetched_at", "delivery_id")).alias("_first"))
+    first = _first_units(f, earlier if earlier is None else _reference_key(earlier), ["iban", *REFERENCE_KEY], ["fetched_at", "delivery_id"])
     out = f.join(hist, ["iban", *REFERENCE_KEY], "left").join(first, ["iban", *REFERENCE_KEY], "left")
     earlier = F.col("_first") < F.struct("fetched_at", "delivery_id")
     out = out.withColumn("duplicate", F.coalesce(F.col("_in_ledger"), F.lit(False)) | earlier)
@@ -91,14 +100,19 @@ def flag_reference_duplicates(feed: DataFrame, ledger: DataFrame, bounds: DataFr
 CONTENT_KEY = ["date", "amount", "_k_purpose"]
 
 
-def flag_content_duplicates(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+def _content_key(df: DataFrame) -> DataFrame:
+    return df.withColumn("_k_purpose", F.coalesce(F.col("purpose"), F.lit("")))
+
+
+def flag_content_duplicates(rows: DataFrame, ledger: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Adds ``duplicate`` to parsed statement rows: (date, amount, purpose or '') already in the
     account's ledger, or in an earlier file (by uploaded_at, file_id) of the same account.
 
     A ledger row with an equal key has the row's own date, which is never before
     the earliest date of the row's file, so the ledger side is a plain semi-join on the key.
+    ``earlier`` holds ``iban, uploaded_at, file_id`` and the key columns of rows that were processed before.
     """
-    r = rows.withColumn("_k_purpose", F.coalesce(F.col("purpose"), F.lit("")))
+    r = _content_key(rows)
     # Only ledger rows of the files' accounts dated on or after the account's
     # earliest parsed date can match; that small per-account bound prunes the
     # ledger before its keys are shuffled.
@@ -106,7 +120,7 @@ def flag_content_duplicates(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     hist = ledger.join(lows, "iban").where((F.col("date") >= F.col("_lo")) & F.col("amount").isNotNull())
     hist = hist.select("iban", "date", "amount", F.coalesce(F.col("purpose"), F.lit("")).alias("_k_purpose"))
     hist = hist.distinct().withColumn("_in_ledger", F.lit(True))
-    first = r.groupBy("iban", *CONTENT_KEY).agg(F.min(F.struct("uploaded_at", "file_id")).alias("_first"))
+    first = _first_units(r, earlier if earlier is None else _content_key(earlier), ["iban", *CONTENT_KEY], ["uploaded_at", "file_id"])
     out = r.join(hist, ["iban", *CONTENT_KEY], "left").join(first, ["iban", *CONTENT_KEY], "left")
     earlier = F.col("_first") < F.struct("uploaded_at", "file_id")
     out = out.withColumn("duplicate", F.coalesce(F.col("_in_ledger"), F.lit(False)) | earlier)
@@ -148,13 +162,13 @@ def stamp_import_defaults(df: DataFrame) -> DataFrame:
                            "new_entry": F.lit(True), "special": F.lit(False), "note": F.lit(None).cast("string")})
 
 
-def feed_candidates(parsed_feed: DataFrame, ledger: DataFrame, bounds: DataFrame) -> DataFrame:
+def feed_candidates(parsed_feed: DataFrame, ledger: DataFrame, bounds: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Feed records with reconciled dates and their fate: ``set_aside`` (dated before the
     fetch start) and ``duplicate`` (already stored or delivered)."""
     rec = reconcile_dates(parsed_feed).join(bounds.select("iban", "fetch_start", "next_row_id"), "iban", "left")
     rec = rec.withColumn("fetch_start", F.coalesce(F.col("fetch_start"), F.lit(EPOCH)))
     rec = rec.withColumn("set_aside", F.coalesce(F.col("date") < F.col("fetch_start"), F.lit(False)))
-    return flag_reference_duplicates(rec, ledger, bounds)
+    return flag_reference_duplicates(rec, ledger, bounds, earlier)
 
 
 def import_feed_rows(candidates: DataFrame, bounds: DataFrame, votes: DataFrame) -> DataFrame:
@@ -169,14 +183,18 @@ def import_feed_rows(candidates: DataFrame, bounds: DataFrame, votes: DataFrame)
     return keep.select(*LEDGER_COLUMNS)
 
 
-def statement_candidates(parsed: DataFrame, files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Parsed statement rows with ledger dates and their ``duplicate`` flag."""
-    rows = parsed.join(files.select("file_id", "uploaded_at"), "file_id")
-    rows = rows.withColumns({
+def statement_dates(parsed: DataFrame) -> DataFrame:
+    """Parsed statement rows with their ledger dates."""
+    return parsed.withColumns({
         "guessed_entry_date": F.col("entry_date"),
         "date": F.least(F.col("booking_date"), F.col("entry_date")),
     })
-    return flag_content_duplicates(rows, ledger)
+
+
+def statement_candidates(parsed: DataFrame, files: DataFrame, ledger: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Parsed statement rows with ledger dates and their ``duplicate`` flag."""
+    rows = parsed.join(files.select("file_id", "uploaded_at"), "file_id")
+    return flag_content_duplicates(statement_dates(rows), ledger, earlier)
 
 
 def import_statement_rows(candidates: DataFrame, bounds: DataFrame, votes: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,9 +73,11 @@ def dedup_by_reference(spark: SparkSession, base: str) -> DataFrame:
     return flagged.select("delivery_id", "seq", "iban", "duplicate")
 
 
-def _votes(spark: SparkSession, base: str, parts: str | None = None) -> DataFrame:
-    """Category votes of all stored bookings, those that earlier imports appended included."""
+def _votes(spark: SparkSession, base: str, parts: str | None = None, payees: DataFrame | None = None) -> DataFrame:
+    """Category votes of all stored bookings, those that earlier imports appended included; only for ``payees`` if given."""
     voters = _ledger(spark, base, parts).where(recurrence.voting()).select("iban", "row_id", "applicant", "group", "category")
+    if payees is not None:
+        voters = voters.join(payees, "applicant", "left_semi")
     return recurrence.category_votes(unique_rows(only_registered(voters, read_table(spark, base, "accounts"))))
 
 
@@ -86,18 +90,34 @@ def auto_categorize(spark: SparkSession, base: str) -> DataFrame:
 
 
 @dataclass
-class FeedImport:
-    """A feed import run: classified records, bounds, and the new ledger rows (lazy)."""
+class ImportRun:
+    """An import run: the judged records or statement rows, each account's bounds, and how survivors become ledger rows."""
 
     candidates: DataFrame
     bounds: DataFrame
-    rows: DataFrame
+    to_rows: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+    summarize: Callable[[DataFrame], DataFrame]
+    votes: DataFrame | None = None
+    files: DataFrame | None = None
+
+    def payees(self) -> DataFrame:
+        """Payees of the new rows, the only ones whose category votes count."""
+        new = self.candidates.where(~F.col("duplicate"))
+        return ingest.normalize_counterparty(new.select(F.coalesce("applicant_name", F.lit("")).alias("applicant_name"))).select("applicant").distinct()
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.to_rows(self.candidates, self.bounds, self.votes)
 
     def summary(self) -> DataFrame:
-        return ingest.feed_summary(self.candidates)
+        return self.summarize(self.candidates)
+
+    def rejected(self) -> DataFrame:
+        """Uploaded files without a header line."""
+        return bank_files.rejected_statement_files(self.files)
 
 
-def plan_feed_import(spark: SparkSession, feed: DataFrame, ledger: DataFrame, votes: DataFrame) -> FeedImport:
+def plan_feed_import(spark: SparkSession, feed: DataFrame, ledger: DataFrame, votes: DataFrame | None = None) -> ImportRun:
     """The feed import as one plan over landed records and a ledger.
 
     The per-account bounds (one row per account) are checkpointed once; their
@@ -110,18 +130,24 @@ def plan_feed_import(spark: SparkSession, feed: DataFrame, ledger: DataFrame, vo
     since = bounds.agg(F.min("fetch_start")).first()[0]
     history = ledger.where(D.booked_between(since, None)) if since is not None else ledger
     candidates = ingest.feed_candidates(bank_files.parse_bank_feed(feed), history, bounds)
-    return FeedImport(candidates, bounds, ingest.import_feed_rows(candidates, bounds, votes))
+    return ImportRun(candidates, bounds, ingest.import_feed_rows, ingest.feed_summary, votes)
 
 
-def _feed_import(spark: SparkSession, base: str, parts: str | None = None) -> FeedImport:
-    return plan_feed_import(spark, read_table(spark, base, "feed_records"), _ledger(spark, base, parts),
-                            _votes(spark, base, parts))
+def _feed_import(spark: SparkSession, base: str) -> ImportRun:
+    return plan_feed_import(spark, read_table(spark, base, "feed_records"), _ledger(spark, base), _votes(spark, base))
 
 
-def _persist_and_append(run: FeedImport | StatementImport, folder: str, ledger_path: str) -> DataFrame:
-    """Write the new rows and the run's report once, then append the rows to the ledger location; returns the written rows."""
+def _persist_and_append(spark: SparkSession, base: str, run: ImportRun, folder: str, ledger_path: str) -> DataFrame:
+    """Write the judged records once, and from them the new rows and the run's report; append the rows to the ledger location.
+
+    Returns the written rows.
+    """
+    run = replace(run, candidates=write_snapshot(run.candidates, f"{folder}/judged"))
+    run = replace(run, votes=_votes(spark, base, ledger_path, run.payees()))
     written = write_snapshot(conform_to_ledger(run.rows), f"{folder}/batch")
     write_snapshot(run.summary(), f"{folder}/summary")
+    if run.files is not None:
+        write_snapshot(run.rejected(), f"{folder}/rejected")
     _append(written, ledger_path)
     return written
 
@@ -136,7 +162,8 @@ def import_feed_batch(spark: SparkSession, base: str, ledger_path: str | None =
     folder = report_dir or work_path(spark, "feed-import")
     ledger_path = ledger_path or f"{folder}/ledger-additions"
     with single_writer(spark, ledger_path):
-        return _persist_and_append(_feed_import(spark, base, ledger_path), folder, ledger_path)
+        run = plan_feed_import(spark, read_table(spark, base, "feed_records"), _ledger(spark, base, ledger_path))
+        return _persist_and_append(spark, base, run, folder, ledger_path)
 
 
 def export_import_preview(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -180,28 +207,11 @@ def dedup_by_content(spark: SparkSession, base: str) -> DataFrame:
     return cand.select("file_id", "line_no", "iban", "date", "duplicate")
 
 
-@dataclass
-class StatementImport:
-    """A statement import run: files, classified rows and the new ledger rows (lazy)."""
-
-    files: DataFrame
-    candidates: DataFrame
-    rows: DataFrame
-
-    def summary(self) -> DataFrame:
-        return ingest.statement_summary(self.files, self.candidates)
-
-    def rejected(self) -> DataFrame:
-        return bank_files.rejected_statement_files(self.files)
-
-
-def plan_statement_import(spark: SparkSession, files: DataFrame, ledger: DataFrame, votes: DataFrame
-                          ) -> StatementImport:
+def plan_statement_import(spark: SparkSession, files: DataFrame, ledger: DataFrame, votes: DataFrame | None = None) -> ImportRun:
     """The statement import as one lazy plan over uploaded files and a ledger."""
-    parsed = bank_files.parse_bank_statements(files)
-    candidates = ingest.statement_candidates(parsed, files, ledger)
+    candidates = ingest.statement_candidates(bank_files.parse_bank_statements(files), files, ledger)
     bounds = ingest.import_bounds(ledger.select("iban", "row_id", "date"), files.select("iban").distinct())
-    return StatementImport(files, candidates, ingest.import_statement_rows(candidates, bounds, votes))
+    return ImportRun(candidates, bounds, ingest.import_statement_rows, partial(ingest.statement_summary, files), votes, files)
 
 
 def import_csv_statements(spark: SparkSession, base: str, ledger_path: str | None = None, report_dir: str | None = None) -> DataFrame:
@@ -212,9 +222,8 @@ def import_csv_statements(spark: SparkSession, base: str, ledger_path: str | Non
     folder = report_dir or work_path(spark, "statement-import")
     ledger_path = ledger_path or f"{folder}/ledger-additions"
     with single_writer(spark, ledger_path):
-        run = plan_statement_import(spark, read_table(spark, base, "statement_files"), _ledger(spark, base, ledger_path), _votes(spark, base, ledger_path))
-        write_snapshot(run.rejected(), f"{folder}/rejected")
-        return _persist_and_append(run, folder, ledger_path)
+        run = plan_statement_import(spark, read_table(spark, base, "statement_files"), _ledger(spark, base, ledger_path))
+        return _persist_and_append(spark, base, run, folder, ledger_path)
 
 
 def refresh_ledger(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
@@ -238,10 +247,8 @@ def refresh_ledger(spark: SparkSession, base: str, location: str | None = None)
                 continue
             folder = f"{location}/reports/{table}-{uuid.uuid4().hex[:12]}"
             keys = write_snapshot(keys, f"{folder}/processed")
-            run = plan(spark, landed.join(keys, key, "left_semi"), _ledger(spark, base, rows), _votes(spark, base, rows))
-            if isinstance(run, StatementImport):
-                write_snapshot(run.rejected(), f"{folder}/rejected")
-            _persist_and_append(run, folder, rows)
+            run = plan(spark, landed.join(keys, key, "left_semi"), _ledger(spark, base, rows))
+            _persist_and_append(spark, base, run, folder, rows)
             keys.write.mode("append").parquet(done)
     return unique_rows(_ledger(spark, base, rows))
 
