@@ -95,3 +95,26 @@ def daily_balance(rows: DataFrame, accounts: DataFrame, first_day: str | dt.date
     total = per_account.groupBy("day").agg(F.sum("balance").cast(MONEY).alias("balance")).select(
         F.lit(None).cast("string").alias("iban"), "day", "balance")
     return per_account.unionByName(total)
+
+
+def closing_differences(feed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per delivery, what the bank's closing balance changed since the account's delivery before, and what was booked.
+
+    ``difference`` is not zero where bookings are missing or doubled. Deliveries are ordered by balance date, then by
+    time and id. The ledger is summed up per day first; running totals at the balance dates then give
+    every period's sum without comparing periods with bookings.
+    """
+    last = F.max_by(F.struct("iban", "fetched_at", "balance_date", "closing_balance"), "seq").alias("d")
+    deliveries = feed.groupBy("delivery_id").agg(last).select("delivery_id", "d.*")
+    order = Window.partitionBy("iban").orderBy("balance_date", "fetched_at", "delivery_id")
+    deliveries = deliveries.select("delivery_id", "iban", F.lag("balance_date").over(order).alias("from_date"), F.col("balance_date").alias("to_date"),
+                                   (F.col("closing_balance") - F.lag("closing_balance").over(order)).cast(MONEY).alias("expected")).where("from_date IS NOT NULL")
+    ends = deliveries.select("iban", F.explode(F.array("from_date", "to_date")).alias("date"), F.lit(0).cast(MONEY).alias("amount"))
+    daily = ledger.join(ends.select("iban").distinct(), "iban", "left_semi").groupBy("iban", "date").agg(F.sum("amount").alias("amount"))
+    daily = daily.unionByName(ends).groupBy("iban", "date").agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
+    totals = daily.select("iban", "date", F.sum("amount").over(Window.partitionBy("iban").orderBy("date")).alias("total"))
+    upto = totals.select("iban", F.col("date").alias("to_date"), F.col("total").alias("_to"))
+    before = totals.select("iban", F.col("date").alias("from_date"), F.col("total").alias("_from"))
+    booked = (F.col("_to") - F.col("_from")).cast(MONEY)
+    return deliveries.join(upto, ["iban", "to_date"]).join(before, ["iban", "from_date"]).select(
+        "delivery_id", "iban", "from_date", "to_date", "expected", booked.alias("booked"), (F.col("expected") - booked).cast(MONEY).alias("difference"))

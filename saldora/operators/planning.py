@@ -6,11 +6,13 @@ import datetime as dt
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldora.functions.labels import DEFAULT_CONTEXT, DEFAULT_RELATION
 from saldora.operators.ordering import numbered
+from saldora.operators.schedule import step_of
+from saldora.operators.series import sign_of
 from saldora.sources.schemas import MONEY, RECURRING_COLUMNS, SCENARIO_PARAMS
 
 #: Scenario parameter defaults for keys a saved scenario leaves out.
@@ -108,3 +110,26 @@ def budget_check(rules: DataFrame, rows: DataFrame, months: int) -> DataFrame:
         match = match & F.col(c).eqNullSafe(F.col(f"_{c}"))
     average = F.coalesce(F.round(F.col("total") / months, 2), F.lit(0)).cast(MONEY)
     return named.join(totals, match, "left").select("forecast_id", "planned", average.alias("average"), (average - F.col("planned")).cast(MONEY).alias("difference"))
+
+
+def refresh_rules(rules: DataFrame, rows: DataFrame, as_of: dt.date) -> DataFrame:
+    """End active rules whose payments stopped two steps ago, and correct amounts that changed for three payments.
+
+    A rule's payments are bookings of its payee, account and direction. Rules without payments, daily rules
+    and those without a known interval never end. ``rules`` has a ``change`` column, which keeps its value where it has one.
+    """
+    key = ["applicant", "iban", "sign"]
+    plan = rules.withColumn("sign", sign_of("amount"))
+    paid = rows.withColumn("sign", sign_of("amount")).join(plan.where("status = 'aktiv'").select(*key).distinct(), key, "left_semi")
+    latest = Window.partitionBy(*key).orderBy(F.col("date").desc(), F.col("row_id").desc())
+    paid = paid.withColumn("nth", F.row_number().over(latest)).where("nth <= 3").groupBy(*key).agg(
+        F.max("date").alias("_last"), F.when((F.count("*") == 3) & (F.min("amount") == F.max("amount")), F.max("amount")).alias("_price"))
+    plan = plan.join(paid, key, "left")
+    days, months = step_of(F.col("interval_type"), F.col("interval_num"))
+    since = F.greatest("start_date", "_last")
+    due = F.when(F.col("interval_type") != "täglich", F.coalesce(F.date_add(since, days * 2), F.add_months(F.add_months(since, months), months)))
+    active = (F.col("status") == "aktiv") & F.col("_last").isNotNull()
+    ended = F.coalesce(active & (due < F.lit(as_of)), F.lit(False))
+    price = F.when(active & ~ended, F.coalesce("_price", "amount")).otherwise(F.col("amount"))
+    change = F.coalesce("change", F.when(ended, F.lit("ended")).when(price != F.col("amount"), F.lit("repriced")))
+    return plan.withColumns({"amount": price, "status": F.when(ended, F.lit("beendet")).otherwise(F.col("status")), "change": change}).select(*RECURRING_COLUMNS, "change")

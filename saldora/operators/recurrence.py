@@ -11,6 +11,8 @@ small however many bookings share a day.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -153,11 +155,18 @@ def category_votes(rows: DataFrame) -> DataFrame:
     return best.select("applicant", "group", "category", "votes")
 
 
+def labelled(relation: str | None = None, context: str | None = None, special: bool | None = None) -> Column:
+    """Rows with these labels; one that isn't named restricts nothing."""
+    named = {"relation": relation, "context": context, "special": special}
+    return reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in named.items() if v is not None], F.lit(True))
+
+
 def category_average(rows: DataFrame, categories: DataFrame, as_of: str | dt.date, months: int = 6) -> DataFrame:
     """Average monthly signed amount per taxonomy pair since the first of as_of's month minus months-1.
 
     There is no upper bound (the partial month and later pending rows count),
-    and the sum is divided by ``months`` even when months are empty.
+    and the sum is divided by ``months`` even when months are empty. For the average of a
+    whole group see :func:`average_selections`.
     """
     since = D.add_months(D.month_start(as_of), -(months - 1))
     sums = rows.where((F.col("date") >= F.lit(since)) & F.col("amount").isNotNull()).groupBy(
@@ -165,3 +174,27 @@ def category_average(rows: DataFrame, categories: DataFrame, as_of: str | dt.dat
     out = categories.join(sums, ["group", "category"], "left")
     avg = F.round(F.coalesce(F.col("_sum"), F.lit(0)) / F.lit(months), 2).cast(MONEY)
     return out.select("group", "category", avg.alias("average"))
+
+
+def average_selections(rows: DataFrame, categories: DataFrame, as_of: str | dt.date, months: int = 6) -> DataFrame:
+    """Average monthly signed amount of every selection that rows match: a group, optionally narrowed.
+
+    Category, relation, context and special narrow a selection where they are not null. Rows without such a label
+    count where it isn't named. Rows are summed once per label combination, and
+    those few sums then for every subset of the labels.
+    """
+    since = D.add_months(D.month_start(as_of), 1 - months)
+    narrow = ["category", "relation", "context", "special"]
+    groups = categories.where("`group` <> ''").select("group").distinct()
+    sums = rows.where(F.col("date") >= F.lit(since)).join(groups, "group", "left_semi").groupBy("group", *narrow).agg(F.sum("amount").alias("total"))
+    subsets = [["group", *kept] for n in range(len(narrow) + 1) for kept in combinations(narrow, n)]
+    found = sums.groupingSets([[F.col(c) for c in kept] for kept in subsets], "group", *narrow).agg(
+        *[F.grouping(c).alias(f"_{c}") for c in narrow], F.sum("total").alias("total"))
+    for c in narrow:  # a label that is named holds a value
+        found = found.where((F.col(f"_{c}") == 1) | (F.col(c).isNotNull() if c == "special" else F.col(c) != ""))
+    known = categories.select("group", "category").distinct()
+    open_pairs = known.select("group", F.lit(None).cast("string").alias("category")).distinct()
+    known = known.unionByName(open_pairs).select(F.col("group").alias("_g"), F.col("category").alias("_c"))
+    found = found.join(known, (F.col("group") == F.col("_g")) & F.col("category").eqNullSafe(F.col("_c")), "left_semi")
+    average = F.round(F.coalesce("total", F.lit(0)) / F.lit(months), 2).cast(MONEY)
+    return found.select("group", *narrow, average.alias("average"))

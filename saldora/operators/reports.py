@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldora.functions import dates as D
+from saldora.operators.filters import split_cashflow
 from saldora.operators.ordering import numbered
 from saldora.sources.schemas import MONEY
 
@@ -189,9 +190,8 @@ def amount_histogram(rows: DataFrame, edges: list[int] | None = None, by: Sequen
         last = i == len(edges) - 2
         cond = (value >= lo) & ((value <= hi) if last else (value < hi))
         band = F.when(cond, F.lit(lo)) if band is None else band.when(cond, F.lit(lo))
-    rows = rows.where(F.col("amount").isNotNull() & (F.col("amount") != 0))
-    counted = (rows.select(*by, F.when(F.col("amount") > 0, F.lit("income")).otherwise(F.lit("expense")).alias(
-        "direction"), band.alias("band_low"))
+    rows = split_cashflow(rows).where(F.col("direction").isNotNull())
+    counted = (rows.select(*by, "direction", band.alias("band_low"))
                .where(F.col("band_low").isNotNull())
                .groupBy(*by, "direction", "band_low").agg(F.count(F.lit(1)).alias("n")))
     bands = F.array(*[

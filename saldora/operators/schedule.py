@@ -39,7 +39,8 @@ INTERVALS = {
 _THIRTY_DAY_MONTHS = [3, 5, 8, 10]
 
 
-def _step(interval_type: Column, interval_num: Column) -> tuple[Column, Column]:
+def step_of(interval_type: Column, interval_num: Column) -> tuple[Column, Column]:
+    """Days and months of one step; both null for unknown intervals."""
     days = F.lit(None).cast("int")
     months = F.lit(None).cast("int")
     for word, (d, m) in INTERVALS.items():
@@ -70,7 +71,7 @@ def expand_schedule(rules: DataFrame, window_start: str | dt.date, window_end: s
     """
     ws, we = D.as_date(window_start), D.as_date(window_end)
     start = start_col if start_col is not None else F.col("start_date")
-    step_days, step_months = _step(F.col("interval_type"), F.col("interval_num"))
+    step_days, step_months = step_of(F.col("interval_type"), F.col("interval_num"))
     upper = F.least(F.lit(we), F.coalesce(F.col("end_date"), F.lit(we)))
     r = rules.withColumns({"_start": start, "_sd": step_days, "_sm": step_months, "_upper": upper})
 

@@ -54,14 +54,22 @@ def category_votes(spark: SparkSession, base: str) -> DataFrame:
                                                  where=recurrence.voting()))
 
 
-def category_average(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, months: int = 6) -> DataFrame:
-    """Average monthly signed amount per taxonomy pair over the last months."""
+def category_average(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, months: int = 6, relation: str | None = None,
+                     context: str | None = None, special: bool | None = None) -> DataFrame:
+    """Average monthly signed amount per taxonomy pair over the last months, optionally of rows with some labels only."""
     since = D.add_months(D.month_start(as_of), -(months - 1))
-    rows = ledger_scan(spark, base, ["date", "amount", "group", "category"],
-                       where=D.booked_between(since, None) & F.col("amount").isNotNull())
+    rows = ledger_scan(spark, base, ["date", "amount", "group", "category"], where=D.booked_between(since, None)
+                       & F.col("amount").isNotNull() & recurrence.labelled(relation, context, special))
     return recurrence.category_average(rows, read_table(spark, base, "categories"), as_of, months)
 
 
+def average_selections(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, months: int = 6) -> DataFrame:
+    """Average monthly signed amount of whole groups and categories, each with every narrowing by relation, context and special."""
+    since = D.add_months(D.month_start(as_of), 1 - months)
+    rows = ledger_scan(spark, base, ["date", "amount", "group", "category", "relation", "context", "special"], where=D.booked_between(since, None))
+    return recurrence.average_selections(rows, read_table(spark, base, "categories"), as_of, months)
+
+
 def average_to_rule(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, months: int = 6,
                     out_dir: str | None = None) -> DataFrame:
     """A monthly budget rule from each pair's average, appended to the plan as a new snapshot."""
@@ -71,6 +79,22 @@ def average_to_rule(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF
     return _append_rules(spark, rules, new_rules, out_dir, "average-rules")
 
 
+def refresh_plan(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Regular upkeep of the recurring rules: end those whose payments stopped, correct amounts, add detected ones.
+
+    Writes the plan as the next snapshot (``recurring``) and the number of changes of each kind (``summary``).
+    Returns the plan with each rule's ``change``: 'new', 'ended', 'repriced' or null.
+    """
+    out_dir, added = out_dir or work_path(spark, "plan-refresh"), F.lit("new")
+    rules = read_table(spark, base, "recurring").withColumn("change", F.lit(None).cast("string"))
+    rules = rules.unionByName(recurring_suggestions(spark, base, as_of).withColumn("change", added))
+    rows = ledger_scan(spark, base, ["date", "amount", "applicant"], where=F.col("amount").isNotNull() & F.col("applicant").isNotNull())
+    refreshed = write_snapshot(planning.refresh_rules(rules, rows, D.as_date(as_of)), f"{out_dir}/refreshed")
+    write_snapshot(refreshed.drop("change"), f"{out_dir}/recurring")
+    write_snapshot(refreshed.where("change IS NOT NULL").groupBy("change").count(), f"{out_dir}/summary")
+    return refreshed
+
+
 # DuckDB statements of the same results (independent test oracles).
 
 _REGISTERED = """u AS (SELECT DISTINCT * FROM bookings),
@@ -198,3 +222,34 @@ SELECT CAST(top.m + row_number() OVER (ORDER BY "group", category) AS BIGINT) AS
        CAST(NULL AS DATE) AS end_date, 'aktiv' AS status, 20.0 AS variability, 'Ø über 6 Monate' AS note
 FROM avg, top WHERE average <> 0
 """
+
+AVERAGE_SELECTIONS_SQL = f"""
+WITH {_REGISTERED},
+r AS (SELECT * FROM reg WHERE date >= DATE '2026-01-01' AND "group" IN (SELECT "group" FROM categories WHERE "group" <> '')),
+n AS (SELECT "group", category, relation, context, special, sum(amount) AS total, grouping(category) AS gc, grouping(relation) AS gr,
+             grouping(context) AS gx, grouping(special) AS gs FROM r GROUP BY "group", CUBE (category, relation, context, special))
+SELECT "group", category, relation, context, special,
+       CAST(sign(coalesce(total, 0)) * ((CAST(abs(coalesce(total, 0)) * 100 AS BIGINT) + 3) // 6) / 100.0 AS DECIMAL(18,2)) AS average
+FROM n WHERE (gc = 1 OR category <> '' AND ("group", category) IN (SELECT ("group", category) FROM categories))
+  AND (gr = 1 OR relation <> '') AND (gx = 1 OR context <> '') AND (gs = 1 OR special IS NOT NULL)
+"""
+
+REFRESH_PLAN_SQL = f"""
+WITH fresh AS ({RECURRING_SUGGESTIONS_SQL}),
+plan AS (SELECT *, NULL AS change FROM recurring UNION ALL BY NAME SELECT *, 'new' AS change FROM fresh),
+u AS (SELECT DISTINCT iban, row_id, date, amount, applicant FROM bookings WHERE iban IN (SELECT "IBAN" FROM accounts) AND amount IS NOT NULL),
+p AS (SELECT forecast_id, max(b.date) AS last_date, arg_max(b.amount, struct_pack(d := b.date, r := b.row_id), 3) AS latest
+      FROM plan r JOIN u b ON b.applicant = r.applicant AND b.iban = r.iban AND (b.amount >= 0) = (r.amount >= 0)
+      WHERE r.status = 'aktiv' GROUP BY forecast_id),
+j AS (SELECT r.*, latest, greatest(start_date, last_date) AS since,
+             CASE WHEN interval_num < 1 THEN NULL WHEN interval_type = 'wöchentlich' THEN to_days(7 * interval_num) WHEN interval_type = 'monatlich' THEN to_months(interval_num)
+                  WHEN interval_type = 'quartalsweise' THEN to_months(3 * interval_num) WHEN interval_type = 'halbjährlich' THEN to_months(6 * interval_num)
+                  WHEN interval_type = 'jährlich' THEN to_months(12 * interval_num) END AS step
+      FROM plan r LEFT JOIN p USING (forecast_id)),
+e AS (SELECT *, latest IS NOT NULL AND coalesce(CAST(since + step AS DATE) + step < DATE '2026-06-15', false) AS ended FROM j),
+c AS (SELECT *, CASE WHEN NOT ended AND len(latest) = 3 AND latest[1] = latest[2] AND latest[2] = latest[3] THEN latest[1] ELSE amount END AS now FROM e)
+SELECT forecast_id, applicant, now AS amount, "group", category, relation, context, iban, interval_type, interval_num, start_date, end_date,
+       CASE WHEN ended THEN 'beendet' ELSE status END AS status, variability, note,
+       coalesce(change, CASE WHEN ended THEN 'ended' WHEN now <> amount THEN 'repriced' END) AS change
+FROM c
+"""
