@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -57,13 +58,31 @@ def mark_of(value: str) -> str:
     return max(marks, default="")
 
 
+@dataclass(slots=True)
+class Open:
+    """An open element, with what its place among the open ones says, so that none of them is looked through again."""
+
+    tag: str
+    skipped: bool
+    container: int  # innermost container
+    block: int  # place of the innermost block element, -1 if none
+    frame: int  # the same of block or skipped elements
+    marked: bool  # inline within marked elements
+
+
 class Blocks(HTMLParser):
-    """The text blocks of a page, each with the containers around it."""
+    """The text blocks of a page, each with the container around it.
+
+    Containers form a tree: ``parents`` and ``names`` (generalised, after a mark) by number, the page itself first.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, generalised name after its mark, skipped
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []  # containers, text, characters in links
+        self.parents, self.names = [-1], ["page"]
+        self.numbers: dict[tuple[int, str], int] = {}
+        self.open: list[Open] = [Open("", False, 0, -1, -1, False)]
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.blocks: list[tuple[int, str, int]] = []  # container, text, characters in links
         self.parts: list[str] = []
         self.linked = 0
         self.feed(html)
@@ -74,80 +93,95 @@ class Blocks(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append((("page", *(name for tag, name, _ in self.open if tag in BLOCKS and tag != "p" or name[0] in MARKS)), text, self.linked))
+                self.blocks.append((self.open[-1].container, text, self.linked))
             self.parts, self.linked = [], 0
 
+    def container(self, parent: int, name: str) -> int:
+        number = self.numbers.setdefault((parent, name), len(self.names))
+        if number == len(self.names):
+            self.parents.append(parent)
+            self.names.append(name)
+        return number
+
+    def leave(self, at: int) -> None:
+        """Close all elements from a place on."""
+        while len(self.open) > at:
+            self.places[self.open.pop().tag].pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_block()
-            while self.open and tag in ENDS.get(self.open[-1][0], ()):
-                self.open.pop()
-            at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] in BLOCKS), -1)
-            if at >= 0 and tag in ENDS.get(self.open[at][0], ()):
-                del self.open[at:]
+            while tag in ENDS.get(self.open[-1].tag, ()):
+                self.leave(len(self.open) - 1)
+            at = self.open[-1].block
+            if at > 0 and tag in ENDS.get(self.open[at].tag, ()):
+                self.leave(at)
         elif tag == "br":
             self.parts.append(" ")
         if tag in VOID:
             return
         names = sorted({w for key, value in attrs if key in ("class", "id", "role") and value for w in NAMES.findall(value.lower())})
         mark = "" if tag in ("html", "body", "article", "main") else max([mark_of(value) for key, value in attrs if key in ("class", "id", "role") and value], default="")
-        skipped = bool(self.open and self.open[-1][2]) or tag in SKIPPED
-        self.open.append((tag, (mark or "!" * (tag == "form")) + ".".join([tag, *names[:3]]), skipped))
+        mark = mark or "!" * (tag == "form")
+        around, here, block = self.open[-1], len(self.open), tag in BLOCKS
+        inner = self.container(around.container, mark + ".".join([tag, *names[:3]])) if block and tag != "p" or mark else around.container
+        self.places[tag].append(here)
+        self.open.append(Open(tag, around.skipped or tag in SKIPPED, inner, here if block else around.block,
+                              here if block or tag in SKIPPED else around.frame, not block and (around.marked or bool(mark))))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), -1)
-        if at < 0:
+        if not self.places[tag]:
             return
-        if any(name[0] in BLOCKS or name[0] in SKIPPED for name in self.open[at:]):
+        at = self.places[tag][-1]
+        if self.open[-1].frame >= at:
             self.end_block()
             if tag not in BLOCKS and tag not in SKIPPED:  # a stray inline end tag doesn't close containers
                 return
-        del self.open[at:]
+        self.leave(at)
 
     def handle_data(self, data: str) -> None:
-        inline = next((i for i in range(len(self.open), 0, -1) if self.open[i - 1][0] in BLOCKS), 0)
-        if not (self.open and self.open[-1][2]) and not any(name[0] in MARKS for _, name, _ in self.open[inline:]):
+        if not self.open[-1].skipped and not self.open[-1].marked:
             self.parts.append(data)
-            if any(tag == "a" for tag, _, _ in self.open):
+            if self.places["a"]:
                 self.linked += len(data)
 
-
-def share(path: str) -> float:
-    """Share of its text that a container counts for: less below a mark, unless an article or main element stands between."""
-    least = 1.0
-    for name in path.split(">"):
-        tag = name.split(".")[0]
-        if tag == "main" or tag == "article" and least > MARKS["?"]:
-            least = 1.0
-        least = min(least, MARKS.get(name[0], 1.0))
-    return least
+    def path(self, container: int) -> str:
+        """Names of a container and all around it, from the page on."""
+        names = []
+        while container >= 0:
+            names.append(self.names[container])
+            container = self.parents[container]
+        return ">".join(reversed(names))
 
 
-def container_scores(page: Blocks) -> dict[str, float]:
-    """Text each container holds outside links, less for text held further down, more for article-like elements.
+def best_path(page: Blocks) -> str | None:
+    """Path of the container with the most text outside links; text held further down counts less, article-like elements more.
 
-    Text in a marked container counts for that one and those in it, not for those around it.
+    Text in a marked container counts for that one and those in it, not for those around it. A marked one counts for
+    a share of its text, unless an article or main element stands between.
     """
-    scores: dict[str, float] = defaultdict(float)
-    for containers, text, linked in page.blocks:
-        worth = max(0, len(text) - 2 * linked)
-        for up in range(len(containers), 0, -1):
-            scores[">".join(containers[:up])] += worth * 0.9 ** (len(containers) - up)
-            if containers[up - 1][0] in MARKS:
-                break
-    for path in scores:
-        scores[path] *= share(path)
-        if path.rsplit(">", 1)[-1].split(".")[0] in ("article", "main"):
-            scores[path] *= 1.5
-    return scores
-
-
-def best_path(page: Blocks) -> str | None:
-    scores = container_scores(page)
-    return max(scores, key=lambda path: (scores[path], len(path), path)) if scores else None
+    scores, held, shares = [0.0] * len(page.names), [False] * len(page.names), [1.0] * len(page.names)
+    for container, text, linked in page.blocks:
+        scores[container] += max(0, len(text) - 2 * linked)
+        held[container] = True
+    for inner in range(len(scores) - 1, 0, -1):  # containers have greater numbers than those around them
+        if held[inner] and page.names[inner][0] not in MARKS:
+            scores[page.parents[inner]] += 0.9 * scores[inner]
+            held[page.parents[inner]] = True
+    for container, name in enumerate(page.names[1:], 1):
+        tag, least = name.split(".")[0], shares[page.parents[container]]
+        if tag == "main" or tag == "article" and least > MARKS["?"]:
+            least = 1.0
+        shares[container] = min(least, MARKS.get(name[0], 1.0))
+        scores[container] *= shares[container] * (1.5 if tag in ("article", "main") else 1.0)
+    lengths = [len(page.names[0])]
+    for parent, name in zip(page.parents[1:], page.names[1:]):
+        lengths.append(lengths[parent] + 1 + len(name))
+    best = max(((scores[k], lengths[k]) for k, some in enumerate(held) if some), default=None)
+    return max((page.path(k) for k, some in enumerate(held) if some and (scores[k], lengths[k]) == best), default=None)
 
 
 def main_blocks(page: Blocks, path: str) -> list[str]:
@@ -155,17 +189,19 @@ def main_blocks(page: Blocks, path: str) -> list[str]:
 
     Article and main elements are never left. A parent that adds nothing is passed only below one that adds the headline (h1).
     """
-    core = tuple(path.split(">"))
-
-    def shared(containers: tuple[str, ...]) -> int:
-        return next((i for i, (a, b) in enumerate(zip(containers, core)) if a != b), min(len(containers), len(core)))
-
-    kept = [(at, containers, text, linked) for containers, text, linked in page.blocks
-            if (at := shared(containers)) and not any(name[0] in MARKS for name in containers[at:])]
+    core = path.split(">")
+    # For each container: how many names of the path it shares, whether it lies on the path, whether a mark stands off it.
+    shared, on, off = [1], [core[0] == page.names[0]], [False]
+    for parent, name in zip(page.parents[1:], page.names[1:]):
+        same = on[parent] and shared[parent] < len(core) and core[shared[parent]] == name
+        shared.append(shared[parent] + same)
+        on.append(same)
+        off.append(off[parent] or not same and name[0] in MARKS)
+    kept = [(shared[inner], inner, text, linked) for inner, text, linked in page.blocks if on[0] and not off[inner]]
     if all(at < len(core) for at, *_ in kept):
         return []
     adding = {at for at, _, text, linked in kept if len(text) > 2 * linked}
-    headed = {at for at, containers, _, _ in kept if containers[-1].split(".")[0] == "h1"}
+    headed = {at for at, inner, _, _ in kept if page.names[inner].split(".")[0] == "h1"}
     top = len(core)
     while top > 1 and core[top - 1].split(".")[0] not in ("article", "main"):
         above = next((at for at in range(top - 1, 0, -1) if at in adding or core[at - 1].split(".")[0] in ("article", "main")), 0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -16,8 +17,13 @@ from pyspark.sql import functions as F
 from saldora.llm.shared import key_range, range_offsets, stored
 from saldora.llm.tokens import LONG_WORD, slices
 
-#: Words kept per worker process; the store starts anew beyond that.
-MAX_KEPT = 1_000_000
+#: Words kept per worker process. Beyond half of it, those that no text uses again are dropped.
+MAX_KEPT = 1_600_000
+#: Punctuation that is stored apart from the words before it.
+TAIL = ".,;:!?"
+#: A token in which such punctuation follows a letter or digit; a blank and a line break are letters in vocabularies.
+MIXED = re.compile(rf"(?![ĠĊ])[^\W_][{TAIL}]")
+
 
 class Encoder:
     """Token ids of texts as little-endian 32-bit numbers.
@@ -35,6 +41,9 @@ class Encoder:
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.blank = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(self.tokenizer.get_vocab_size())])
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {}
+        self.apart = not any(map(MIXED.search, self.tokenizer.get_vocab()))
 
     def ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -50,6 +59,28 @@ class Encoder:
             raw, starts = ids.tobytes(), (4 * (edges[:-1] + len(lead))).tolist()
             self.words.update(zip(some, map(raw.__getitem__, map(slice, starts, (4 * edges[1:]).tolist()))))
 
+    def missing(self, words: set[str]) -> set[str]:
+        """Words that aren't stored; those in the older store move to the newer one."""
+        new = words - self.words.keys()
+        again = new & self.older.keys()
+        self.words.update(zip(again, map(self.older.__getitem__, again)))
+        return new - again
+
+    def add(self, words: set[str]) -> None:
+        """Store new words. If no token reaches from a word into the punctuation behind it, both are encoded once and joined."""
+        ends = {}
+        if self.apart:
+            for word in words:
+                stem = word.rstrip(TAIL)
+                if stem and stem is not word and stem[-1].isalnum():
+                    ends[word] = stem
+        self.learn(list(self.missing((words - ends.keys()).union(ends.values()))))
+        for word, stem in ends.items():
+            tail = word[len(stem) :]
+            if tail not in self.tails:
+                self.tails[tail] = self.ids([tail])[0]
+            self.words[word] = self.words[stem] + self.tails[tail]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text. A stored word stands for itself with a blank before it, or without if it begins with a line break."""
         split = []
@@ -58,14 +89,15 @@ class Encoder:
             plain = text.replace("\n", "").isprintable() and "" not in words and "\n" not in words
             split.append(words if plain and not any(token in text for token in self.added) else [text])
         starts = self.ids([words[0] for words in split])
-        if len(self.words) >= MAX_KEPT:
-            self.words.clear()
-        new = list(set().union(*(words[1:] for words in split)) - self.words.keys())
-        self.learn(new)
+        if len(self.words) >= MAX_KEPT // 2:
+            self.words, self.older = {}, self.words
+        new = self.missing(set().union(*(words[1:] for words in split)))
+        self.add(new)
         out = [b"".join([start, *map(self.words.__getitem__, words[1:])]) for start, words in zip(starts, split)]
         for word in new:
             if len(word) > LONG_WORD:
-                del self.words[word]
+                self.words.pop(word, None)
+                self.words.pop(word.rstrip(TAIL), None)
         return out
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Session setting that holds the secret key.
+KEY_SETTING = "saldora.pseudonym.key"
 #: Characters that are permuted among themselves; all others stay where they are.
 ALPHABETS = (
     "0123456789",
@@ -208,8 +211,15 @@ def _phone(found: Column, key: str) -> Column:
 
 
 def _social(found: Column, key: str) -> Column:
-    """Numbers of areas and groups that are never given out stay."""
-    return F.when(found.rlike(r"^(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)"), permute_text(found, key)).otherwise(found)
+    """Permute a number until it is one that can be given out; numbers of areas and groups that never are stay."""
+    given = r"^(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)"
+
+    def move(state: Column, _: Column) -> Column:
+        return F.when(state["done"], state).otherwise(_with(permute_text(state["text"], key), lambda new: F.struct(new.alias("text"), new.rlike(given).alias("done"))))
+
+    # Moving on from such a number reaches one again; one in nine moves misses, so 24 are enough.
+    moved = F.aggregate(F.sequence(F.lit(1), F.lit(24)), F.struct(found.alias("text"), F.lit(False).alias("done")), move)["text"]
+    return F.when(found.rlike(given), moved).otherwise(found)
 
 
 def _email(found: Column, key: str) -> Column:
@@ -240,13 +250,22 @@ def pseudonymise(text: Column, key: str) -> Column:
     return F.when(text.rlike("[0-9@]") & text.rlike(_any_of(FORMATS)), _replace(text, tuple(FORMATS), key)).otherwise(text)
 
 
-def without_personal_data(documents: DataFrame, key: str = "saldora") -> DataFrame:
+def secret_key(spark: SparkSession) -> str:
+    """The session's key for pseudonyms, or a random one for this call."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(16)
+
+
+def without_personal_data(documents: DataFrame, key: str | None = None) -> DataFrame:
     """Replace personal data in ``text`` by pseudonyms; all other columns and all rows stay.
 
     E-mail addresses, phone numbers, IPv4 addresses, card numbers with a right checksum, account
     numbers (IBAN) with right check digits, US social security numbers and valid dates of 1900 to 2099 get another value of
     the same format, permuted with ``key``. Equal values get equal pseudonyms in all documents,
     different ones stay different. Numbers that fail their check are no personal data and stay.
-    Null stays null, empty stays empty. Keep the key secret: whoever has it can undo the permutation.
+    Null stays null, empty stays empty.
+
+    Whoever has the key can undo the permutation, so keep it secret. Without ``key`` the session setting
+    ``saldora.pseudonym.key`` counts; if that is unset too, a random key is used once and
+    forgotten, and pseudonyms can't be linked with those of other runs.
     """
-    return documents.withColumn("text", pseudonymise(F.col("text"), key))
+    return documents.withColumn("text", pseudonymise(F.col("text"), key or secret_key(documents.sparkSession)))

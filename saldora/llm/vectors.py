@@ -15,7 +15,7 @@ from saldora.llm.near_text import local_links
 from saldora.llm.shared import components, stored
 
 #: Vectors that one task holds at a time from each side of a comparison.
-BLOCK = 1024
+BLOCK = 2048
 #: About as many top-level nodes are made over all labels at most; larger nodes are cut into more blocks.
 MAX_NODES = 4096
 
@@ -48,9 +48,11 @@ class CoverTree:
 
     A node's own centre is the first centre below it, and every further row farther than the
     level's radius from all centres so far becomes one, so each row lies in a ball of each level.
+    A node stays whole if its balls would hold fewer than eight rows on average: comparing its rows
+    is then cheaper than comparing balls.
     """
 
-    def __init__(self, units: np.ndarray, leaf: int = 24):
+    def __init__(self, units: np.ndarray, leaf: int = 64):
         self.units, self.leaf = units, leaf
         rows = np.arange(len(units))
         self.root = Node(0, rows, float(self.distances(0, rows).max()), 2.0)
@@ -68,11 +70,13 @@ class CoverTree:
             level = min(node.level / 2, max(node.radius / 2, 1e-9))
             near = self.distances(node.centre, node.rows)
             owner, centres = np.zeros(len(node.rows), int), [node.centre]
-            while (far := int(near.argmax())) >= 0 and near[far] > level:
+            while near[far := int(near.argmax())] > level and len(centres) * 8 <= len(near):
                 centres.append(int(node.rows[far]))
                 away = self.distances(centres[-1], node.rows)
                 owner[away < near] = len(centres) - 1
                 near = np.minimum(near, away)
+            if near.max() > level:
+                continue
             order = np.argsort(owner, kind="stable")
             edges = np.searchsorted(owner[order], np.arange(len(centres) + 1))
             for centre, a, b in zip(centres, edges, edges[1:]):
@@ -168,16 +172,28 @@ def _compare_nodes(classes: DataFrame, threshold: float) -> DataFrame:
     placed = stored(classes.withColumn("at", nearest("part", "embedding")).select("part", "rep", "copies", "embedding", "at.*"), "placed")
     nodes = placed.groupBy("part", "node").agg(F.max("gap").alias("radius"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
 
+    # Only labels with centres are collected, so there are about MAX_NODES rows at most.
+    held: dict[int, list[tuple[int, float, int]]] = {}
+    for row in nodes.join(F.broadcast(sizes), "part", "left_semi").select("part", "node", "radius", "blocks").toLocalIterator():
+        held.setdefault(row["part"], []).append((row["node"], row["radius"], row["blocks"]))
+    known = {part: tuple(map(np.array, zip(*rows))) for part, rows in held.items()}
     reach = float(np.sqrt(2 - 2 * threshold)) + 1e-6
 
-    @F.pandas_udf("boolean")
-    def meet(part: pd.Series, a: pd.Series, b: pd.Series, radii: pd.Series) -> pd.Series:
-        known = sent.value
-        return pd.Series([p not in known or np.linalg.norm(known[p][i] - known[p][j]) <= r + reach for p, i, j, r in zip(part, a, b, radii)])
+    @F.pandas_udf("array<struct<other: int, other_blocks: int>>")
+    def met(part: pd.Series, node: pd.Series, radius: pd.Series, blocks: pd.Series) -> pd.Series:
+        """Nodes whose rows may lie within reach of this one's."""
+        out = []
+        for p, n, r, b in zip(part, node, radius, blocks):
+            if p in sent.value and p in known:
+                others, radii, counts = known[p]
+                near = np.linalg.norm(sent.value[p][others] - sent.value[p][n], axis=1) <= radii + r + reach
+                out.append(list(zip(others[near].tolist(), counts[near].tolist())))
+            else:
+                out.append([(n, b)])
+        return pd.Series(out)
 
-    others = nodes.select("part", F.col("node").alias("other"), F.col("radius").alias("other_radius"), F.col("blocks").alias("other_blocks"))
-    pairs = nodes.join(others, "part").filter(meet("part", "node", "other", F.col("radius") + F.col("other_radius")))
-    tiles = placed.drop("gap").join(pairs.drop("radius", "other_radius"), ["part", "node"])
+    pairs = nodes.select("part", "node", "blocks", F.inline(met("part", "node", "radius", "blocks")))
+    tiles = placed.drop("gap").join(pairs, ["part", "node"])
     tiles = tiles.withColumn("own", F.struct("node", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int").alias("block")))
     tiles = tiles.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1))).withColumn("with", F.struct(F.col("other").alias("node"), "block"))
     tiles = tiles.select("part", F.least("own", "with").alias("p"), F.greatest("own", "with").alias("q"), (F.col("own") <= F.col("with")).alias("first"), "rep", "copies", "embedding")
@@ -197,6 +213,7 @@ def _compare_nodes(classes: DataFrame, threshold: float) -> DataFrame:
         linked |= linked.T
         np.fill_diagonal(linked, False)
         found = linked.any(axis=1)
-        return pa.table({"rep": nodes[found], "links": (linked @ copies)[found].astype(np.int64), "low": local_links(linked, nodes)[found]})
+        linked, nodes = linked[np.ix_(found, found)], nodes[found]
+        return pa.table({"rep": nodes, "links": linked @ copies[found], "low": local_links(linked, nodes) if len(nodes) else nodes})
 
     return tiles.groupBy("part", "p", "q").applyInArrow(compare, "rep long, links long, low long")

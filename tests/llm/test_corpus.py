@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -256,3 +257,56 @@ def test_quality_scores(spark):
     assert all(r.predicted == int(r.doc_id < 100) for r in rows if r.doc_id < 200)
     assert [r.score for r in rows if r.doc_id >= 200] == [0.5, 0.5]
     assert {r.score for r in quality.score_quality(frame, labels.limit(0)).collect()} == {0.5}
+
+
+def test_deeply_nested_page_takes_linear_time():
+    """Ten thousand open elements of each kind; the text is that of a shallow page."""
+    for page in ("<div>x " * 10000, "<font>x " * 10000, "<font>" + "<div>x</font>" * 10000):
+        start = time.process_time()
+        blocks = html.Blocks(page)
+        text = html.text_below(blocks, html.best_path(blocks))
+        assert set(text.split()) == {"x"} and time.process_time() - start < 2
+
+
+def test_social_security_pseudonyms_can_be_given_out(spark):
+    """Made-up numbers: all pseudonyms are valid and distinct, equal with one key and others with another."""
+    from pyspark.sql import functions as F
+
+    numbers = spark.range(2000).select(F.format_string("%03d-%02d-%04d", 1 + F.col("id") % 665, 1 + F.col("id") % 99, 1 + F.col("id")).alias("text"))
+    new = [r.text for r in pii.without_personal_data(numbers, "a secret of this test").collect()]
+    assert len(set(new)) == 2000 and all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", n) for n in new)
+    spark.conf.set(pii.KEY_SETTING, "a secret of this test")
+    assert [r.text for r in pii.without_personal_data(numbers).collect()] == new
+    spark.conf.unset(pii.KEY_SETTING)
+    assert [r.text for r in pii.without_personal_data(numbers).collect()] != new
+
+
+def test_words_and_punctuation_are_stored_apart():
+    """Ids equal the library's for words with endings, also when the store is renewed again and again."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, encoder, random = Tokenizer.from_file(path), packing.Encoder(path), np.random.default_rng(4)
+    assert encoder.apart
+    pieces = ["river", "Stone", "é", "x1", "don't", "'s", "日本", "²", "a.b", "...", "?!", ",", ".", ";", '"', "-", "\n", " ", " ", " "]
+    for turn in range(60):
+        texts = ["".join(random.choice(pieces, 50)) for _ in range(20)]
+        if turn % 7 == 6:
+            encoder.words, encoder.older = {}, encoder.words
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_mix_targets_follow_weights(spark):
+    """Targets against a plain reckoning: shares by weight 5, 2, 1, 5, ..., none above twice a source's words."""
+    sizes = {"a": 900, "b": 40, "c": 700, "d": 10, None: 300}
+    rows = [(n, "w " * (size // 10), source) for n, (source, size) in enumerate((s, z) for s, z in sizes.items() for _ in range(10))]
+    got = {r.source: r.target for r in mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).select("doc.source", "target").distinct().collect()}
+    weights = dict(zip(["a", "b", "c", "d", None], [5, 2, 1, 5, 2]))
+    want, left, total = {}, set(sizes), 1.5 * sum(sizes.values())
+    while left:
+        share = {s: total * weights[s] / sum(weights[o] for o in left) for s in left}
+        full = {s for s in left if share[s] > 2 * sizes[s]}
+        want |= {s: 2 * sizes[s] if full else share[s] for s in full or left}
+        total -= sum(want[s] for s in full)
+        left = left - full if full else set()
+    assert got == pytest.approx(want)
