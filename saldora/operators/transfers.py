@@ -53,7 +53,7 @@ def own_transfers(rows: DataFrame, accounts: DataFrame, reach: int = 3) -> DataF
     days = days.withColumn("starts", starts).select("Person", "size", "date", F.sum("starts").over(before).alias("part"))
     booking = F.struct("iban", "row_id", F.unix_date("date").alias("day"), (F.col("amount") < 0).alias("out"))
     parts = rows.join(days, ["Person", "size", "date"]).groupBy("Person", "size", "part")
-    parts = parts.agg(F.count_if("amount < 0").alias("n_out"), F.count("*").alias("n"), F.min("iban").alias("a"), F.max("iban").alias("b"), F.collect_list(booking).alias("bookings"))
+    parts = parts.agg(F.count_if(F.col("amount") < 0).alias("n_out"), F.count("*").alias("n"), F.min("iban").alias("a"), F.max("iban").alias("b"), F.collect_list(booking).alias("bookings"))
 
     @F.pandas_udf(PAIRS)
     def pairs(groups: pd.Series) -> pd.Series:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldora.functions import dates as D
-from saldora.operators import planning, recurrence
+from saldora.operators import payees, planning, recurrence
 from saldora.plans.common import AS_OF
 from saldora.session import work_path
 from saldora.sources.sinks import write_snapshot
@@ -54,6 +54,12 @@ def category_votes(spark: SparkSession, base: str) -> DataFrame:
                                                  where=recurrence.voting()))
 
 
+def unify_payees(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The payee that each spelling in the ledger stands for, written as a table that votes and reports can look up."""
+    found = payees.unify_payees(ledger_scan(spark, base, ["applicant"], registered=False))
+    return write_snapshot(found, f"{out_dir or work_path(spark, 'payee-names')}/payees")
+
+
 def category_average(spark: SparkSession, base: str, as_of: str | dt.date = AS_OF, months: int = 6, relation: str | None = None,
                      context: str | None = None, special: bool | None = None) -> DataFrame:
     """Average monthly signed amount per taxonomy pair over the last months, optionally of rows with some labels only."""

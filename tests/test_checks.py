@@ -2,26 +2,40 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from saldora.operators import filters, reports, series
-from saldora.operators.transfers import match
+from saldora.operators.transfers import match, own_transfers
 from saldora.plans import checks, imports, planning
+from saldora.sources import schemas
 from saldora.sources.tables import read_table
 from tests.compare import diff, duck
-from tests.frames import ledger
-
-
-def test_own_transfers_equal_greedy_choice_over_all_pairs(spark, sf_dir):
-    """All candidate pairs in order, each taken if both bookings are still free."""
-    pairs = duck(sf_dir).execute(checks.OWN_TRANSFER_CANDIDATES_SQL).df()
+from tests.frames import frame, ledger
+
+
+def test_own_transfers_equal_greedy_choice_over_all_pairs(spark):
+    """Made-up bookings of few amounts on few days: all pairs in order, each taken if both bookings are still free."""
+    random, start = np.random.default_rng(3), dt.date(2025, 1, 1)
+    rows = [{"iban": f"I{random.integers(6)}", "row_id": k, "date": start + dt.timedelta(days=int(random.integers(60))),
+             "amount": int(random.choice([-30, -20, -10, 0, 10, 20, 30]))} for k in range(600)]
+    rows += [rows[0], {"iban": "I1", "row_id": 900, "date": start}]
+    owners = frame(spark, schemas.ACCOUNTS, [{"Person": f"P{k % 2}", "Bank": "B", "Konto": "Giro", "IBAN": f"I{k}"} for k in range(5)])
+    book = ledger(spark, rows)
+    con = duckdb.connect()
+    con.register("bookings", book.select("iban", "row_id", F.col("date").cast("string").alias("day"), "amount").toPandas())
+    con.register("accounts", owners.toPandas())
+    pairs = con.execute(checks.OWN_TRANSFER_CANDIDATES_SQL.replace("FROM bookings b", "FROM (SELECT *, day::DATE AS date FROM bookings) b")).df()
     taken, keep = set(), []
     for p in pairs.itertuples():
         ends = {(p.out_iban, p.out_row_id), (p.in_iban, p.in_row_id)}
         keep.append(not ends & taken)
         taken |= ends if keep[-1] else set()
-    assert keep and not diff(checks.own_transfers(spark, sf_dir).toPandas(), pairs[keep])
+    assert 50 < sum(keep) < len(keep) and not diff(own_transfers(book.distinct(), owners).toPandas(), pairs[keep])
 
 
 def test_transfers_contested_on_both_sides():
