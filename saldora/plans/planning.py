@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldora.functions import dates as D
-from saldora.operators import payees, planning, recurrence
+from saldora.operators import labelling, payees, planning, recurrence
 from saldora.plans.common import AS_OF
 from saldora.session import work_path
 from saldora.sources.sinks import write_snapshot
@@ -54,6 +54,21 @@ def category_votes(spark: SparkSession, base: str) -> DataFrame:
                                                  where=recurrence.voting()))
 
 
+def label_unknown_payees(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Suggested group and category for unlabelled bookings whose payee was never labelled; the ledger stays as it is.
+
+    Writes the suggestions (``labels``) and how well payees hidden from learning are labelled (``hidden``).
+    """
+    out_dir = out_dir or work_path(spark, "unknown-payees")
+    columns = ["applicant", "purpose", "posting_text", "amount", "group", "category"]
+    labelled = ledger_scan(spark, base, columns, registered=False, where=(F.col("group") != "") & (F.col("category") != ""))
+    model = write_snapshot(labelling.learn_labels(labelled), f"{out_dir}/model")
+    open_rows = ledger_scan(spark, base, columns, registered=False, where=F.col("group").isNull() & F.col("category").isNull())
+    open_rows = open_rows.join(category_votes(spark, base).select("applicant"), "applicant", "left_anti")
+    write_snapshot(labelling.hidden_share(labelled), f"{out_dir}/hidden")
+    return write_snapshot(labelling.suggest_labels(open_rows, model), f"{out_dir}/labels")
+
+
 def unify_payees(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """The payee that each spelling in the ledger stands for, written as a table that votes and reports can look up."""
     found = payees.unify_payees(ledger_scan(spark, base, ["applicant"], registered=False))
