@@ -102,8 +102,8 @@ def near_copies(documents: DataFrame, threshold: float = 0.8, n: int = 5, recall
     ``documents`` needs ``doc_id`` and ``text``. Returns one row per input row: ``doc_id``, ``class_id`` (smallest
     doc_id that links lead to), ``n_links`` (other documents within the threshold) and ``kept`` (doc_id = class_id).
     Texts of fewer than ``n`` words are one run. Null, empty and blank texts link with nothing and
-    are kept. A row with a null doc_id has a null class and is kept. Equal rows that repeat a doc_id count as copies
-    and are all kept if one is.
+    are kept. A row with a null doc_id has a null class and is kept. Rows that repeat a doc_id are judged by their own texts;
+    equal ones count as copies.
     """
     bands, rows = choose_bands(threshold, recall, hashes)
 
@@ -121,23 +121,23 @@ def near_copies(documents: DataFrame, threshold: float = 0.8, n: int = 5, recall
 
     signed = stored(documents.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*"), "bands")
     known = signed.filter("doc_id is not null and grams is not null")
-    classes = stored(known.groupBy("grams").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "classes")
+    classes = stored(known.groupBy("grams").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+                     .withColumn("node", F.xxhash64("grams")), "classes")
 
-    keys = classes.select("rep", F.explode("bands").alias("band"))
-    firsts = keys.groupBy("band").agg(F.min("rep").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    stars = keys.join(firsts, "band").filter("rep != first").select(F.col("rep").alias("a"), F.col("first").alias("b"))
+    keys = classes.select("node", F.explode("bands").alias("band"))
+    firsts = keys.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    stars = keys.join(firsts, "band").filter("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
     clusters = components(stars)
     clusters = stored(clusters.unionAll(clusters.select(F.col("component").alias("node"), "component").distinct()), "clusters")
 
     links = stored(_verify(documents, classes, clusters, threshold, n), "links")
-    counts = links.groupBy("rep").agg(F.sum("links").alias("links"))
-    reached = components(links.select(F.col("rep").alias("a"), F.col("low").alias("b")))
-    found = (
-        classes.select("grams", "rep", "copies").filter("copies > 1")
-        .unionAll(classes.join(counts, "rep", "left_semi").filter("copies = 1").select("grams", "rep", "copies"))
-        .join(counts, "rep", "left").join(reached.withColumnRenamed("node", "rep"), "rep", "left")
-        .select("grams", F.coalesce("component", "rep").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    )
+    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
+    reached = components(links.select(F.col("node").alias("a"), F.col("low").alias("b")))
+    linked = classes.select("node", "grams", "rep", "copies").join(counts, "node").join(reached, "node", "left")
+    linked = linked.withColumn("component", F.coalesce("component", "node"))
+    linked = linked.join(linked.groupBy("component").agg(F.min("rep").alias("class_id")), "component")
+    copies = classes.filter("copies > 1").join(counts, "node", "left_anti").select("grams", F.col("rep").alias("class_id"), (F.col("copies") - 1).alias("n_links"))
+    found = linked.select("grams", "class_id", (F.col("links") + F.col("copies") - 1).alias("n_links")).unionAll(copies)
     out = signed.select("doc_id", "grams").join(stored(found, "found"), "grams", "left")
     class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id"))
     return out.select("doc_id", class_id.alias("class_id"), F.when(F.col("doc_id").isNull(), 0).otherwise(F.coalesce("n_links", F.lit(0))).cast("long").alias("n_links"),
@@ -147,21 +147,24 @@ def near_copies(documents: DataFrame, threshold: float = 0.8, n: int = 5, recall
 def _verify(documents: DataFrame, classes: DataFrame, clusters: DataFrame, threshold: float, n: int) -> DataFrame:
     """Compare the classes of every cluster: per class its links and the smallest class it reaches, block pair by block pair."""
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = clusters.join(sizes, "component").join(classes.select(F.col("rep").alias("node"), "copies"), "node")
+    members = clusters.join(sizes, "component").join(classes.select("node", "rep", "grams", "copies"), "node")
     members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    texts = documents.select(F.col("doc_id").alias("node"), "text").join(members, "node")
+    texts = documents.select(F.col("doc_id").alias("rep"), "text").join(members, "rep")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tiles = texts.select("component", "node", "copies", "text", "block", other.alias("other"))
+    tiles = texts.select("component", "node", "grams", "copies", "text", "block", other.alias("other"))
     tiles = tiles.withColumn("p", F.least("block", "other")).withColumn("q", F.greatest("block", "other")).drop("other")
 
     def compare(rows: pa.Table) -> pa.Table:
-        nodes, first = np.unique(rows["node"].to_numpy(), return_index=True)
-        rows = rows.take(first)
-        p, q, blocks = rows["p"][0].as_py(), rows["q"][0].as_py(), rows["block"].to_numpy()
-        order = np.argsort(blocks != p, kind="stable")
-        nodes, blocks, copies = nodes[order], blocks[order], rows["copies"].to_numpy()[order]
-        texts = rows["text"].take(order)
-        sets = [ngrams(text.as_py(), n) for text in texts]
+        import xxhash
+
+        rows = rows.take(np.argsort(rows["block"].to_numpy() != rows["p"][0].as_py(), kind="stable"))
+        sets = [ngrams(text.as_py() or "", n) for text in rows["text"]]
+        # Of texts that repeat a doc_id, one belongs to the class.
+        mine = {node: k for k, (node, s, known) in enumerate(zip(rows["node"].to_pylist(), sets, rows["grams"].to_pylist())) if xxhash.xxh3_128_digest(s.tobytes()) == known}
+        at = np.sort(np.fromiter(mine.values(), int, len(mine)))
+        rows, sets = rows.take(at), [sets[k] for k in at]
+        p, q = rows["p"][0].as_py(), rows["q"][0].as_py()
+        nodes, blocks, copies = (rows[name].to_numpy() for name in ("node", "block", "copies"))
         sizes = np.array([len(s) for s in sets], float)
         cut = len(sets) if p == q else int((blocks == p).sum())
         start = 0 if p == q else cut
@@ -172,12 +175,12 @@ def _verify(documents: DataFrame, classes: DataFrame, clusters: DataFrame, thres
         np.fill_diagonal(linked, False)
         found = linked.any(axis=1)
         low = local_links(linked, nodes)
-        return pa.table({"rep": nodes[found], "links": (linked @ copies)[found].astype(np.int64), "low": low[found]})
+        return pa.table({"node": nodes[found], "links": (linked @ copies)[found].astype(np.int64), "low": low[found]})
 
-    return tiles.groupBy("component", "p", "q").applyInArrow(compare, "rep long, links long, low long")
+    return tiles.groupBy("component", "p", "q").applyInArrow(compare, "node long, links long, low long")
 
 
 def without_near_copies(documents: DataFrame, **settings) -> DataFrame:
-    """One document of each group of near copies, columns unchanged."""
-    dropped = near_copies(documents, **settings).filter("not kept").select("doc_id").distinct()
+    """One document of each group of near copies, columns unchanged. Rows that repeat a doc_id all stay if one does."""
+    dropped = near_copies(documents, **settings).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).filter("not kept").select("doc_id")
     return documents.join(stored(dropped, "dropped"), "doc_id", "left_anti").select(*documents.columns)

@@ -61,10 +61,11 @@ class Encoder:
 
     def missing(self, words: set[str]) -> set[str]:
         """Words that aren't stored; those in the older store move to the newer one."""
-        new = words - self.words.keys()
-        again = new & self.older.keys()
+        new = words.difference(self.words)  # unlike "- keys()", this doesn't walk through the store
+        unknown = new.difference(self.older)
+        again = new - unknown
         self.words.update(zip(again, map(self.older.__getitem__, again)))
-        return new - again
+        return unknown
 
     def add(self, words: set[str]) -> None:
         """Store new words. If no token reaches from a word into the punctuation behind it, both are encoded once and joined."""

@@ -310,3 +310,27 @@ def test_mix_targets_follow_weights(spark):
         total -= sum(want[s] for s in full)
         left = left - full if full else set()
     assert got == pytest.approx(want)
+
+
+def test_texts_that_repeat_a_doc_id_are_told_apart(spark):
+    """The second text of id 1 has a near copy, the first has none."""
+    one, two = prose(501, 200), prose(502, 200)
+    rows = [(1, one), (1, two), (5, two + " end"), (7, prose(503, 200)), (7, prose(503, 200))]
+    found = near_text.near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.class_id, r.n_links, r.kept) for r in found.collect()) == [(1, 1, 0, True), (1, 1, 1, True), (5, 1, 1, False), (7, 7, 1, True), (7, 7, 1, True)]
+
+
+def test_pipeline_stages(spark, tmp_path):
+    """Stages that filter return the columns of their input, drop what they should, and take an empty table."""
+    import corpus_pipeline
+
+    good, bad = "A clear sentence about rivers and towns. " * 12, "click here !!! buy now $$$ >>> free free free\n" * 12
+    rows = [(k, f"{prose(k, 60)}. {good}" if k % 2 else bad + str(k), "en", "s") for k in range(60)] + [(100, f"{prose(1, 60)}. {good}", "en", "s")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    spark.createDataFrame([(k, k % 2, 0) for k in range(60)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.keep_good(spark, documents, str(tmp_path))
+    assert kept.schema == documents.schema and {r.doc_id for r in kept.collect()} == {*range(1, 60, 2), 100}
+    single = corpus_pipeline.drop_copies(spark, kept, str(tmp_path))
+    assert single.schema == documents.schema and len({r.text for r in single.collect()}) == single.count() < kept.count()
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, documents.limit(0), str(tmp_path)).count() == 0
