@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldora.functions.labels import split_taxonomy_label, taxonomy_label
+from saldora.operators.ordering import numbered
 from saldora.operators.planning import with_next_ids
 from saldora.operators.recurrence import first_per_key
 from saldora.sources.bank_files import WHITESPACE
@@ -87,7 +88,7 @@ def taxonomy_search(categories: DataFrame, group_re: str = "", category_re: str
         out = out.where(F.col("group").rlike("(?iu)" + group_re))
     if category_re:
         out = out.where(F.col("category").rlike("(?iu)" + category_re))
-    return out.withColumn("ord", F.row_number().over(Window.orderBy("group", "category")))
+    return numbered(out, ["group", "category"], name="ord").withColumn("ord", F.col("ord").cast("int"))
 
 
 def cascade_options(categories: DataFrame, chosen_categories: Sequence[str] = (),
