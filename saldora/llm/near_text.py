@@ -95,8 +95,8 @@ def near_copies(documents: DataFrame, threshold: float = 0.8, n: int = 5, recall
 
     Texts with the same set are one class with a count. Classes that share a MinHash band are
     candidates; ``choose_bands`` picks the bands so that a pair at the threshold is missed with a chance of
-    1 - ``recall`` at most. Only band keys and ids are shuffled for this. Candidates connected with each
-    other are then compared on their full sets, in blocks, so that a large group is spread over
+    1 - ``recall`` at most. Only band keys and ids are shuffled for this. Candidates are then compared on
+    their full sets, in blocks (see ``partner_blocks``), so that a large group is spread over
     many tasks; links are counted there and never written out as pairs.
 
     ``documents`` needs ``doc_id`` and ``text``. Returns one row per input row: ``doc_id``, ``class_id`` (smallest
@@ -130,7 +130,8 @@ def near_copies(documents: DataFrame, threshold: float = 0.8, n: int = 5, recall
     clusters = components(stars)
     clusters = stored(clusters.unionAll(clusters.select(F.col("component").alias("node"), "component").distinct()), "clusters")
 
-    links = stored(_verify(documents, classes, clusters, threshold, n), "links")
+    members = stored(partner_blocks(keys, clusters), "members")
+    links = stored(_verify(documents, classes, members, threshold, n), "links")
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     reached = components(links.select(F.col("node").alias("a"), F.col("low").alias("b")))
     linked = classes.select("node", "grams", "rep", "copies").join(counts, "node").join(reached, "node", "left")
@@ -144,14 +145,26 @@ def near_copies(documents: DataFrame, threshold: float = 0.8, n: int = 5, recall
                       F.coalesce(F.col("doc_id") == class_id, F.lit(True)).alias("kept"))
 
 
-def _verify(documents: DataFrame, classes: DataFrame, clusters: DataFrame, threshold: float, n: int) -> DataFrame:
-    """Compare the classes of every cluster: per class its links and the smallest class it reaches, block pair by block pair."""
+def partner_blocks(keys: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Deal the classes of each cluster over blocks; ``others`` lists the blocks that a class has to meet.
+
+    ``keys`` holds ``node`` and ``band``, ``clusters`` holds ``node`` and ``component``. A cluster of at most ``BLOCK`` classes is
+    one block. In a larger one, a class meets its own block and those that hold a class with an equal band, so a long chain
+    of candidates costs what its links cost, not the square of its length.
+    """
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = clusters.join(sizes, "component").join(classes.select("node", "rep", "grams", "copies"), "node")
-    members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    members = clusters.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    split = keys.join(members.filter("blocks > 1"), "node").select("node", "band", "block")
+    held = split.select("band", F.col("block").alias("other")).distinct()
+    others = split.join(held, "band").groupBy("node").agg(F.collect_set("other").alias("others"))
+    return members.join(others, "node", "left").select("node", "component", "block", F.coalesce("others", F.array("block")).alias("others"))
+
+
+def _verify(documents: DataFrame, classes: DataFrame, members: DataFrame, threshold: float, n: int) -> DataFrame:
+    """Compare classes whose blocks meet: per class its links and the smallest class it reaches, block pair by block pair."""
+    members = members.join(classes.select("node", "rep", "grams", "copies"), "node")
     texts = documents.select(F.col("doc_id").alias("rep"), "text").join(members, "rep")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tiles = texts.select("component", "node", "grams", "copies", "text", "block", other.alias("other"))
+    tiles = texts.select("component", "node", "grams", "copies", "text", "block", F.explode("others").alias("other"))
     tiles = tiles.withColumn("p", F.least("block", "other")).withColumn("q", F.greatest("block", "other")).drop("other")
 
     def compare(rows: pa.Table) -> pa.Table:
