@@ -152,14 +152,17 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def train(documents: DataFrame, labels: DataFrame, per_label: int = 500) -> LineField:
-    """Fit the field to at most ``per_label`` documents of each label, chosen by hashed id, never held-out ones."""
+def train(documents: DataFrame, labels: DataFrame, per_label: int = 500, longest: int = 50_000) -> LineField:
+    """Fit the field to at most ``per_label`` documents of each label, chosen by hashed id, never held-out ones.
+
+    Chosen documents of more than ``longest`` characters are left out, so the sample that the driver fits has a bounded size.
+    """
     known = labels.filter("quality in (0, 1) and doc_id is not null").filter(~held_out())
     key = F.xxhash64(F.lit("sample"), "doc_id")
     chosen = [known.filter(F.col("quality") == y).orderBy(key, "doc_id").limit(per_label).select("doc_id", "quality") for y in (0, 1)]
     sample = chosen[0].unionAll(chosen[1])
-    # The sample has at most 2 * per_label rows.
-    rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").orderBy("doc_id", "text").limit(2 * per_label).collect()
+    # The sample has at most 2 * per_label rows of at most ``longest`` characters.
+    rows = documents.select("doc_id", "text").filter(F.length("text") <= longest).join(F.broadcast(sample), "doc_id").orderBy("doc_id", "text").limit(2 * per_label).collect()
     return fit([row["text"] or "" for row in rows], [row["quality"] for row in rows])
 
 
