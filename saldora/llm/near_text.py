@@ -125,7 +125,7 @@ def near_copies(documents: DataFrame, threshold: float = 0.8, n: int = 5, recall
                      .withColumn("node", F.xxhash64("grams")), "classes")
 
     keys = classes.select("node", F.explode("bands").alias("band"))
-    firsts = keys.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    firsts = stored(keys.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"), "firsts")
     stars = keys.join(firsts, "band").filter("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
     clusters = components(stars)
     clusters = stored(clusters.unionAll(clusters.select(F.col("component").alias("node"), "component").distinct()), "clusters")

@@ -47,6 +47,9 @@ def components(edges: DataFrame) -> DataFrame:
     Larger neighbours are linked to a node's smallest neighbour and then smaller
     ones likewise, until every component is a star; the number of turns grows
     with the logarithm of the graph. Only (a, b) pairs travel.
+
+    Each node's smallest neighbour is stored before links are joined with it. So the join has plain
+    tables on both sides, and Spark splits the links of a node that has very many over several tasks.
     """
     def state(df: DataFrame):
         return df.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
@@ -57,9 +60,9 @@ def components(edges: DataFrame) -> DataFrame:
     now = state(links)
     while now[0]:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        low = stored(both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")), "lows")
+        large = stored(both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct(), "links")
+        low = stored(large.groupBy("a").agg(F.min("b").alias("low")), "lows")
         small = large.join(low, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"),
                                             F.col("low").alias("b"))
         links = stored(small.unionAll(low.select("a", F.col("low").alias("b"))).distinct(), "links")
