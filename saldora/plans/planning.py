@@ -57,11 +57,13 @@ def category_votes(spark: SparkSession, base: str) -> DataFrame:
 def label_unknown_payees(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Suggested group and category for unlabelled bookings whose payee was never labelled; the ledger stays as it is.
 
-    Writes the suggestions (``labels``) and how well payees hidden from learning are labelled (``hidden``).
+    Writes the suggestions (``labels``) and how well payees hidden from learning are labelled (``hidden``), besides what they were
+    learned from (``labelled``, ``model``).
     """
     out_dir = out_dir or work_path(spark, "unknown-payees")
     columns = ["applicant", "purpose", "posting_text", "amount", "group", "category"]
     labelled = ledger_scan(spark, base, columns, registered=False, where=(F.col("group") != "") & (F.col("category") != ""))
+    labelled = write_snapshot(labelled, f"{out_dir}/labelled")  # read many times, without its copies
     model = write_snapshot(labelling.learn_labels(labelled), f"{out_dir}/model")
     open_rows = ledger_scan(spark, base, columns, registered=False, where=F.col("group").isNull() & F.col("category").isNull())
     open_rows = open_rows.join(category_votes(spark, base).select("applicant"), "applicant", "left_anti")

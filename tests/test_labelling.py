@@ -32,3 +32,18 @@ def test_bookings_without_any_known_sign(spark):
     blank = ledger(spark, [{"iban": "A", "row_id": 9, "date": "2025-01-01"}])
     assert [tuple(r) for r in labelling.suggest_labels(blank, labelling.learn_labels(known)).collect()] == [("A", 9, None, "g", "c")]
     assert labelling.suggest_labels(blank, labelling.learn_labels(known.where(F.lit(False)))).count() == 0
+
+
+def test_rare_signs_are_looked_up_and_common_ones_shuffle_nothing(spark, monkeypatch):
+    """Made-up rows: the labels are the same however many signs every task knows, and no pair of a booking is shuffled."""
+    known = ledger(spark, [{"iban": "A", "row_id": k, "date": "2025-01-01", "amount": 5, "applicant": f"{kind} {'abcdef'[k % 6] * 3}", "purpose": f"{kind}kauf",
+                            "group": "g", "category": kind} for k, kind in enumerate(["markt", "kino", "bahn"] * 4)])
+    blank = ledger(spark, [{"iban": "B", "row_id": k, "date": "2025-01-01", "amount": 5, "applicant": f"{kind} neu", "purpose": text}
+                           for k, (kind, text) in enumerate([("markt", None), ("kino", "xyz"), ("neu", "bahnkauf"), ("neu", None)])])
+    model = labelling.learn_labels(known).cache()
+    found = labelling.suggest_labels(blank, model)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    labels = sorted(map(tuple, found.collect()))
+    assert [row[4] for row in labels[:3]] == ["markt", "kino", "bahn"]
+    monkeypatch.setattr(labelling, "COMMON", 2)
+    assert sorted(map(tuple, labelling.suggest_labels(blank, model).collect())) == labels
