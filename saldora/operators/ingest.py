@@ -113,13 +113,11 @@ def flag_content_duplicates(rows: DataFrame, ledger: DataFrame, earlier: DataFra
     ``earlier`` holds ``iban, uploaded_at, file_id`` and the key columns of rows that were processed before.
     """
     r = _content_key(rows)
-    # Only ledger rows of the files' accounts dated on or after the account's
-    # earliest parsed date can match; that small per-account bound prunes the
-    # ledger before its keys are shuffled.
-    lows = r.groupBy("iban").agg(F.min("date").alias("_lo"))
-    hist = ledger.join(lows, "iban").where((F.col("date") >= F.col("_lo")) & F.col("amount").isNotNull())
-    hist = hist.select("iban", "date", "amount", F.coalesce(F.col("purpose"), F.lit("")).alias("_k_purpose"))
-    hist = hist.distinct().withColumn("_in_ledger", F.lit(True))
+    # Ledger rows before the earliest parsed date are left out before keys are shuffled, once; only keys of parsed rows are kept.
+    low = r.select(F.min("date")).scalar()
+    key = ["iban", *CONTENT_KEY]
+    hist = r.select(*key).distinct().join(_content_key(ledger.where(F.col("date") >= low)).select(*key), key, "left_semi")
+    hist = hist.withColumn("_in_ledger", F.lit(True))
     first = _first_units(r, earlier if earlier is None else _content_key(earlier), ["iban", *CONTENT_KEY], ["uploaded_at", "file_id"])
     out = r.join(hist, ["iban", *CONTENT_KEY], "left").join(first, ["iban", *CONTENT_KEY], "left")
     earlier = F.col("_first") < F.struct("uploaded_at", "file_id")

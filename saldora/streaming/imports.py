@@ -72,14 +72,15 @@ class _Start:
 
     def __init__(self, spark: SparkSession, ledger: DataFrame, accounts: DataFrame, out_dir: str, keys: T.StructType, overlap_only: bool):
         def votes(path: str) -> None:
-            recurrence.category_votes(only_registered(unique_rows(ledger), accounts)).write.parquet(path)
+            voters = ledger.where(recurrence.voting()).select("iban", "row_id", "applicant", "group", "category")
+            recurrence.category_votes(unique_rows(only_registered(voters, accounts))).write.parquet(path)
 
         def bounds(path: str) -> None:
             ingest.import_bounds(ledger.select("iban", "row_id", "date"), ledger.select("iban").distinct()).write.parquet(path)
 
         def stored(path: str) -> None:
             rows = ledger.join(self.bounds.select("iban", "fetch_start"), "iban").where("date >= fetch_start") if overlap_only else ledger
-            write_buckets(rows.select(*keys.names).distinct(), path, ["iban", "date"])
+            write_buckets(rows.select(*keys.names), path, ["iban", "date"])  # copies change no look-up
 
         self.keys, self.folder = keys, f"{out_dir}/start"
         self.votes = spark.read.parquet(_once(spark, f"{out_dir}/start/votes", votes))

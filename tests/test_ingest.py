@@ -200,3 +200,13 @@ def test_twins_in_one_delivery_both_stay(spark):
     flags = sorted((r.delivery_id, r.seq, r.duplicate) for r in ingest.flag_reference_duplicates(
         feed, hist, ingest.import_bounds(hist, feed.select("iban").distinct())).collect())
     assert flags == [(1, 0, False), (1, 1, False), (2, 0, True)]
+
+
+def test_stored_keys_are_shuffled_once_for_statement_duplicates(spark):
+    """Made-up rows: the ledger's keys are only looked up, neither joined by account nor made distinct first."""
+    stored = ledger(spark, [{"iban": "A", "row_id": k, "date": f"2025-01-0{k}", "amount": 5, "purpose": None} for k in (1, 2, 2, 3)])
+    rows = stored.where("row_id < 3").distinct().select("iban", F.date_add("date", 1).alias("date"), "amount", F.lit("").alias("purpose"),
+                                                        F.lit(1).alias("file_id"), F.lit("2025-02-01").cast("timestamp_ntz").alias("uploaded_at"))
+    found = ingest.flag_content_duplicates(rows, stored)
+    assert [r.duplicate for r in found.collect()] == [True, True]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
