@@ -114,18 +114,23 @@ def additions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, landing: str, schema: T.StructType, run_batch: Callable[[DataFrame, int], None], out_dir: str,
-         checkpoint: str, files_per_trigger: int, available_now: bool) -> StreamingQuery:
+         checkpoint: str, files_per_trigger: int | None, available_now: bool) -> StreamingQuery:
     spark.createDataFrame([], schemas.LEDGER).write.mode("ignore").parquet(f"{out_dir}/additions/{BATCH}=-1")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     writer = reader.parquet(landing).writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def start_feed_import(spark: SparkSession, landing: str, ledger_paths: str | Iterable[str], accounts: DataFrame,
-                      out_dir: str, checkpoint: str, files_per_trigger: int = 1,
+                      out_dir: str, checkpoint: str, files_per_trigger: int | None = 1,
                       available_now: bool = True) -> StreamingQuery:
-    """Import landed feed files continuously; deliveries must land in (fetched_at, delivery_id) order."""
+    """Import landed feed files continuously; deliveries must land in (fetched_at, delivery_id) order.
+
+    Without ``files_per_trigger`` a batch takes all files that wait, so a large backlog costs one batch; these may have landed in any order.
+    """
     start = _Start(spark, read_ledger(spark, ledger_paths), accounts, out_dir, STORED_REFERENCES, overlap_only=True)
     index = SeenRows(f"{out_dir}/seen", SEEN_RECORDS)
 
@@ -155,12 +160,13 @@ PARSED = _fields(file_id=LONG, line_no=T.IntegerType(), iban=TEXT, booking_date=
 
 
 def start_statement_import(spark: SparkSession, landing: str, ledger_paths: str | Iterable[str],
-                           accounts: DataFrame, out_dir: str, checkpoint: str, files_per_trigger: int = 1,
+                           accounts: DataFrame, out_dir: str, checkpoint: str, files_per_trigger: int | None = 1,
                            available_now: bool = True) -> StreamingQuery:
     """Import uploaded statement files continuously; files must land in (uploaded_at, file_id) order.
 
     Each landed row holds one whole uploaded file. Files without a header are
     recorded as rejected and add nothing; the stream keeps running.
+    ``files_per_trigger`` works as for feeds.
     """
     start = _Start(spark, read_ledger(spark, ledger_paths), accounts, out_dir, STORED_CONTENT, overlap_only=False)
     index = SeenRows(f"{out_dir}/seen", SEEN_ROWS)

@@ -49,6 +49,17 @@ def test_many_batches_equal_one_import(spark, sf_dir, tmp_path):
     assert run() == once
 
 
+def test_a_backlog_is_one_batch(spark, sf_dir, tmp_path):
+    """Many files that wait, landed in any order, cost one batch and give what the batch import gives."""
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    read_table(spark, sf_dir, "feed_records").repartition(5, "delivery_id").write.parquet(landing)
+    start_feed_import(spark, landing, table_path(sf_dir, "bookings"), read_table(spark, sf_dir, "accounts"), out, str(tmp_path / "ckpt"),
+                      files_per_trigger=None).awaitTermination()
+    assert sorted(path.name for path in (tmp_path / "out" / "records").iterdir()) == ["batch_id=0"]
+    expected = imports.import_feed_batch(spark, sf_dir)
+    assert sorted(map(str, additions(spark, out).select(*expected.columns).collect())) == sorted(map(str, expected.collect()))
+
+
 @pytest.mark.parametrize("batches", [0, 1, 7, 8, 9, 63, 64, 65, 1000, 4097])
 def test_spans_cover_all_batches_with_few_folders(batches):
     spans = seen.spans(batches)
